@@ -9,6 +9,7 @@ given they use a fresh folder under the session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from armlytics.operators import enrich, finance, inference, metrics, prose_segments, segments
 from armlytics.session import run_folder
@@ -253,3 +254,240 @@ def segment_conversion_ztest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign-window conversion z-tests per recency and historical tier segment."""
     i = read_inputs(spark, base_dir)
     return prose_segments.segment_conversion_ztest(i.orders, i.assignments)
+
+
+# -- data quality -------------------------------------------------------------------
+
+def validate_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rule violations of every order row; clean rows and quarantined rows are written."""
+    from armlytics.operators import quality
+    from armlytics.session import shared_root
+
+    shared_root(spark)
+    out_dir = out_dir or run_folder(spark, "validated_orders")
+    i = read_inputs(spark, base_dir)
+    return quality.validate_orders(i.orders, i.merchants, f"{out_dir}/orders", f"{out_dir}/quarantine")
+
+
+def validate_assignments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One arm per customer; conflicting or unlabelled customers are quarantined."""
+    from armlytics.operators import quality
+    from armlytics.session import shared_root
+
+    shared_root(spark)
+    out_dir = out_dir or run_folder(spark, "validated_assignments")
+    return quality.validate_assignments(read_table(spark, base_dir, "ab_test_ref"),
+                                        f"{out_dir}/assignments", f"{out_dir}/quarantine")
+
+
+def dimension_key_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keys repeated in the consumer and merchant dimensions."""
+    from armlytics.operators import quality
+
+    i = read_inputs(spark, base_dir)
+    return quality.dimension_key_check(i.consumers, i.merchants)
+
+
+def dedupe_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders without exact repeats, written as a table."""
+    from armlytics.operators import quality
+
+    out_dir = out_dir or run_folder(spark, "deduped_orders")
+    quality.dedupe_orders(read_table(spark, base_dir, "delivery_orders")).write.mode("errorifexists") \
+        .parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def customer_name_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose order name and profile name really differ."""
+    from armlytics.operators import quality
+
+    return quality.customer_name_mismatch(_fact(spark, base_dir))
+
+
+def order_items_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per ordered item."""
+    from armlytics.operators import quality
+
+    return quality.order_items_flatten(read_table(spark, base_dir, "delivery_orders"))
+
+
+def items_total_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose total disagrees with their items."""
+    from armlytics.operators import quality
+
+    return quality.items_total_mismatch(read_table(spark, base_dir, "delivery_orders"))
+
+
+# -- approximate and learned statistics ------------------------------------------------
+
+def approx_distinct_customers_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """HyperLogLog estimate of ordering customers per arm label."""
+    from armlytics.operators import approx
+
+    return approx.approx_distinct_customers_by_arm(_fact(spark, base_dir))
+
+
+def approx_ticket_quantiles_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate order-amount percentiles per arm."""
+    from armlytics.operators import approx
+
+    return approx.approx_ticket_quantiles_by_arm(_fact(spark, base_dir))
+
+
+def tier_cut_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Data-driven tier cut points from per-customer mean ticket tertiles."""
+    from armlytics.operators import approx
+
+    return approx.tier_cut_quantiles(metrics.customer_metrics(_fact(spark, base_dir)))
+
+
+def bootstrap_ticket_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bootstrap interval for the difference in per-customer mean ticket."""
+    from armlytics.operators import approx
+
+    return approx.bootstrap_ticket_interval(metrics.customer_metrics(_fact(spark, base_dir)))
+
+
+def customer_value_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four customer value clusters from recency, frequency and mean ticket."""
+    from armlytics.operators import clustering
+
+    return clustering.customer_value_clusters(read_table(spark, base_dir, "delivery_orders"))
+
+
+# -- keyed tables ---------------------------------------------------------------------
+
+def upsert_orders_latest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the order export into a table keyed by order_id; later rows replace earlier ones."""
+    from armlytics.operators import upsert
+
+    table_path = table_path or run_folder(spark, "orders_latest")
+    return upsert.upsert_orders_latest(spark, read_table(spark, base_dir, "delivery_orders"), table_path)
+
+
+def upsert_consumers_latest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Merge the consumer export into a table keyed by customer_id, newest profile kept."""
+    from armlytics.operators import upsert
+
+    table_path = table_path or run_folder(spark, "consumers_latest")
+    return upsert.upsert_consumers_latest(spark, read_table(spark, base_dir, "consumers"), table_path)
+
+
+def incremental_customer_metrics(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Per-customer metrics maintained one day at a time in a resumable keyed table."""
+    from armlytics.operators import upsert
+
+    work = table_path or run_folder(spark, "customer_metrics_daily")
+    fact = enrich.write_fact(_fact(spark, base_dir), f"{work}_fact")
+    return upsert.incremental_customer_metrics(spark, fact, work)
+
+
+# -- whole analysis -----------------------------------------------------------------------
+
+def campaign_analysis_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full experiment analysis: summary row returned, side tables written."""
+    from armlytics.plans.campaign import run_campaign_analysis
+
+    return run_campaign_analysis(spark, base_dir, out_dir or run_folder(spark, "campaign_run"))
+
+
+# -- streams ----------------------------------------------------------------------------------
+
+def _stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    from armlytics.streaming.streams import order_stream
+
+    return order_stream(spark, f"{base_dir}/delivery_orders.parquet*", base_path=base_dir)
+
+
+def stream_orders_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the orders through deduplication and validation; return the valid table."""
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_ingest")
+    streams.ingest_orders_stream(_stream_source(spark, base_dir), f"{out_dir}/orders",
+                                 f"{out_dir}/quarantine", f"{out_dir}/_checkpoint")
+    return spark.read.schema(streams.schemas.ORDERS).parquet(f"{out_dir}/orders")
+
+
+def stream_enrich_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the orders into the order fact; return the fact table."""
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_fact")
+    i = read_inputs(spark, base_dir)
+    streams.enrich_orders_stream(_stream_source(spark, base_dir), i.assignments, i.merchants, i.consumers,
+                                 f"{out_dir}/fact", f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/fact").select(*enrich.FACT_COLUMNS)
+
+
+def stream_arm_kpis(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-arm orders, customers and revenue over the order stream."""
+    from armlytics.sources import snapshots
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_arm_kpis")
+    streams.arm_kpis_stream(_stream_source(spark, base_dir), read_table(spark, base_dir, "ab_test_ref"),
+                            f"{out_dir}/per_customer", f"{out_dir}/_checkpoint")
+    per_customer = spark.read.parquet(f"{out_dir}/per_customer")
+    latest = per_customer.where(F.col(snapshots.VERSION) == snapshots.current_version(spark, f"{out_dir}/per_customer"))
+    return streams.arm_kpis_from_customers(latest)
+
+
+def stream_hourly_arm_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Orders and revenue per hour and arm over the order stream, late rows included."""
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_hourly")
+    streams.hourly_arm_orders_stream(_stream_source(spark, base_dir), read_table(spark, base_dir, "ab_test_ref"),
+                                     f"{out_dir}/hourly", f"{out_dir}/_checkpoint")
+    return _latest(spark, f"{out_dir}/hourly")
+
+
+def stream_watermarked_hourly_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final hourly orders per arm, emitted once the two-hour lateness bound has passed."""
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_watermarked")
+    streams.watermarked_hourly_orders_stream(_stream_source(spark, base_dir),
+                                             read_table(spark, base_dir, "ab_test_ref"),
+                                             f"{out_dir}/hourly", f"{out_dir}/_checkpoint")
+    return spark.read.parquet(f"{out_dir}/hourly")
+
+
+def stream_conversion_by_arm(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Conversion per arm label kept current over the order stream."""
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_conversion")
+    ab = read_table(spark, base_dir, "ab_test_ref")
+    streams.conversion_stream(_stream_source(spark, base_dir), ab, f"{out_dir}/counts", f"{out_dir}/_checkpoint")
+    return streams.conversion_from_counts(_latest(spark, f"{out_dir}/counts"), ab)
+
+
+def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The order stream merged into a table keyed by order_id."""
+    from armlytics.sources import snapshots
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_upsert")
+    streams.upsert_orders_stream(_stream_source(spark, base_dir), f"{out_dir}/orders", f"{out_dir}/_checkpoint")
+    return snapshots.read_snapshot(spark, f"{out_dir}/orders", streams.schemas.ORDERS)
+
+
+def stream_segment_moments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-segment, per-arm moments of order amount over the order stream."""
+    from armlytics.streaming import streams
+
+    out_dir = out_dir or run_folder(spark, "stream_segments")
+    i = read_inputs(spark, base_dir)
+    streams.segment_moments_stream(_stream_source(spark, base_dir), i.assignments, i.merchants, i.consumers,
+                                   f"{out_dir}/moments", f"{out_dir}/_checkpoint")
+    return _latest(spark, f"{out_dir}/moments")
+
+
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    from armlytics.sources import snapshots
+
+    v = snapshots.current_version(spark, path)
+    return spark.read.parquet(path).where(F.col(snapshots.VERSION) == v).drop(snapshots.VERSION)

@@ -1,0 +1,71 @@
+"""Keyed tables kept as append-only Parquet snapshots.
+
+A merge never rewrites files in place: it writes the merged table as a new
+``snapshot_version=N`` partition in one job, and readers take the highest
+version. A job that fails before committing leaves no visible version (the
+file commit protocol only publishes files at job commit), so a rerun starts
+from the last good snapshot. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "snapshot_version"
+_VERSION_DIR = re.compile(VERSION + r"=(\d+)/")
+
+
+def current_version(spark: SparkSession, path: str) -> int:
+    """Highest committed snapshot version at ``path``; 0 when the table does not exist yet.
+
+    Read from the file listing (partition folder names), without running a job.
+    """
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return 0
+    found = [int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))]
+    return max(found, default=0)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, version: int | None = None) -> DataFrame:
+    """Rows of one snapshot (the latest by default); an empty table before the first merge."""
+    version = current_version(spark, path) if version is None else version
+    if version == 0:
+        return spark.createDataFrame([], schema)
+    return (
+        spark.read.parquet(path).where(F.col(VERSION) == version)
+        .select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
+    )
+
+
+def commit_snapshot(df: DataFrame, path: str, version: int, tags: dict[str, str] | None = None) -> None:
+    """Append ``df`` as snapshot ``version``.
+
+    ``tags`` become extra partition folders below the version folder, so facts
+    about a snapshot (such as which day it merged) are readable from the file
+    listing alone.
+    """
+    tags = tags or {}
+    out = df.withColumn(VERSION, F.lit(version)).withColumns({k: F.lit(v) for k, v in tags.items()})
+    out.write.mode("append").partitionBy(VERSION, *tags).parquet(path)
+
+
+def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int) -> set[str]:
+    """Values of partition ``tag`` over all snapshots with version <= ``up_to``, from the listing."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return set()
+    pattern = re.compile(VERSION + r"=(\d+)/" + re.escape(tag) + r"=([^/]+)/")
+    return {m.group(2) for f in files if (m := pattern.search(f)) and int(m.group(1)) <= up_to}
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when two tables hold the same multiset of rows (NULLs equal)."""
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
