@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlytics import schemas
+from armlytics.functions import sql_snippets as _sql
 from armlytics.operators.common import broadcast_if_small
 
 MERCHANT_COLUMNS = [
@@ -113,3 +114,31 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+
+
+
+ENRICH_ORDERS_SQL = f"WITH {_sql.FACT_CTE} SELECT * FROM fact"
+
+UNMATCHED_KEYS_SQL = """
+SELECT count(*) AS order_rows,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_customer_rows,
+       count(*) FILTER (WHERE customer_id IS NULL
+                        OR customer_id NOT IN (SELECT customer_id FROM ab_test_ref WHERE customer_id IS NOT NULL))
+         AS no_assignment_rows,
+       count(*) FILTER (WHERE customer_id IS NULL
+                        OR customer_id NOT IN (SELECT customer_id FROM consumers WHERE customer_id IS NOT NULL))
+         AS no_consumer_rows,
+       count(*) FILTER (WHERE merchant_id NOT IN (SELECT id FROM merchants WHERE id IS NOT NULL)
+                        OR merchant_id IS NULL) AS no_merchant_rows
+FROM delivery_orders
+"""
+
+TABLE_SHAPES_SQL = """
+SELECT 'delivery_orders' AS table_name, count(*) AS n_rows, 22 AS n_columns FROM delivery_orders
+UNION ALL SELECT 'consumers', count(*), 7 FROM consumers
+UNION ALL SELECT 'merchants', count(*), 11 FROM merchants
+UNION ALL SELECT 'ab_test_ref', count(*), 2 FROM ab_test_ref
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
+from armlytics.functions import sql_snippets as _sql
 from armlytics.operators.common import AMOUNT, ARM, is_arm
 
 # Coupon face value in reais and the platform's margin on order value.
@@ -70,3 +71,22 @@ def report_text_values(conversion: DataFrame, viability: DataFrame) -> DataFrame
         currency_text("profit").alias("profit_text"),
         verdict_text("viable").alias("verdict"),
     )
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+
+CAMPAIGN_VIABILITY_SQL = f"""WITH {_sql.FACT_CTE}, b AS (
+  SELECT count(*) FILTER (WHERE is_target = 'target') AS coupons,
+         avg(order_total_amount) FILTER (WHERE is_target = 'control') AS control_avg_ticket FROM fact
+)
+SELECT coupons, control_avg_ticket, coupons * control_avg_ticket AS revenue, coupons * 10.0 AS cost,
+       coupons * control_avg_ticket * 0.2 AS profit,
+       coupons * control_avg_ticket * 0.2 > coupons * 10.0 AS viable FROM b"""
+
+CAMPAIGN_VIABILITY_PER_CUSTOMER_SQL = f"""WITH {_sql.FACT_CTE}, b AS (
+  SELECT (SELECT count(DISTINCT customer_id) FROM ab_test_ref WHERE is_target = 'target') AS coupons,
+         avg(order_total_amount) FILTER (WHERE is_target = 'control') AS control_avg_ticket FROM fact
+)
+SELECT coupons, control_avg_ticket, coupons * control_avg_ticket AS revenue, coupons * 10.0 AS cost,
+       coupons * control_avg_ticket * 0.2 AS profit,
+       coupons * control_avg_ticket * 0.2 > coupons * 10.0 AS viable FROM b"""

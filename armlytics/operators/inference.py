@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
+from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.stats import welch
 from armlytics.operators.common import (
     AMOUNT, ARM, WELCH_COLUMNS, arm_moments, in_window, is_arm, utc, utc_date, with_welch,
@@ -122,3 +123,41 @@ def daily_cumulative_ticket_test(
         ],
     )
     return with_welch(moments).select("order_date", *WELCH_COLUMNS).orderBy("order_date")
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+
+TICKET_WELCH_TEST_SQL = f"""WITH {_sql.FACT_CTE}, cm AS (
+  SELECT customer_id, is_target, avg(order_total_amount) AS avg_ticket FROM fact GROUP BY ALL
+) {_sql.welch_over("SELECT " + _sql.arm_moments("avg_ticket") + " FROM cm")}"""
+
+TICKET_WELCH_TEST_ORDER_GRAIN_SQL = f"""WITH {_sql.FACT_CTE}
+{_sql.welch_over("SELECT " + _sql.arm_moments("order_total_amount") + " FROM fact")}"""
+
+PRE_PERIOD_BALANCE_TEST_SQL = f"""WITH pre AS (
+  SELECT customer_id, avg(order_total_amount) AS pre_avg_ticket FROM delivery_orders
+  WHERE order_created_at < TIMESTAMPTZ '2019-01-01 00:00:00+00' AND customer_id IS NOT NULL GROUP BY ALL
+), p AS (
+  SELECT DISTINCT customer_id, is_target FROM ab_test_ref WHERE is_target IN ('target', 'control')
+), v AS (SELECT p.is_target, pre.pre_avg_ticket FROM p JOIN pre ON p.customer_id = pre.customer_id)
+{_sql.welch_over("SELECT " + _sql.arm_moments("pre_avg_ticket") + " FROM v")}"""
+
+DAILY_CUMULATIVE_TICKET_TEST_SQL = f"""WITH {_sql.FACT_CTE},
+days AS (SELECT CAST(d AS DATE) AS order_date FROM range(DATE '2018-12-01', DATE '2019-02-01', INTERVAL 1 DAY) t(d)),
+s AS (
+  SELECT is_target, order_total_amount, CAST(timezone('UTC', order_created_at) AS DATE) AS day FROM fact
+  WHERE order_created_at >= TIMESTAMPTZ '2018-12-01 00:00:00+00'
+    AND order_created_at < TIMESTAMPTZ '2019-02-01 00:00:00+00'
+    AND is_target IN ('target', 'control') AND order_total_amount IS NOT NULL
+), m AS (
+  SELECT days.order_date, {_sql.arm_moments("s.order_total_amount").replace("is_target", "s.is_target")}
+  FROM days LEFT JOIN s ON s.day <= days.order_date GROUP BY days.order_date
+)
+{_sql.welch_over("SELECT * FROM m", "order_date")}"""
+
+WELCH_FROM_MOMENTS_SQL = f"""WITH {_sql.LABELS_CTE}, mo AS (
+  SELECT activity, tier, location, {_sql.arm_moments("order_total_amount", absent_as_null=True)}
+  FROM labels GROUP BY ALL
+), w AS ({_sql.welch_over("SELECT * FROM mo", "activity, tier, location, v1, v2")})
+SELECT activity, tier, location, target_n, target_mean, v1 AS target_var, control_n, control_mean,
+       v2 AS control_var, t_stat, p_value FROM w"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
+from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.stats import pooled_ztest
 from armlytics.operators.common import AMOUNT, ARM, in_window, is_arm, utc, utc_date
 
@@ -142,3 +143,80 @@ def order_frequency_by_arm(fact: DataFrame) -> DataFrame:
         .groupBy(ARM, "customer_id").agg(F.count_distinct("order_id").alias("n_orders"))
     )
     return per_customer.groupBy(ARM, "n_orders").agg(F.count("*").alias("customers"))
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+
+CUSTOMER_METRICS_SQL = f"""WITH {_sql.FACT_CTE}
+SELECT customer_id, is_target, count(*) AS n_orders, sum(order_total_amount) AS total_spend,
+       avg(order_total_amount) AS avg_ticket
+FROM fact GROUP BY customer_id, is_target"""
+
+CONVERSION_BY_ARM_SQL = """
+WITH conv AS (
+  SELECT a.is_target, count(DISTINCT o.customer_id) AS ordering_customers
+  FROM delivery_orders o JOIN ab_test_ref a ON o.customer_id = a.customer_id
+  WHERE a.is_target IS NOT NULL GROUP BY a.is_target
+), tot AS (SELECT is_target, count(*) AS total_customers FROM ab_test_ref GROUP BY is_target)
+SELECT tot.is_target, total_customers, coalesce(ordering_customers, 0) AS ordering_customers,
+       coalesce(ordering_customers, 0) / total_customers AS conversion_rate
+FROM tot LEFT JOIN conv ON tot.is_target IS NOT DISTINCT FROM conv.is_target
+"""
+
+CONVERSION_ZTEST_SQL = "WITH c AS (" + CONVERSION_BY_ARM_SQL + ") " + _sql.ztest_over(
+    "SELECT coalesce(sum(ordering_customers) FILTER (WHERE is_target = 'target'), 0) AS x1, "
+    "coalesce(sum(total_customers) FILTER (WHERE is_target = 'target'), 0) AS n1, "
+    "coalesce(sum(ordering_customers) FILTER (WHERE is_target = 'control'), 0) AS x2, "
+    "coalesce(sum(total_customers) FILTER (WHERE is_target = 'control'), 0) AS n2 FROM c")
+
+CONVERSION_ZTEST_WINDOW_SQL = """
+WITH buyers AS (
+  SELECT DISTINCT customer_id FROM delivery_orders
+  WHERE order_created_at >= TIMESTAMPTZ '2019-01-01 00:00:00+00'
+    AND order_created_at < TIMESTAMPTZ '2019-02-01 00:00:00+00'
+), c AS (
+  SELECT count(*) FILTER (WHERE is_target = 'target') AS n1,
+         (SELECT count(DISTINCT a.customer_id) FROM ab_test_ref a JOIN buyers b ON a.customer_id = b.customer_id
+          WHERE a.is_target = 'target') AS x1,
+         count(*) FILTER (WHERE is_target = 'control') AS n2,
+         (SELECT count(DISTINCT a.customer_id) FROM ab_test_ref a JOIN buyers b ON a.customer_id = b.customer_id
+          WHERE a.is_target = 'control') AS x2
+  FROM ab_test_ref
+), z AS (""" + _sql.ztest_over("SELECT * FROM c", "x1, n1, x2, n2, ") + """)
+SELECT CAST(n1 AS BIGINT) AS target_customers, CAST(x1 AS BIGINT) AS target_converted,
+       CAST(n2 AS BIGINT) AS control_customers, CAST(x2 AS BIGINT) AS control_converted, z_stat, p_value FROM z
+"""
+
+RETENTION_BY_ARM_SQL = """
+WITH w AS (
+  SELECT customer_id, count(DISTINCT order_id) AS k FROM delivery_orders
+  WHERE customer_id IS NOT NULL
+    AND order_created_at >= TIMESTAMPTZ '2018-12-01 00:00:00+00'
+    AND order_created_at < TIMESTAMPTZ '2019-02-01 00:00:00+00'
+  GROUP BY customer_id
+), arms AS (SELECT * FROM (VALUES ('target'), ('control')) t(is_target)),
+p AS (SELECT DISTINCT customer_id, is_target FROM ab_test_ref WHERE is_target IN ('target', 'control'))
+SELECT arms.is_target, count(w.customer_id) AS ordering_customers,
+       count(w.customer_id) FILTER (WHERE w.k >= 2) AS retained_customers,
+       CASE WHEN count(w.customer_id) > 0
+            THEN (count(w.customer_id) FILTER (WHERE w.k >= 2)) / count(w.customer_id) END AS retention_rate
+FROM arms LEFT JOIN p ON arms.is_target = p.is_target LEFT JOIN w ON p.customer_id = w.customer_id
+GROUP BY arms.is_target
+"""
+
+RETENTION_ZTEST_SQL = "WITH r AS (" + RETENTION_BY_ARM_SQL + ") " + _sql.ztest_over(
+    "SELECT sum(retained_customers) FILTER (WHERE is_target = 'target') AS x1, "
+    "sum(ordering_customers) FILTER (WHERE is_target = 'target') AS n1, "
+    "sum(retained_customers) FILTER (WHERE is_target = 'control') AS x2, "
+    "sum(ordering_customers) FILTER (WHERE is_target = 'control') AS n2 FROM r")
+
+DAILY_ORDERS_BY_ARM_SQL = f"""WITH {_sql.FACT_CTE}
+SELECT CAST(timezone('UTC', order_created_at) AS DATE) AS order_date, is_target, count(*) AS orders,
+       count(DISTINCT customer_id) AS customers, sum(order_total_amount) AS revenue
+FROM fact GROUP BY ALL"""
+
+ORDER_FREQUENCY_BY_ARM_SQL = f"""WITH {_sql.FACT_CTE}, k AS (
+  SELECT is_target, customer_id, count(DISTINCT order_id) AS n_orders FROM fact
+  WHERE is_target IN ('target', 'control') AND customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT is_target, n_orders, count(*) AS customers FROM k GROUP BY ALL"""

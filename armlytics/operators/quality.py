@@ -181,3 +181,33 @@ def items_total_mismatch(orders: DataFrame, tolerance: float = 0.01) -> DataFram
     return valued.where(
         F.col(AMOUNT).isNull() | (F.abs(F.col(AMOUNT) - F.col("items_amount")) > tolerance)
     )
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+
+DIMENSION_KEY_CHECK_SQL = """
+SELECT 'consumers' AS table_name, customer_id AS key_value, count(*) AS n_rows,
+       count(DISTINCT (customer_id, language, created_at, active, customer_name, customer_phone_area,
+                       customer_phone_number)) AS n_distinct_rows
+FROM consumers GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'merchants', id, count(*),
+       count(DISTINCT (id, created_at, enabled, price_range, average_ticket, delivery_time, minimum_order_value,
+                       merchant_zip_code, merchant_city, merchant_state, merchant_country))
+FROM merchants GROUP BY id HAVING count(*) > 1
+"""
+
+DEDUPE_ORDERS_SQL = "SELECT DISTINCT * FROM delivery_orders"
+
+VALIDATE_ASSIGNMENTS_SQL = """
+WITH l AS (SELECT customer_id, lower(regexp_replace(is_target, '^\\s+|\\s+$', '', 'g')) AS lab FROM ab_test_ref),
+g AS (
+  SELECT customer_id, count(*) AS n_rows, coalesce(bool_or(lab = 'target'), false) AS t,
+         coalesce(bool_or(lab = 'control'), false) AS c
+  FROM l GROUP BY customer_id
+)
+SELECT customer_id, n_rows,
+       CASE WHEN t AND c THEN 'conflict' WHEN t OR c THEN 'ok' ELSE 'missing' END AS status,
+       CASE WHEN t AND NOT c THEN 'target' WHEN c AND NOT t THEN 'control' END AS arm
+FROM g
+"""

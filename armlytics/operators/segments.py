@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
+from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.labels import TIER_CUTS, activity_from_flag, ticket_tier
 from armlytics.functions.stats import welch, welch_interval
 from armlytics.operators.common import (
@@ -271,3 +272,72 @@ def export_arm_samples(labels: DataFrame, out_dir: str | None = None) -> DataFra
         out.write.mode("errorifexists").partitionBy(ARM).parquet(out_dir)
         out = out.sparkSession.read.parquet(out_dir).select(ARM, "activity", "tier", "location", AMOUNT, "weight")
     return out
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+# The fan-out statements run the literal many-to-many self-join.
+
+SEGMENT_LABELS_SQL = f"WITH {_sql.LABELS_CTE} SELECT * FROM labels"
+
+JOIN_SEGMENTS_FANOUT_SQL = f"""WITH {_sql.FANOUT_CTE}
+SELECT customer_id, is_target, activity, tier, location, count(*) AS weight,
+       count(order_total_amount) AS amount_n, sum(order_total_amount) AS amount_sum
+FROM lit GROUP BY ALL"""
+
+_KPIS = """SELECT activity, tier, location, is_target, count(DISTINCT customer_id) AS total_customers,
+       sum(order_total_amount) AS total_sales, avg(order_total_amount) AS avg_ticket,
+       count(order_total_amount) AS converted_customers,
+       CASE WHEN count(DISTINCT customer_id) > 0
+            THEN 100.0 * count(order_total_amount) / count(DISTINCT customer_id) END AS conversion_rate
+FROM {src} GROUP BY activity, tier, location, is_target"""
+
+SEGMENT_KPIS_SQL = f"WITH {_sql.FANOUT_CTE} " + _KPIS.format(src="lit")
+
+SEGMENT_KPIS_ORDER_GRAIN_SQL = f"WITH {_sql.LABELS_CTE} " + _KPIS.format(src="labels")
+
+SEGMENT_KPIS_TARGET_SQL = f"SELECT * FROM ({SEGMENT_KPIS_SQL}) WHERE is_target = 'target'"
+
+SEGMENT_ARM_MOMENTS_SQL = f"""WITH {_sql.LABELS_CTE}
+SELECT activity, tier, location, is_target, count(order_total_amount) AS n, avg(order_total_amount) AS mean,
+       var_samp(order_total_amount) AS var
+FROM labels GROUP BY ALL"""
+
+SEGMENT_WELCH_TEST_SQL = f"""WITH {_sql.FANOUT_CTE}
+{_sql.welch_over("SELECT activity, tier, location, " + _sql.arm_moments("order_total_amount", True)
+                 + " FROM lit GROUP BY ALL", "activity, tier, location")}"""
+
+SEGMENT_WELCH_TEST_ORDER_GRAIN_SQL = f"""WITH {_sql.LABELS_CTE}
+{_sql.welch_over("SELECT activity, tier, location, " + _sql.arm_moments("order_total_amount", True)
+                 + " FROM labels GROUP BY ALL", "activity, tier, location")}"""
+
+RANK_SEGMENTS_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY p_value, activity NULLS FIRST, tier NULLS FIRST,
+                                   location NULLS FIRST) AS INTEGER) AS rank,
+       activity, tier, location, t_stat, p_value
+FROM ({SEGMENT_WELCH_TEST_SQL}) WHERE p_value IS NOT NULL"""
+
+TOP_SEGMENTS_SQL = f"SELECT * FROM ({RANK_SEGMENTS_SQL}) WHERE rank <= 20"
+
+SEGMENT_PVALUES_ADJUSTED_SQL = f"""WITH t AS (
+  SELECT activity, tier, location, p_value FROM ({SEGMENT_WELCH_TEST_ORDER_GRAIN_SQL}) WHERE p_value IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (ORDER BY p_value) AS i, count(*) OVER () AS m FROM t
+)
+SELECT activity, tier, location, p_value,
+       least(1.0, min(p_value * m / i) OVER (ORDER BY i DESC ROWS UNBOUNDED PRECEDING)) AS q_value
+FROM r"""
+
+SINGLE_DIMENSION_WELCH_TESTS_SQL = f"""WITH {_sql.LABELS_CTE}, d AS (
+  SELECT 'activity' AS dimension, activity AS value, is_target, order_total_amount FROM labels
+  UNION ALL SELECT 'tier', tier, is_target, order_total_amount FROM labels
+  UNION ALL SELECT 'location', location, is_target, order_total_amount FROM labels
+)
+{_sql.welch_over("SELECT dimension, value, " + _sql.arm_moments("order_total_amount")
+                 + " FROM d GROUP BY ALL", "dimension, value")}"""
+
+DELIVERY_STATE_WELCH_TEST_SQL = f"""WITH {_sql.FACT_CTE}
+{_sql.welch_over("SELECT delivery_address_state, " + _sql.arm_moments("order_total_amount")
+                 + " FROM fact GROUP BY ALL", "delivery_address_state")}"""
+
+EXPORT_ARM_SAMPLES_SQL = f"""WITH {_sql.FANOUT_CTE}
+SELECT is_target, activity, tier, location, order_total_amount, count(*) AS weight
+FROM lit WHERE is_target IN ('target', 'control') GROUP BY ALL"""
