@@ -57,12 +57,18 @@ def parse_items(items="items") -> Column:
             e["customer_note"].alias("customer_note"),
         )
 
-    return F.when(is_array & raw.isNotNull(), F.transform(raw, item))
+    # transform() of a NULL (unparseable) array is NULL, so the JSON is parsed once.
+    return F.when(is_array, F.transform(raw, item))
 
 
 def items_parse(items="items") -> Column:
-    """True when the item text parses to a JSON array (possibly empty)."""
-    return parse_items(items).isNotNull()
+    """True when the item text parses to a JSON array (possibly empty).
+
+    Cheaper than testing :func:`parse_items` for NULL: no item structs are built.
+    """
+    text = decoded_items_text(items)
+    raw = F.from_json(text, T.ArrayType(schemas.RAW_ITEM), {"mode": "PERMISSIVE"})
+    return F.coalesce(F.ltrim(text).startswith("[") & raw.isNotNull(), F.lit(False))
 
 
 def garnish_count(item: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET, schemas
-from armlytics.functions.items import garnish_amount, garnish_count, items_value, parse_items
+from armlytics.functions.items import garnish_amount, garnish_count, items_parse, items_value, parse_items
 from armlytics.operators.common import AMOUNT, ARM, broadcast_if_small, utc
 
 ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
@@ -35,7 +35,7 @@ def order_problems(orders: DataFrame, merchants: DataFrame,
     ts = F.col("order_created_at")
     amount = F.col(AMOUNT)
     rules: list[tuple[str, Column]] = [
-        ("bad_items", parse_items("items").isNull()),
+        ("bad_items", ~items_parse("items")),
         ("no_amount", amount.isNull()),
         ("no_customer", F.col("customer_id").isNull()),
         ("nonpositive_amount", amount <= 0),

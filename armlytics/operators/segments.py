@@ -23,18 +23,13 @@ from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.labels import TIER_CUTS, activity_from_flag, ticket_tier
 from armlytics.functions.stats import welch, welch_interval
 from armlytics.operators.common import (
-    AMOUNT, ARM, WELCH_COLUMNS, arm_moments, broadcast_if_small, is_arm, with_welch,
+    AMOUNT, ARM, WELCH_COLUMNS, arm_moments, is_arm, with_welch,
 )
 
 SEGMENT_KEYS = ["activity", "tier", "location"]
 KPI_COLUMNS = SEGMENT_KEYS + [ARM, "total_customers", "total_sales", "avg_ticket",
                               "converted_customers", "conversion_rate"]
 
-# Upper bound on the number of (segment, arm) cells that may be broadcast
-# back onto per-customer rows; cells are products of a few label values.
-MAX_CELLS = 1_000_000
-
-
 def segment_labels(fact: DataFrame, cuts=TIER_CUTS, location: str = "merchant_state") -> DataFrame:
     """Label each fact row with activity (consumer flag), tier (its own amount) and location.
 
@@ -129,16 +124,18 @@ def segment_arm_moments(labels: DataFrame) -> DataFrame:
 def _fanout_cell_moments(labels: DataFrame) -> DataFrame:
     """Per (segment, arm) count, mean and sample variance over the fan-out rows.
 
-    Two passes: cell means first (a tiny table, broadcast after a size
-    check), then within-group and between-group squared deviations, which is
-    exact where a sum-of-squares shortcut would cancel.
+    Two passes over the per-customer groups (persisted, so the fact is read
+    once): cell means first, then within-group and between-group squared
+    deviations, which is exact where a sum-of-squares shortcut would cancel.
+    The cell table holds one row per label combination; adaptive execution
+    sees its real size at run time and broadcasts it.
     """
-    groups = fanout_groups(labels)
+    groups = fanout_groups(labels).persist()
     keys = SEGMENT_KEYS + [ARM]
     means = groups.groupBy(*keys).agg(
         F.sum("amount_n").alias("n"), F.sum("amount_sum").alias("_s"),
     ).withColumn("mean", F.when(F.col("n") > 0, F.col("_s") / F.col("n"))).drop("_s")
-    means = broadcast_if_small(means.withColumnsRenamed({k: f"_cell_{k}" for k in keys}), MAX_CELLS)
+    means = means.withColumnsRenamed({k: f"_cell_{k}" for k in keys})
     cond = [F.col(k).eqNullSafe(F.col(f"_cell_{k}")) for k in keys]
     dev = groups.join(means, cond, "inner").select(
         *keys, "n", "mean",

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from armlytics import schemas
-from armlytics.functions.items import parse_items
+from armlytics.functions.items import items_parse
 from armlytics.operators import enrich, segments
 from armlytics.operators.common import AMOUNT, ARM
 from armlytics.operators.upsert import ARRIVAL, merge_latest
@@ -52,7 +52,7 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def is_valid_order() -> Column:
     """Rows that can enter the analysis: a customer, an amount and parseable items."""
-    return F.col("customer_id").isNotNull() & F.col(AMOUNT).isNotNull() & parse_items("items").isNotNull()
+    return F.col("customer_id").isNotNull() & F.col(AMOUNT).isNotNull() & items_parse("items")
 
 
 def ingest_orders_stream(orders: DataFrame, valid_path: str, quarantine_path: str, checkpoint_dir: str,

@@ -50,3 +50,9 @@ def duckdb_views(base_dir):
     for t in ("delivery_orders", "consumers", "merchants", "ab_test_ref"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con
+
+
+def frame(spark, schema, rows):
+    """A DataFrame of ``schema`` from dicts; columns not given are NULL."""
+    names = schema.fieldNames()
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
