@@ -44,7 +44,7 @@ def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, key:
     incoming = latest_per_key(new_rows, key, order, columns)
     version = snapshots.current_version(spark, table_path)
     current = snapshots.read_snapshot(spark, table_path, schema, version)
-    merged = current.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
+    merged = current.join(incoming.select(*key), key, "left_anti").unionByName(incoming).select(*columns)
     if version == 0 or not snapshots.same_rows(merged, current):
         snapshots.commit_snapshot(merged, table_path, version + 1)
         version += 1

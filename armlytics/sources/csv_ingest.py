@@ -28,6 +28,9 @@ from armlytics import schemas
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CORRUPT = "_corrupt_record"
+# A quoted empty field is read as this marker and turned back into "" so that
+# it stays distinct from an unquoted empty field, which is NULL.
+EMPTY_MARKER = "\u0000"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 CSV_OPTIONS = {
@@ -35,6 +38,7 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
+    "emptyValue": EMPTY_MARKER,
     "multiLine": "true",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT,
@@ -60,7 +64,12 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
     if quarantine_path:
         parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT) \
             .write.mode("errorifexists").parquet(quarantine_path)
-    return parsed.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
+    cols = [
+        F.when(F.col(f.name) == EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return parsed.where(F.col(CORRUPT).isNull()).select(*cols)
 
 
 def write_csv_export(df: DataFrame, path: str) -> None:
@@ -68,6 +77,7 @@ def write_csv_export(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("compression", "gzip").options(
         header="true", quote='"', escape='"', nullValue="", emptyValue='""',
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+        ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
     ).csv(path)
 
 

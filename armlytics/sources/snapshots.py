@@ -67,5 +67,6 @@ def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int) -> set[str
 
 
 def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold the same multiset of rows (NULLs equal)."""
+    """True when two tables hold the same multiset of rows (NULLs equal); columns match by name."""
+    b = b.select(*a.columns)
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
