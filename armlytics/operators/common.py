@@ -12,9 +12,9 @@ from armlytics import CONTROL, TARGET
 ARM = "is_target"
 AMOUNT = "order_total_amount"
 
-# A dimension with at most this many rows is broadcast to every task; above
-# it the join falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 2_000_000
+# A side with at most this many rows is broadcast to every task; above it the
+# join falls back to a shuffle join chosen by Spark.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def utc(*args: int) -> datetime:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET, schemas
@@ -24,9 +24,11 @@ def order_problems(orders: DataFrame, merchants: DataFrame,
     """Every order row (repeats kept) with ``problems``: the sorted names of the rules it breaks.
 
     Rules: bad_items, no_amount, no_customer, nonpositive_amount, outside_span,
-    repeated_order_id, schedule_mismatch, unknown_merchant. The order-id
-    repeat count is a window over ``order_id`` (one shuffle, no self-join);
-    merchant ids are a bounded dimension, broadcast after a size check.
+    repeated_order_id, schedule_mismatch, unknown_merchant. Repeated ids are
+    found by counting the ``order_id`` column alone (combined map-side); the
+    few repeated ids and the merchant ids are broadcast after a row-count
+    check, so full order rows are never shuffled. Past the bound the joins
+    fall back to shuffle joins.
     """
     known = broadcast_if_small(
         merchants.select(F.col("id").alias("merchant_id")).where(F.col("merchant_id").isNotNull())
@@ -40,16 +42,16 @@ def order_problems(orders: DataFrame, merchants: DataFrame,
         ("no_customer", F.col("customer_id").isNull()),
         ("nonpositive_amount", amount <= 0),
         ("outside_span", (ts < F.lit(span_start)) | (ts >= F.lit(span_end))),
-        ("repeated_order_id", F.col("_id_rows") > 1),
+        ("repeated_order_id", F.col("_id_rows").isNotNull()),
         ("schedule_mismatch",
          (F.col("order_scheduled") & F.col("order_scheduled_date").isNull())
          | (~F.col("order_scheduled") & F.col("order_scheduled_date").isNotNull())),
         ("unknown_merchant", F.col("_known_merchant").isNull()),
     ]
-    flagged = (
-        orders.join(known, "merchant_id", "left")
-        .withColumn("_id_rows", F.count("*").over(Window.partitionBy("order_id")))
+    repeated = broadcast_if_small(
+        orders.groupBy("order_id").agg(F.count("*").alias("_id_rows")).where(F.col("_id_rows") > 1)
     )
+    flagged = orders.join(known, "merchant_id", "left").join(repeated, "order_id", "left")
     problems = F.array_sort(F.array_compact(F.array(*(
         F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules
     ))))

@@ -44,29 +44,68 @@ def segment_labels(fact: DataFrame, cuts=TIER_CUTS, location: str = "merchant_st
     )
 
 
-def fanout_groups(labels: DataFrame) -> DataFrame:
-    """Weighted groups equal to the literal many-to-many self-join on customer.
+def _fine_groups(labels: DataFrame) -> DataFrame:
+    """Per (customer, arm, activity, own tier, own location): rows, amount count, sum, mean and M2.
 
-    One row per distinct (customer_id, is_target, activity, tier, location)
-    among the literal rows, with weight (literal row count), amount_n, amount_sum,
-    and the group's amount_mean and amount_m2 (sum of squared deviations,
-    already multiplied by the fan-out) for exact variance merging.
+    The only pass over the fact: the table is persisted (memory, spilling to
+    disk; lineage kept, so a lost executor recomputes its blocks), and every
+    other step of the fan-out reads it. Its size is bounded by each
+    customer's label combinations, not by their orders.
     """
-    a = labels.groupBy("customer_id", ARM, "activity").agg(
+    return labels.groupBy("customer_id", ARM, "activity", "tier", "location").agg(
         F.count("*").alias("_r"),
         F.count(AMOUNT).alias("_n"),
         F.sum(AMOUNT).alias("_s"),
         F.avg(AMOUNT).alias("_mean"),
         (F.var_pop(AMOUNT) * F.count(AMOUNT)).alias("_m2"),
-    )
-    keyed = labels.where(F.col("customer_id").isNotNull())
-    b = keyed.groupBy("customer_id", "tier").agg(F.count("*").alias("_b"))
-    c = keyed.groupBy("customer_id", "location").agg(F.count("*").alias("_c"))
+    ).persist()
+
+
+def _fanout_multipliers(fine: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """How many of each customer's rows carry each tier (b) and each location (c).
+
+    A NULL customer matches nothing in the self-join, so its groups find no
+    multiplier and keep weight 1 with NULL tier and location.
+    """
+    b = fine.groupBy("customer_id", F.col("tier").alias("_tier")).agg(F.sum("_r").alias("_b"))
+    c = fine.groupBy("customer_id", F.col("location").alias("_location")).agg(F.sum("_r").alias("_c"))
+    return b, c
+
+
+def fanout_groups(labels: DataFrame) -> DataFrame:
+    """Weighted groups equal to the literal many-to-many self-join on customer.
+
+    One row per distinct (customer_id, is_target, activity, tier, location)
+    among the literal rows, with weight (literal row count), amount_n and
+    amount_sum. Tier and location are those of the joined rows, not the
+    group's own.
+    """
+    fine = _fine_groups(labels)
+    a = fine.groupBy("customer_id", ARM, "activity").agg(
+        F.sum("_r").alias("_r"), F.sum("_n").alias("_n"), F.sum("_s").alias("_s"))
+    b, c = _fanout_multipliers(fine)
     joined = a.join(b, "customer_id", "left").join(c, "customer_id", "left")
     mult = F.coalesce(F.col("_b"), F.lit(1)) * F.coalesce(F.col("_c"), F.lit(1))
     return joined.select(
-        "customer_id", ARM, "activity", "tier", "location",
-        (F.col("_r") * mult).alias("weight"),
+        "customer_id", ARM, "activity", F.col("_tier").alias("tier"), F.col("_location").alias("location"),
+        (F.col("_r") * mult).cast("long").alias("weight"),
+        (F.col("_n") * mult).cast("long").alias("amount_n"),
+        (F.col("_s") * mult).alias("amount_sum"),
+    )
+
+
+def _fanout_moment_rows(labels: DataFrame) -> DataFrame:
+    """Fine groups spread over the tiers and locations they meet in the self-join, weighted.
+
+    Columns: segment keys, arm, amount_n, amount_sum, amount_mean and
+    amount_m2 (group M2 times the fan-out), ready for an exact variance merge.
+    """
+    fine = _fine_groups(labels)
+    b, c = _fanout_multipliers(fine)
+    joined = fine.drop("tier", "location").join(b, "customer_id", "left").join(c, "customer_id", "left")
+    mult = F.coalesce(F.col("_b"), F.lit(1)) * F.coalesce(F.col("_c"), F.lit(1))
+    return joined.select(
+        "activity", F.col("_tier").alias("tier"), F.col("_location").alias("location"), ARM,
         (F.col("_n") * mult).alias("amount_n"),
         (F.col("_s") * mult).alias("amount_sum"),
         F.col("_mean").alias("amount_mean"),
@@ -124,13 +163,14 @@ def segment_arm_moments(labels: DataFrame) -> DataFrame:
 def _fanout_cell_moments(labels: DataFrame) -> DataFrame:
     """Per (segment, arm) count, mean and sample variance over the fan-out rows.
 
-    Two passes over the per-customer groups (persisted, so the fact is read
-    once): cell means first, then within-group and between-group squared
-    deviations, which is exact where a sum-of-squares shortcut would cancel.
+    Two passes over the weighted per-customer groups (built from the
+    persisted fine groups, so the fact is read once): cell means first, then within-group and between-group
+    squared deviations, which is exact where a sum-of-squares shortcut would
+    cancel.
     The cell table holds one row per label combination; adaptive execution
     sees its real size at run time and broadcasts it.
     """
-    groups = fanout_groups(labels).persist()
+    groups = _fanout_moment_rows(labels)
     keys = SEGMENT_KEYS + [ARM]
     means = groups.groupBy(*keys).agg(
         F.sum("amount_n").alias("n"), F.sum("amount_sum").alias("_s"),

@@ -44,11 +44,11 @@ def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, key:
     incoming = latest_per_key(new_rows, key, order, columns)
     version = snapshots.current_version(spark, table_path)
     current = snapshots.read_snapshot(spark, table_path, schema, version)
+    if version > 0 and not snapshots.changes_anything(current, incoming, key):
+        return current
     merged = current.join(incoming.select(*key), key, "left_anti").unionByName(incoming).select(*columns)
-    if version == 0 or not snapshots.same_rows(merged, current):
-        snapshots.commit_snapshot(merged, table_path, version + 1)
-        version += 1
-    return snapshots.read_snapshot(spark, table_path, schema, version)
+    snapshots.commit_snapshot(merged, table_path, version + 1)
+    return snapshots.read_snapshot(spark, table_path, schema, version + 1)
 
 
 def upsert_orders_latest(spark: SparkSession, orders: DataFrame, table_path: str) -> DataFrame:
@@ -75,7 +75,7 @@ def upsert_consumers_latest(spark: SparkSession, consumers: DataFrame, table_pat
         F.col("created_at"), F.lit(0).alias("src"),
         F.struct(F.lit("").alias("f"), F.lit(0).cast("long").alias("i")).alias(ARRIVAL)).alias("_o"))
     merged = latest_per_key(tagged_old.unionByName(tagged_new), ["customer_id"], F.col("_o"), columns)
-    if version == 0 or not snapshots.same_rows(merged, current):
+    if version == 0 or snapshots.changes_anything(current, merged, ["customer_id"]):
         snapshots.commit_snapshot(merged, table_path, version + 1)
         version += 1
     return snapshots.read_snapshot(spark, table_path, schema, version)

@@ -66,7 +66,16 @@ def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int) -> set[str
     return {m.group(2) for f in files if (m := pattern.search(f)) and int(m.group(1)) <= up_to}
 
 
-def same_rows(a: DataFrame, b: DataFrame) -> bool:
-    """True when two tables hold the same multiset of rows (NULLs equal); columns match by name."""
-    b = b.select(*a.columns)
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def changes_anything(current: DataFrame, incoming: DataFrame, key: list[str]) -> bool:
+    """True when some ``incoming`` row is not already in ``current`` with the same key and values.
+
+    One join on the key (NULL-safe value comparison) that stops at the first
+    differing row; replacing rows by identical ones is then skipped.
+    """
+    values = [c for c in incoming.columns if c not in key]
+    cur = current.select(*key, *(F.col(c).alias(f"_cur_{c}") for c in values), F.lit(True).alias("_cur_hit"))
+    joined = incoming.join(cur, key, "left")
+    same = F.col("_cur_hit").isNotNull()
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
+    return not joined.where(~same).isEmpty()
