@@ -363,7 +363,8 @@ def upsert_orders_latest(spark: SparkSession, base_dir: str, table_path: str | N
     from armlytics.operators import upsert
 
     table_path = table_path or run_folder(spark, "orders_latest")
-    return upsert.upsert_orders_latest(spark, read_table(spark, base_dir, "delivery_orders"), table_path)
+    return upsert.upsert_orders_latest(spark, read_table(spark, base_dir, "delivery_orders", spread=False),
+                                       table_path)
 
 
 def upsert_consumers_latest(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
@@ -371,7 +372,8 @@ def upsert_consumers_latest(spark: SparkSession, base_dir: str, table_path: str
     from armlytics.operators import upsert
 
     table_path = table_path or run_folder(spark, "consumers_latest")
-    return upsert.upsert_consumers_latest(spark, read_table(spark, base_dir, "consumers"), table_path)
+    return upsert.upsert_consumers_latest(spark, read_table(spark, base_dir, "consumers", spread=False),
+                                          table_path)
 
 
 def incremental_customer_metrics(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:

@@ -18,13 +18,25 @@ class Inputs(NamedTuple):
     assignments: DataFrame
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``{base_dir}/{name}.parquet`` with its declared schema.
 
     A declared schema keeps ids as strings and spares a footer scan; Catalyst
-    still prunes columns and pushes filters into the Parquet reader.
+    still prunes columns and pushes filters into the Parquet reader. With
+    ``spread``, an input stored in fewer splits than the cluster has cores
+    (one large row group, say) is spread over all cores before any per-row
+    work; an input that already has enough splits is left as read.
     """
-    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{base_dir}/{name}.parquet")
+    df = spark.read.schema(schemas.INPUTS[name]).parquet(f"{base_dir}/{name}.parquet")
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_inputs(spark: SparkSession, base_dir: str) -> Inputs:

@@ -42,7 +42,8 @@ def test_stream_upsert_equals_batch(spark, scratch):
     streams.upsert_orders_stream(streams.order_stream(
         spark, f"{base}/delivery_orders.parquet*", base_path=base), f"{scratch}/t", f"{scratch}/ck")
     got = snapshots.read_snapshot(spark, f"{scratch}/t", streams.schemas.ORDERS)
-    batch = upsert.upsert_orders_latest(spark, read_table(spark, base, "delivery_orders"), f"{scratch}/b")
+    batch = upsert.upsert_orders_latest(spark, read_table(spark, base, "delivery_orders", spread=False),
+                                        f"{scratch}/b")
     assert_same_rows(got.collect(), batch.collect())
 
 
