@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
 from armlytics.functions import sql_snippets as _sql
-from armlytics.operators.common import AMOUNT, ARM, is_arm
+from armlytics.operators.common import AMOUNT, is_arm
 
 # Coupon face value in reais and the platform's margin on order value.
 COUPON_VALUE = 10.0

@@ -80,7 +80,7 @@ def validate_orders(orders: DataFrame, merchants: DataFrame, clean_path: str | N
 def normalized_label(label="is_target") -> Column:
     """Arm label with surrounding white space removed and lower-cased."""
     c = F.col(label) if isinstance(label, str) else label
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def assignment_status(assignments: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def dedupe_orders(orders: DataFrame) -> DataFrame:
 def name_key(name) -> Column:
     """A name reduced for comparison: trimmed of white space, Unicode NFC, case-folded."""
     c = F.col(name) if isinstance(name, str) else name
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
     nfc = F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), trimmed, F.lit(False))
     folded = F.reflect(F.lit(_ICU_CHAR), F.lit("foldCase"), nfc, F.lit(True))
     return F.when(c.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), folded, F.lit(False)))

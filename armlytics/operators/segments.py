@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from armlytics import CONTROL, TARGET
 from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.labels import TIER_CUTS, activity_from_flag, ticket_tier
-from armlytics.functions.stats import welch, welch_interval
+from armlytics.functions.stats import welch_interval
 from armlytics.operators.common import (
     AMOUNT, ARM, WELCH_COLUMNS, arm_moments, is_arm, with_welch,
 )

@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from armlytics import schemas
 from armlytics.functions.items import items_parse, parse_items

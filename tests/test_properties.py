@@ -41,7 +41,6 @@ def test_fanout_groups_equal_literal_join(spark, rows):
         [(f"o{i}", cid, arm, amount, act, loc) for i, (cid, arm, amount, act, loc) in enumerate(rows)],
         "order_id string, customer_id string, is_target string, order_total_amount double, "
         "activity string, location string")
-    from pyspark.sql import functions as F
     from armlytics.functions.labels import ticket_tier
 
     labels = df.withColumn("tier", ticket_tier("order_total_amount"))
