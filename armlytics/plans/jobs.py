@@ -425,15 +425,12 @@ def stream_enrich_orders(spark: SparkSession, base_dir: str, out_dir: str | None
 
 def stream_arm_kpis(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running per-arm orders, customers and revenue over the order stream."""
-    from armlytics.sources import snapshots
     from armlytics.streaming import streams
 
     out_dir = out_dir or run_folder(spark, "stream_arm_kpis")
     streams.arm_kpis_stream(_stream_source(spark, base_dir), read_table(spark, base_dir, "ab_test_ref"),
-                            f"{out_dir}/per_customer", f"{out_dir}/_checkpoint")
-    per_customer = spark.read.parquet(f"{out_dir}/per_customer")
-    latest = per_customer.where(F.col(snapshots.VERSION) == snapshots.current_version(spark, f"{out_dir}/per_customer"))
-    return streams.arm_kpis_from_customers(latest)
+                            f"{out_dir}/kpis", f"{out_dir}/_checkpoint")
+    return streams.arm_kpis_result(spark, f"{out_dir}/kpis")
 
 
 def stream_hourly_arm_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

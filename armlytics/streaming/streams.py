@@ -86,25 +86,26 @@ def enrich_orders_stream(orders: DataFrame, assignments: DataFrame, merchants: D
     return _run(w, available_now)
 
 
-def snapshot_sink(path: str, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer merging each micro-batch's rows into a keyed snapshot table.
+def snapshot_sink(path: str, key: list[str], complete: bool = False) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer keeping a keyed snapshot table current.
 
-    Rows replace the table's rows with the same key (NULLs match NULLs); the
-    new snapshot's version is the micro-batch id + 1, and a version already
-    committed is never written twice.
+    With ``complete`` the micro-batch is the whole (small) result and becomes
+    the new snapshot; otherwise its rows replace the table's rows with the
+    same key (NULLs match NULLs). The new snapshot's version is the
+    micro-batch id + 1, and a version already committed is never written twice.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = snapshots.current_version(spark, path)
         if version >= batch_id + 1:
             return
+        if complete or version == 0:
+            snapshots.commit_snapshot(batch, path, batch_id + 1)
+            return
         batch = batch.persist()
-        if version == 0:
-            merged = batch
-        else:
-            current = snapshots.read_snapshot(spark, path, batch.schema, version)
-            cond = [current[k].eqNullSafe(batch[k]) for k in key]
-            merged = current.join(batch, cond, "left_anti").unionByName(batch)
+        current = snapshots.read_snapshot(spark, path, batch.schema, version)
+        cond = [current[k].eqNullSafe(batch[k]) for k in key]
+        merged = current.join(batch, cond, "left_anti").unionByName(batch)
         snapshots.commit_snapshot(merged, path, batch_id + 1)
         batch.unpersist()
     return write
@@ -112,35 +113,45 @@ def snapshot_sink(path: str, key: list[str]) -> Callable[[DataFrame, int], None]
 
 def _snapshot_query(df: DataFrame, path: str, key: list[str], checkpoint_dir: str, mode: str,
                     available_now: bool) -> StreamingQuery:
-    w = (df.writeStream.outputMode(mode).foreachBatch(snapshot_sink(path, key))
+    w = (df.writeStream.outputMode(mode).foreachBatch(snapshot_sink(path, key, complete=mode == "complete"))
          .option("checkpointLocation", checkpoint_dir))
     return _run(w, available_now)
 
 
-def arm_kpis_stream(orders: DataFrame, assignments: DataFrame, per_customer_path: str, checkpoint_dir: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Running orders, revenue and distinct customers per arm label.
+def arm_kpis_stream(orders: DataFrame, assignments: DataFrame, out_dir: str, checkpoint_dir: str,
+                    available_now: bool = True) -> list[StreamingQuery]:
+    """Running orders, revenue and distinct customers per arm label, as two stateful queries.
 
-    The stateful step keeps running totals per (label, customer) and emits
-    the keys a micro-batch touched; the sink merges them into a keyed table,
-    from which :func:`arm_kpis_from_customers` derives the per-label totals.
-    Distinct counting therefore never holds a label's whole customer set in
-    one state entry.
+    One keeps per-label order count and revenue; the other deduplicates
+    (label, customer) pairs in the state store and counts them per label.
+    Each writes its complete per-label result (a handful of rows) after every
+    micro-batch, so the work per micro-batch follows the new rows, not the
+    history. :func:`arm_kpis_result` joins the two current results.
     """
     joined = enrich.join_assignments(orders, assignments)
-    per_customer = joined.groupBy(ARM, "customer_id").agg(
-        F.count("*").alias("orders"), F.sum(AMOUNT).alias("revenue"),
-    )
-    return _snapshot_query(per_customer, per_customer_path, [ARM, "customer_id"], checkpoint_dir,
-                           "update", available_now)
-
-
-def arm_kpis_from_customers(per_customer: DataFrame) -> DataFrame:
-    """Per-label orders, distinct non-NULL customers and revenue from the per-customer table."""
-    return per_customer.groupBy(ARM).agg(
-        F.sum("orders").cast("long").alias("orders"),
-        F.count("customer_id").alias("customers"),
-        F.sum("revenue").alias("revenue"),
+    totals = joined.groupBy(ARM).agg(
+        F.count("*").alias("orders"), F.sum(AMOUNT).alias("revenue"))
+    customers = joined.dropDuplicates([ARM, "customer_id"]).groupBy(ARM).agg(
+        F.count("customer_id").alias("customers"))
+    return [
+        _snapshot_query(totals, f"{out_dir}/totals", [ARM], f"{checkpoint_dir}/totals", "complete", available_now),
+        _snapshot_query(customers, f"{out_dir}/customers", [ARM], f"{checkpoint_dir}/customers", "complete",
+                        available_now),
+    ]
+
+
+def arm_kpis_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current per-label orders, distinct customers and revenue from :func:`arm_kpis_stream`'s tables."""
+    def latest(name: str) -> DataFrame:
+        path = f"{out_dir}/{name}"
+        v = snapshots.current_version(spark, path)
+        return spark.read.parquet(path).where(F.col(snapshots.VERSION) == v).drop(snapshots.VERSION)
+
+    totals, customers = latest("totals"), latest("customers")
+    joined = totals.join(customers, totals[ARM].eqNullSafe(customers[ARM]), "left")
+    return joined.select(
+        totals[ARM], totals["orders"].cast("long").alias("orders"),
+        F.coalesce(customers["customers"], F.lit(0)).cast("long").alias("customers"), totals["revenue"],
     )
 
 

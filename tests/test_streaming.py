@@ -26,10 +26,8 @@ def test_stream_kpis_restart_and_match_batch(spark, scratch):
     src = _copy_orders(spark, base, f"{scratch}/src", 3)
     ab = read_table(spark, base, "ab_test_ref")
     for _ in range(2):   # the second run resumes from the checkpoint and must add nothing
-        streams.arm_kpis_stream(streams.order_stream(spark, src), ab, f"{scratch}/pc", f"{scratch}/ck")
-    per_customer = snapshots.read_snapshot(
-        spark, f"{scratch}/pc", spark.read.parquet(f"{scratch}/pc").drop(snapshots.VERSION).schema)
-    got = streams.arm_kpis_from_customers(per_customer)
+        streams.arm_kpis_stream(streams.order_stream(spark, src), ab, f"{scratch}/kpis", f"{scratch}/ck")
+    got = streams.arm_kpis_result(spark, f"{scratch}/kpis")
     joined = enrich.join_assignments(read_table(spark, base, "delivery_orders"), ab)
     expected = joined.groupBy("is_target").agg(F.count("*").alias("orders"),
                                                 F.count_distinct("customer_id").alias("customers"),
