@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
+from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.labels import activity_from_flag, ticket_tier
 from armlytics.operators import enrich, segments
 from armlytics.operators.common import AMOUNT, ARM, is_arm
@@ -233,3 +234,80 @@ def format_report_values(spark: SparkSession, base_dir: str) -> DataFrame:
     from armlytics.plans.jobs import report_text_values
 
     return report_text_values(spark, base_dir)
+
+
+# -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
+
+PROJECT_COLUMNS_SQL = f"WITH {_sql.FACT_CTE} SELECT customer_id, is_target, active, order_total_amount, " \
+                      "merchant_state FROM fact"
+
+DERIVE_COLUMN_SQL = f"WITH {_sql.LABELS_CTE} SELECT order_id, is_target, order_total_amount, activity, tier " \
+                    "FROM labels"
+
+ARM_SIZES_SQL = "SELECT is_target, count(*) AS total_customers FROM ab_test_ref GROUP BY is_target"
+
+CONVERTERS_PER_ARM_SQL = f"""WITH {_sql.FACT_CTE}
+SELECT is_target, count(*) AS ordering_customers FROM (SELECT DISTINCT customer_id, is_target FROM fact)
+GROUP BY is_target"""
+
+JOIN_ARM_AGGREGATES_SQL = f"""WITH {_sql.FACT_CTE},
+sizes AS ({ARM_SIZES_SQL}),
+conv AS (SELECT is_target, count(*) AS ordering_customers
+         FROM (SELECT DISTINCT customer_id, is_target FROM fact) GROUP BY is_target)
+SELECT sizes.is_target, total_customers, ordering_customers FROM sizes LEFT JOIN conv
+ON sizes.is_target = conv.is_target"""
+
+FILL_NULL_COUNTS_SQL = f"""SELECT is_target, total_customers, coalesce(ordering_customers, 0) AS ordering_customers
+FROM ({JOIN_ARM_AGGREGATES_SQL})"""
+
+RATIO_ARITHMETIC_SQL = f"""SELECT is_target, ordering_customers / total_customers * 100 AS conversion_pct
+FROM ({FILL_NULL_COUNTS_SQL})"""
+
+FILTER_ARM_SQL = f"WITH {_sql.FACT_CTE} SELECT order_id, customer_id, is_target, order_total_amount FROM fact " \
+                 "WHERE is_target = 'target'"
+
+FILTER_NOT_NULL_SQL = f"WITH {_sql.FACT_CTE} SELECT order_id, order_total_amount FROM fact " \
+                      "WHERE order_total_amount IS NOT NULL"
+
+FILTER_AMOUNT_RANGE_SQL = f"WITH {_sql.FACT_CTE} SELECT order_id, order_total_amount FROM fact " \
+                          "WHERE order_total_amount >= 40 AND order_total_amount < 70"
+
+COUNT_FILTERED_SQL = f"WITH {_sql.FACT_CTE} SELECT count(*) FILTER (WHERE is_target = 'target') AS target_rows " \
+                     "FROM fact"
+
+DISTINCT_CUSTOMERS_SQL = f"WITH {_sql.FACT_CTE} SELECT DISTINCT customer_id, is_target FROM fact"
+
+CONTROL_AVG_TICKET_SQL = f"WITH {_sql.FACT_CTE} SELECT avg(order_total_amount) FILTER " \
+                         "(WHERE is_target = 'control') AS control_avg_ticket FROM fact"
+
+COUNT_DISTINCT_CUSTOMERS_SQL = f"""WITH {_sql.LABELS_CTE}
+SELECT activity, tier, location, is_target, count(DISTINCT customer_id) AS customers FROM labels GROUP BY ALL"""
+
+CONDITIONAL_COUNT_SQL = f"""WITH {_sql.LABELS_CTE}
+SELECT activity, tier, location, is_target, count(*) FILTER (WHERE order_total_amount IS NOT NULL)
+       AS rows_with_amount FROM labels GROUP BY ALL"""
+
+PIVOT_ARMS_SQL = f"""WITH {_sql.LABELS_CTE}, m AS (
+  SELECT activity, tier, location, is_target, count(order_total_amount) AS n, avg(order_total_amount) AS mean,
+         var_samp(order_total_amount) AS var FROM labels GROUP BY ALL
+)
+SELECT activity, tier, location,
+       max(n) FILTER (WHERE is_target = 'target') AS target_n,
+       max(mean) FILTER (WHERE is_target = 'target') AS target_mean,
+       max(var) FILTER (WHERE is_target = 'target') AS target_var,
+       max(n) FILTER (WHERE is_target = 'control') AS control_n,
+       max(mean) FILTER (WHERE is_target = 'control') AS control_mean,
+       max(var) FILTER (WHERE is_target = 'control') AS control_var
+FROM m GROUP BY activity, tier, location"""
+
+CASE_WHEN_SQL = f"WITH {_sql.LABELS_CTE} SELECT order_id, order_total_amount, tier FROM labels"
+
+SEGMENT_ACTIVITY_SQL = f"WITH {_sql.LABELS_CTE} SELECT order_id, customer_id, activity FROM labels"
+
+SEGMENT_TICKET_TIER_SQL = CASE_WHEN_SQL
+
+SEGMENT_LOCATION_SQL = f"WITH {_sql.LABELS_CTE} SELECT order_id, location FROM labels"
+
+SEGMENT_DELIVERY_LOCATION_SQL = f"WITH {_sql.FACT_CTE} SELECT order_id, delivery_address_state AS location FROM fact"
+
+STRUCT_FIELDS_SQL = f"""SELECT activity, tier, location, t_stat, p_value FROM ({segments.SEGMENT_WELCH_TEST_SQL})"""
