@@ -40,12 +40,16 @@ def spread_partitions(df: DataFrame) -> DataFrame:
 
 
 def read_inputs(spark: SparkSession, base_dir: str) -> Inputs:
-    """Read orders, consumers, merchants and assignments from one folder."""
+    """Read orders, consumers, merchants and assignments from one folder.
+
+    Only the order fact's source is spread over the cores: the dimensions are
+    read once per join and shuffled or broadcast there anyway.
+    """
     return Inputs(
         orders=read_table(spark, base_dir, "delivery_orders"),
-        consumers=read_table(spark, base_dir, "consumers"),
-        merchants=read_table(spark, base_dir, "merchants"),
-        assignments=read_table(spark, base_dir, "ab_test_ref"),
+        consumers=read_table(spark, base_dir, "consumers", spread=False),
+        merchants=read_table(spark, base_dir, "merchants", spread=False),
+        assignments=read_table(spark, base_dir, "ab_test_ref", spread=False),
     )
 
 
