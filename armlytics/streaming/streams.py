@@ -55,17 +55,25 @@ def is_valid_order() -> Column:
     return F.col("customer_id").isNotNull() & F.col(AMOUNT).isNotNull() & items_parse("items")
 
 
+def row_digest(cols: list[str]) -> Column:
+    """SHA-256 of a row's values; NULLs, empty strings and values in every column stay distinct."""
+    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+
+
 def ingest_orders_stream(orders: DataFrame, valid_path: str, quarantine_path: str, checkpoint_dir: str,
                          available_now: bool = True) -> list[StreamingQuery]:
     """Drop exact repeats, append valid rows to ``valid_path`` and the rest to ``quarantine_path``.
 
-    Repeats are found with streaming deduplication over all 22 columns, kept
-    in the state store without a time bound, so late copies are still caught
-    and nothing valid is ever dropped. Each output is its own file-sink query
-    with its own checkpoint.
+    Repeats are found with streaming deduplication on a SHA-256 digest of
+    all 22 columns: the state store keeps 32 bytes per distinct row instead of
+    the row itself (items text included), with no time bound, so late copies
+    are still caught and nothing valid is ever dropped. The first copy seen is
+    the one written. Each output is its own file-sink query with its own
+    checkpoint.
     """
     cols = [f.name for f in schemas.ORDERS.fields]
-    unique = orders.select(*cols).dropDuplicates()
+    unique = orders.select(*cols).withColumn("_row_digest", row_digest(cols)) \
+        .dropDuplicates(["_row_digest"]).drop("_row_digest")
     valid = is_valid_order()
     queries = []
     for name, cond, path in (("valid", valid, valid_path), ("quarantine", ~valid, quarantine_path)):
