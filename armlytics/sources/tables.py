@@ -32,11 +32,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = Tru
 
 
 def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
+
+    Sessions without access to partition counts (Spark Connect) read as is.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_inputs(spark: SparkSession, base_dir: str) -> Inputs:
