@@ -4,8 +4,9 @@ Segments combine activity, ticket tier and location. Results come at two
 grains:
 
 * **order grain** (default): each fact row counts once;
-* **fan-out grain**: the historical analysis joined three order-level frames
-  on ``customer_id`` alone, so a customer with k rows contributed k^3 rows.
+* **fan-out grain**: three order-level frames (activity with amount, tier,
+  location) joined on ``customer_id`` alone, so a customer with k rows
+  contributes k^3 rows; kept for comparison with figures computed that way.
   That join is never materialised here. Each customer's rows are reduced to
   sufficient statistics per label, and the fan-out is applied as integer
   weights: a (customer, arm, activity) group meets each tier b times and each
@@ -138,8 +139,8 @@ def segment_kpis(labels: DataFrame, grain: str = "order") -> DataFrame:
     """Customers, sales, mean ticket and the historical conversion figures per segment and arm.
 
     converted_customers counts rows with an amount, so conversion_rate
-    (100 x converted / customers) can exceed 100; it is kept for continuity
-    with earlier reports and is not a customer share.
+    (100 x converted / customers) can exceed 100; it is a rows-per-customer
+    figure, not a customer share.
     """
     if grain == "order":
         return _kpis_from(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlytics.operators import enrich, finance, inference, metrics, prose_segments, segments
+from armlytics.operators import enrich, finance, inference, metrics, precampaign, segments
 from armlytics.session import run_folder
 from armlytics.sources.tables import read_inputs, read_table
 
@@ -78,7 +78,7 @@ def conversion_ztest_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conversion z-test counting only orders placed during the campaign month."""
     i = read_inputs(spark, base_dir)
     return metrics.conversion_ztest_window(
-        i.orders, i.assignments, prose_segments.CAMPAIGN_START, prose_segments.CAMPAIGN_END
+        i.orders, i.assignments, precampaign.CAMPAIGN_START, precampaign.CAMPAIGN_END
     )
 
 
@@ -157,7 +157,7 @@ def join_segments_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Segment KPIs at fan-out grain, matching the historical report."""
+    """Segment KPIs at fan-out grain (segment frames joined on customer alone)."""
     return segments.segment_kpis(_labels(spark, base_dir), "fanout")
 
 
@@ -179,7 +179,7 @@ def segment_arm_moments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_welch_test(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-segment Welch tests at fan-out grain, matching the historical report."""
+    """Per-segment Welch tests at fan-out grain (segment frames joined on customer alone)."""
     return segments.segment_welch_test(_labels(spark, base_dir), "fanout")
 
 
@@ -229,31 +229,31 @@ def export_arm_samples(spark: SparkSession, base_dir: str, out_dir: str | None =
 def segment_recency_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """30-day recency activity of each assigned customer."""
     i = read_inputs(spark, base_dir)
-    return prose_segments.segment_recency_activity(i.orders, i.assignments)
+    return precampaign.segment_recency_activity(i.orders, i.assignments)
 
 
 def segment_historical_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pre-campaign ticket tier of each assigned customer."""
     i = read_inputs(spark, base_dir)
-    return prose_segments.segment_historical_tier(i.orders, i.assignments)
+    return precampaign.segment_historical_tier(i.orders, i.assignments)
 
 
-def segment_kpis_prose(spark: SparkSession, base_dir: str) -> DataFrame:
+def precampaign_segment_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign-window KPIs per recency, historical tier and delivery state segment."""
     i = read_inputs(spark, base_dir)
-    return prose_segments.segment_kpis_prose(i.orders, i.assignments)
+    return precampaign.precampaign_segment_kpis(i.orders, i.assignments)
 
 
-def prose_segment_welch_test(spark: SparkSession, base_dir: str) -> DataFrame:
+def precampaign_segment_welch_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign-window Welch tests per recency, historical tier and delivery state segment."""
     i = read_inputs(spark, base_dir)
-    return prose_segments.prose_segment_welch_test(i.orders, i.assignments)
+    return precampaign.precampaign_segment_welch_test(i.orders, i.assignments)
 
 
 def segment_conversion_ztest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign-window conversion z-tests per recency and historical tier segment."""
     i = read_inputs(spark, base_dir)
-    return prose_segments.segment_conversion_ztest(i.orders, i.assignments)
+    return precampaign.segment_conversion_ztest(i.orders, i.assignments)
 
 
 # -- data quality -------------------------------------------------------------------

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armlytics import schemas
-from armlytics.operators import enrich, finance, inference, metrics, prose_segments, segments
+from armlytics.operators import enrich, finance, inference, metrics, precampaign, segments
 from armlytics.operators.common import utc
 from conftest import data_dir
 
@@ -124,13 +124,13 @@ def test_segments(mapped):
         assert tuple(r) == e[key], grain
 
 
-def test_prose_segments_over_all_customers(mapped):
+def test_precampaign_segments_over_all_customers(mapped):
     if mapped["sf"] != "sf0.01":
         pytest.skip("figures given for sf0.01")
     everyone = mapped["orders"].sparkSession.read.parquet(f"{data_dir('sf0.01')}/customer.parquet") \
         .select(F.col("c_custkey").cast("string").alias("customer_id"))
-    act = prose_segments.segment_recency_activity(mapped["orders"], everyone, utc(1999, 1, 1))
+    act = precampaign.segment_recency_activity(mapped["orders"], everyone, utc(1999, 1, 1))
     assert act.where(F.col("activity") == "active").count() == 198
-    tier = prose_segments.segment_historical_tier(mapped["orders"], everyone, utc(1999, 1, 1))
+    tier = precampaign.segment_historical_tier(mapped["orders"], everyone, utc(1999, 1, 1))
     counts = {r.tier: r["count"] for r in tier.groupBy("tier").count().collect()}
     assert counts == {"bronze": 298, "silver": 1104, "gold": 89, None: 9}
