@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from armlytics import schemas
 from armlytics.functions import sql_snippets as _sql
-from armlytics.operators.common import broadcast_if_small
+from armlytics.operators.common import broadcast_if_small, utc_date
 
 MERCHANT_COLUMNS = [
     "merchant_created_at", "enabled", "price_range", "average_ticket", "delivery_time",
@@ -61,13 +61,19 @@ def enrich_orders(
     return fact.select(*FACT_COLUMNS)
 
 
-def write_fact(fact: DataFrame, path: str) -> DataFrame:
+def write_fact(fact: DataFrame, path: str, by_date: bool = False) -> DataFrame:
     """Write the fact as Parquet and return a DataFrame reading it back.
 
     Reading the written table cuts the join lineage, so later analyses scan
-    the fact's columns instead of re-running the joins.
+    the fact's columns instead of re-running the joins. With ``by_date`` the
+    table is partitioned by the UTC ``order_date``, so a job that reads one
+    day lists and scans only that day's folder.
     """
-    fact.write.mode("errorifexists").parquet(path)
+    if by_date:
+        fact.withColumn("order_date", utc_date("order_created_at")) \
+            .write.mode("errorifexists").partitionBy("order_date").parquet(path)
+    else:
+        fact.write.mode("errorifexists").parquet(path)
     return fact.sparkSession.read.parquet(path)
 
 

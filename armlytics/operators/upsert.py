@@ -98,10 +98,11 @@ def _metrics_view(state: DataFrame) -> DataFrame:
     )
 
 
-def processed_dates(spark: SparkSession, table_path: str) -> set[date]:
+def processed_dates(spark: SparkSession, table_path: str, files: list[str] | None = None) -> set[date]:
     """Dates already merged into an incremental metrics table (read from its file listing)."""
-    version = snapshots.current_version(spark, table_path)
-    return {date.fromisoformat(v) for v in snapshots.listed_tags(spark, table_path, MERGED_DATE, version)}
+    files = snapshots.listed_files(spark, table_path) if files is None else files
+    version = snapshots.current_version(spark, table_path, files)
+    return {date.fromisoformat(v) for v in snapshots.listed_tags(spark, table_path, MERGED_DATE, version, files)}
 
 
 def merge_customer_metrics_day(spark: SparkSession, fact: DataFrame, day: date, table_path: str) -> DataFrame:
@@ -111,12 +112,17 @@ def merge_customer_metrics_day(spark: SparkSession, fact: DataFrame, day: date,
     records the day it merged in its folder name, so a day merged twice is
     skipped and a stopped run resumes at the first day not recorded.
     """
-    version = snapshots.current_version(spark, table_path)
-    if day in processed_dates(spark, table_path):
+    files = snapshots.listed_files(spark, table_path)
+    version = snapshots.current_version(spark, table_path, files)
+    if day in processed_dates(spark, table_path, files):
         return _metrics_view(snapshots.read_snapshot(spark, table_path, METRICS_STATE, version))
     state = snapshots.read_snapshot(spark, table_path, METRICS_STATE, version)
-    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
-    rows = fact.where(in_window("order_created_at", start, start + timedelta(days=1)))
+    if "order_date" in fact.columns:
+        # A fact partitioned by day: only that day's folder is read.
+        rows = fact.where(F.col("order_date") == F.lit(day))
+    else:
+        start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+        rows = fact.where(in_window("order_created_at", start, start + timedelta(days=1)))
     delta = rows.groupBy("customer_id", ARM).agg(
         F.count("*").alias("n_orders"), F.count(AMOUNT).alias("n_amounts"), F.sum(AMOUNT).alias("total_spend"),
     )
@@ -137,7 +143,8 @@ def incremental_customer_metrics(spark: SparkSession, fact: DataFrame, table_pat
     of calendar dates, small by construction).
     """
     if days is None:
-        days = sorted(r[0] for r in fact.select(utc_date("order_created_at").alias("d")).distinct().collect())
+        day_col = F.col("order_date") if "order_date" in fact.columns else utc_date("order_created_at")
+        days = sorted(r[0] for r in fact.select(day_col.alias("d")).distinct().collect())
     done = processed_dates(spark, table_path)
     out = None
     for d in days:

@@ -381,7 +381,7 @@ def incremental_customer_metrics(spark: SparkSession, base_dir: str, table_path:
     from armlytics.operators import upsert
 
     work = table_path or run_folder(spark, "customer_metrics_daily")
-    fact = enrich.write_fact(_fact(spark, base_dir), f"{work}_fact")
+    fact = enrich.write_fact(_fact(spark, base_dir), f"{work}_fact", by_date=True)
     return upsert.incremental_customer_metrics(spark, fact, work)
 
 

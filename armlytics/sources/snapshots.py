@@ -20,15 +20,20 @@ VERSION = "snapshot_version"
 _VERSION_DIR = re.compile(VERSION + r"=(\d+)/")
 
 
-def current_version(spark: SparkSession, path: str) -> int:
+def listed_files(spark: SparkSession, path: str) -> list[str]:
+    """Data files of the table at ``path`` (empty when it does not exist yet); no job runs."""
+    try:
+        return spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+
+
+def current_version(spark: SparkSession, path: str, files: list[str] | None = None) -> int:
     """Highest committed snapshot version at ``path``; 0 when the table does not exist yet.
 
     Read from the file listing (partition folder names), without running a job.
     """
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return 0
+    files = listed_files(spark, path) if files is None else files
     found = [int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))]
     return max(found, default=0)
 
@@ -38,8 +43,9 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, version:
     version = current_version(spark, path) if version is None else version
     if version == 0:
         return spark.createDataFrame([], schema)
+    # Reading the version's own folder lists only that snapshot's files.
     return (
-        spark.read.parquet(path).where(F.col(VERSION) == version)
+        spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
         .select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
     )
 
@@ -56,12 +62,9 @@ def commit_snapshot(df: DataFrame, path: str, version: int, tags: dict[str, str]
     out.write.mode("append").partitionBy(VERSION, *tags).parquet(path)
 
 
-def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int) -> set[str]:
+def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int, files: list[str] | None = None) -> set[str]:
     """Values of partition ``tag`` over all snapshots with version <= ``up_to``, from the listing."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return set()
+    files = listed_files(spark, path) if files is None else files
     pattern = re.compile(VERSION + r"=(\d+)/" + re.escape(tag) + r"=([^/]+)/")
     return {m.group(2) for f in files if (m := pattern.search(f)) and int(m.group(1)) <= up_to}
 
