@@ -37,6 +37,19 @@ def consumer_dimension(consumers: DataFrame) -> DataFrame:
     )
 
 
+def customer_dimension(assignments: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Arm and consumer profile per customer: assignments full-outer-joined to consumers.
+
+    A customer with k assignment rows and m profile rows gets k x m rows; one
+    found on a single side gets NULLs for the other. Joining orders to this
+    table once therefore equals joining them to assignments and then to
+    consumers, and the customer-sized tables are combined before the orders
+    are touched.
+    """
+    return assignments.select("customer_id", "is_target").join(
+        consumer_dimension(consumers), "customer_id", "full")
+
+
 def enrich_orders(
     orders: DataFrame, assignments: DataFrame, merchants: DataFrame, consumers: DataFrame
 ) -> DataFrame:
@@ -45,16 +58,16 @@ def enrich_orders(
     A key repeated in a dimension multiplies the order row; a NULL or
     unmatched key keeps one row with NULL dimension columns.
 
-    Plan: the two customer-keyed joins are adjacent so both reuse one hash
-    partitioning of the orders on ``customer_id`` (a hot customer is split by
-    adaptive skew-join handling); the merchant table is a fixed-size
+    Plan: orders are shuffled once on ``customer_id`` and meet the combined
+    customer dimension in a single sort-merge join between two shuffle
+    stages, the shape adaptive execution can split when one customer holds
+    a large share of the orders. The merchant table is a fixed-size
     dimension, broadcast after a row-count check.
     """
     m = merchant_dimension(merchants)
     m = broadcast_if_small(m)
     fact = (
-        join_assignments(orders, assignments)
-        .join(consumer_dimension(consumers), "customer_id", "left")
+        orders.join(customer_dimension(assignments, consumers), "customer_id", "left")
         .join(m, F.col("merchant_id") == m["id"], "left")
         .drop(m["id"])
     )

@@ -35,3 +35,36 @@ def test_scans_read_only_needed_columns(spark):
     plan = _plan(jobs.conversion_by_arm(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema")]
     assert scans and all("items" not in s and "cpf" not in s for s in scans)
+
+
+def test_hot_customer_is_split_across_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from armlytics.operators import enrich
+    from armlytics.sources.tables import read_inputs
+
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        i = read_inputs(spark, data_dir("sf0.01"))
+        hot = i.orders.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
+        # One customer given a third of all orders.
+        orders = i.orders.withColumn(
+            "customer_id", F.when(F.xxhash64("order_id") % 3 == 0, F.lit(hot)).otherwise(F.col("customer_id")))
+        df = enrich.enrich_orders(orders, i.assignments, i.merchants, i.consumers).agg(F.count("*"))
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(df)
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
