@@ -54,14 +54,17 @@ def test_hot_customer_is_split_across_tasks(spark):
     try:
         for k, v in conf.items():
             spark.conf.set(k, v)
-        i = read_inputs(spark, data_dir("sf0.01"))
+        i = read_inputs(spark, data_dir("sf0.1"))
         hot = i.orders.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
         # One customer given a third of all orders.
         orders = i.orders.withColumn(
             "customer_id", F.when(F.xxhash64("order_id") % 3 == 0, F.lit(hot)).otherwise(F.col("customer_id")))
         df = enrich.enrich_orders(orders, i.assignments, i.merchants, i.consumers).agg(F.count("*"))
         df.collect()
-        assert "SortMergeJoin(skew=true)" in _plan(df)
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            df.explain()
+        assert "SortMergeJoin(skew=true)" in buf.getvalue()
     finally:
         for k, v in old.items():
             if v is None:
