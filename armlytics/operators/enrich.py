@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,8 +52,26 @@ def customer_dimension(assignments: DataFrame, consumers: DataFrame) -> DataFram
         consumer_dimension(consumers), "customer_id", "full")
 
 
+def bucketed_customer_dimension(assignments: DataFrame, consumers: DataFrame, path: str,
+                                buckets: int | None = None) -> DataFrame:
+    """The customer dimension stored once at ``path`` as a table bucketed by ``customer_id``.
+
+    A join on ``customer_id`` then reads the dimension already partitioned
+    and shuffles only the other side, which is what repeated joins (one per
+    micro-batch of a stream) want. ``buckets`` defaults to the session's
+    shuffle partition count so that the other side's shuffle lines up.
+    """
+    spark = assignments.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"customer_dimension_{uuid.uuid4().hex[:12]}"
+    customer_dimension(assignments, consumers).write.bucketBy(buckets, "customer_id") \
+        .sortBy("customer_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def enrich_orders(
-    orders: DataFrame, assignments: DataFrame, merchants: DataFrame, consumers: DataFrame
+    orders: DataFrame, assignments: DataFrame, merchants: DataFrame, consumers: DataFrame,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Every order row left-joined to its arm, merchant and consumer profile (39 columns).
 
@@ -62,12 +82,14 @@ def enrich_orders(
     customer dimension in a single sort-merge join between two shuffle
     stages, the shape adaptive execution can split when one customer holds
     a large share of the orders. The merchant table is a fixed-size
-    dimension, broadcast after a row-count check.
+    dimension, broadcast after a row-count check. ``customers`` may pass a
+    prebuilt :func:`customer_dimension` (for instance a bucketed one).
     """
     m = merchant_dimension(merchants)
     m = broadcast_if_small(m)
+    customers = customer_dimension(assignments, consumers) if customers is None else customers
     fact = (
-        orders.join(customer_dimension(assignments, consumers), "customer_id", "left")
+        orders.join(customers, "customer_id", "left")
         .join(m, F.col("merchant_id") == m["id"], "left")
         .drop(m["id"])
     )

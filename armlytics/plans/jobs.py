@@ -419,7 +419,8 @@ def stream_enrich_orders(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or run_folder(spark, "stream_fact")
     i = read_inputs(spark, base_dir)
     streams.enrich_orders_stream(_stream_source(spark, base_dir), i.assignments, i.merchants, i.consumers,
-                                 f"{out_dir}/fact", f"{out_dir}/_checkpoint")
+                                 f"{out_dir}/fact", f"{out_dir}/_checkpoint",
+                                 dimension_dir=f"{out_dir}/customer_dimension")
     return spark.read.parquet(f"{out_dir}/fact").select(*enrich.FACT_COLUMNS)
 
 
@@ -481,7 +482,8 @@ def stream_segment_moments(spark: SparkSession, base_dir: str, out_dir: str | No
     out_dir = out_dir or run_folder(spark, "stream_segments")
     i = read_inputs(spark, base_dir)
     streams.segment_moments_stream(_stream_source(spark, base_dir), i.assignments, i.merchants, i.consumers,
-                                   f"{out_dir}/moments", f"{out_dir}/_checkpoint")
+                                   f"{out_dir}/moments", f"{out_dir}/_checkpoint",
+                                   dimension_dir=f"{out_dir}/customer_dimension")
     return _latest(spark, f"{out_dir}/moments")
 
 

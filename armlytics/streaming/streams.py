@@ -13,6 +13,7 @@ restarted job resumes where it stopped:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,12 +84,25 @@ def ingest_orders_stream(orders: DataFrame, valid_path: str, quarantine_path: st
     return queries
 
 
+def _static_customers(assignments: DataFrame, consumers: DataFrame, dimension_dir: str | None):
+    """The customer dimension for stream-static joins: built once per run and bucketed by
+    customer when a folder is given, so micro-batches shuffle only their own rows."""
+    if dimension_dir is None:
+        return None
+    return enrich.bucketed_customer_dimension(assignments, consumers, f"{dimension_dir}/{uuid.uuid4().hex}")
+
+
 def enrich_orders_stream(orders: DataFrame, assignments: DataFrame, merchants: DataFrame,
                          consumers: DataFrame, fact_path: str, checkpoint_dir: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Append the streamed orders, joined to the static dimensions, to a fact table."""
+                         available_now: bool = True, dimension_dir: str | None = None) -> StreamingQuery:
+    """Append the streamed orders, joined to the static dimensions, to a fact table.
+
+    With ``dimension_dir`` the customer dimension is materialised there once,
+    bucketed by customer, instead of being rebuilt for every micro-batch.
+    """
     cols = [f.name for f in schemas.ORDERS.fields]
-    fact = enrich.enrich_orders(orders.select(*cols), assignments, merchants, consumers)
+    customers = _static_customers(assignments, consumers, dimension_dir)
+    fact = enrich.enrich_orders(orders.select(*cols), assignments, merchants, consumers, customers)
     w = (fact.writeStream.format("parquet").option("path", fact_path)
          .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     return _run(w, available_now)
@@ -229,10 +243,11 @@ def upsert_orders_stream(orders: DataFrame, table_path: str, checkpoint_dir: str
 
 def segment_moments_stream(orders: DataFrame, assignments: DataFrame, merchants: DataFrame,
                            consumers: DataFrame, table_path: str, checkpoint_dir: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, dimension_dir: str | None = None) -> StreamingQuery:
     """Running count, mean and sample variance of order amount per segment and arm."""
     cols = [f.name for f in schemas.ORDERS.fields]
-    fact = enrich.enrich_orders(orders.select(*cols), assignments, merchants, consumers)
+    customers = _static_customers(assignments, consumers, dimension_dir)
+    fact = enrich.enrich_orders(orders.select(*cols), assignments, merchants, consumers, customers)
     moments = segments.segment_arm_moments(segments.segment_labels(fact))
     return _snapshot_query(moments, table_path, segments.SEGMENT_KEYS + [ARM], checkpoint_dir,
                            "update", available_now)

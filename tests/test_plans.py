@@ -71,3 +71,23 @@ def test_hot_customer_is_split_across_tasks(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_bucketed_customer_dimension_is_not_shuffled(spark, scratch):
+    from armlytics.operators import enrich
+    from armlytics.sources.tables import read_inputs
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        i = read_inputs(spark, data_dir("sf0.001"))
+        dim = enrich.bucketed_customer_dimension(i.assignments, i.consumers, f"{scratch}/dim")
+        joined = i.orders.join(dim, "customer_id", "left")
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            joined.explain()
+        plan = buf.getvalue()
+        assert plan.count("Exchange hashpartitioning(customer_id") == 1
+        assert joined.count() == enrich.enrich_orders(i.orders, i.assignments, i.merchants, i.consumers).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
