@@ -88,6 +88,7 @@ def test_bucketed_customer_dimension_is_not_shuffled(spark, scratch):
             joined.explain()
         plan = buf.getvalue()
         assert plan.count("Exchange hashpartitioning(customer_id") == 1
-        assert joined.count() == enrich.enrich_orders(i.orders, i.assignments, i.merchants, i.consumers).count()
+        plain = i.orders.join(enrich.customer_dimension(i.assignments, i.consumers), "customer_id", "left")
+        assert joined.count() == plain.count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
