@@ -91,3 +91,39 @@ def test_items_total_mismatch_matches(spark, folder, orders):
             expected.append((o["order_id"], amount, total))
     got = [tuple(r) for r in jobs.items_total_mismatch(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_all_order_rules_match(spark, folder):
+    from collections import Counter
+    from datetime import datetime, timezone
+
+    cols = ["order_id", "customer_id", "merchant_id", "items", "order_total_amount", "order_created_at",
+            "order_scheduled", "order_scheduled_date"]
+    rows = pq.read_table(f"{folder}/delivery_orders.parquet", columns=cols).to_pylist()
+    merchants = {r["id"] for r in pq.read_table(f"{folder}/merchants.parquet", columns=["id"]).to_pylist()}
+    ids = Counter(r["order_id"] for r in rows)
+    lo, hi = datetime(2018, 12, 1, tzinfo=timezone.utc), datetime(2019, 2, 1, tzinfo=timezone.utc)
+    expected = []
+    for r in rows:
+        p = set()
+        amount, ts = r["order_total_amount"], r["order_created_at"]
+        if r["customer_id"] is None:
+            p.add("no_customer")
+        if amount is None:
+            p.add("no_amount")
+        elif amount <= 0:
+            p.add("nonpositive_amount")
+        if ts < lo or ts >= hi:
+            p.add("outside_span")
+        if parse(r["items"]) is None:
+            p.add("bad_items")
+        if r["merchant_id"] not in merchants:
+            p.add("unknown_merchant")
+        if ids[r["order_id"]] > 1:
+            p.add("repeated_order_id")
+        if (r["order_scheduled"] and r["order_scheduled_date"] is None) or (
+                r["order_scheduled"] is False and r["order_scheduled_date"] is not None):
+            p.add("schedule_mismatch")
+        expected.append((r["order_id"], tuple(sorted(p))))
+    got = [(r.order_id, tuple(r.problems)) for r in jobs.validate_orders(spark, folder).collect()]
+    assert Counter(got) == Counter(expected)
