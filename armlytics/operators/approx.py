@@ -51,22 +51,28 @@ def _poisson1(u: Column, terms: int = 20) -> Column:
 
 
 def bootstrap_ticket_interval(metrics: DataFrame, resamples: int = 1000, seed: int = 7,
-                              level: float = 0.95) -> DataFrame:
+                              level: float = 0.95, blocks: int = 10_000) -> DataFrame:
     """Bootstrap interval for the target-minus-control difference in per-customer mean ticket.
 
-    A Poisson bootstrap: in resample b every customer value is drawn
-    Poisson(1) times, from a hash of (customer, arm, b, seed), so draws are
-    reproducible and independent of partitioning, and a lost task recomputes
-    the same weights. Each value row is expanded into its resamples inside
-    the scan stage and immediately aggregated per (resample, arm), so only
-    2 x resamples partial sums per task are shuffled. ``diff`` is the exact
-    difference of the sample means.
+    A blocked Poisson bootstrap. One pass sums each arm's values into
+    ``blocks`` random blocks of customers (by a hash of customer, arm and
+    seed), combining map-side. In resample b each block is drawn Poisson(1)
+    times, and an arm's resampled mean is the weighted sum over its blocks
+    divided by the weighted count. With random blocks this has the variance
+    of resampling customers one by one, but the resampling step touches
+    2 x ``blocks`` rows per resample whatever the data volume; with fewer
+    customers than blocks it is the customer-level Poisson bootstrap. Draws
+    come from hashes, so they do not depend on partitioning and a retried
+    task draws the same. ``diff`` is the exact difference of the sample means.
     """
     vals = metrics.where(F.col(ARM).isin(TARGET, CONTROL) & F.col("avg_ticket").isNotNull()) \
         .select("customer_id", ARM, F.col("avg_ticket").alias("x"))
     exact = vals.agg(*arm_moments("x"))
-    draws = vals.select(ARM, "x", "customer_id", F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b"))
-    h = F.xxhash64(F.col("customer_id"), F.col(ARM), F.col("b"), F.lit(seed))
+    block = F.pmod(F.xxhash64(F.col("customer_id"), F.col(ARM), F.lit(seed)), F.lit(blocks))
+    sums = vals.groupBy(block.alias("block"), ARM).agg(F.sum("x").alias("s"), F.count("x").alias("n"))
+    draws = sums.select(ARM, "s", "n", "block",
+                        F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b"))
+    h = F.xxhash64(F.col("block"), F.col(ARM), F.col("b"), F.lit(seed + 1))
     u = (F.shiftrightunsigned(h, 11).cast("double")) / F.lit(float(2 ** 53))
     w = _poisson1(u)
     per_b = draws.withColumn("w", w).groupBy("b").agg(
@@ -74,8 +80,8 @@ def bootstrap_ticket_interval(metrics: DataFrame, resamples: int = 1000, seed: i
             e
             for label in (TARGET, CONTROL)
             for e in (
-                F.sum(F.when(is_arm(label), F.col("w") * F.col("x"))).alias(f"{label}_s"),
-                F.sum(F.when(is_arm(label), F.col("w"))).alias(f"{label}_w"),
+                F.sum(F.when(is_arm(label), F.col("w") * F.col("s"))).alias(f"{label}_s"),
+                F.sum(F.when(is_arm(label), F.col("w") * F.col("n"))).alias(f"{label}_w"),
             )
         )
     )
@@ -91,4 +97,3 @@ def bootstrap_ticket_interval(metrics: DataFrame, resamples: int = 1000, seed: i
         F.when(ok, bounds["q"][1]).alias("ci_high"),
         F.lit(resamples).cast("int").alias("resamples"),
     )
-

@@ -53,9 +53,10 @@ def test_approx_distinct_within_bound(fact):
         assert abs(r.approx_customers - e) <= (2 if e < 40 else 0.05 * e)
 
 
-def test_bootstrap_close_to_welch_interval(fact):
+@pytest.mark.parametrize("blocks", [10_000, 200])
+def test_bootstrap_close_to_welch_interval(fact, blocks):
     cm = metrics.customer_metrics(fact)
-    r = approx.bootstrap_ticket_interval(cm).collect()[0]
+    r = approx.bootstrap_ticket_interval(cm, blocks=blocks).collect()[0]
     m = cm.where(F.col("avg_ticket").isNotNull()).groupBy("is_target").agg(
         F.count("avg_ticket").alias("n"), F.avg("avg_ticket").alias("m"), F.var_samp("avg_ticket").alias("v"))
     s = {x.is_target: x for x in m.collect()}
