@@ -28,8 +28,7 @@ from armlytics.operators.common import (
 )
 
 SEGMENT_KEYS = ["activity", "tier", "location"]
-KPI_COLUMNS = SEGMENT_KEYS + [ARM, "total_customers", "total_sales", "avg_ticket",
-                              "converted_customers", "conversion_rate"]
+
 
 def segment_labels(fact: DataFrame, cuts=TIER_CUTS, location: str = "merchant_state") -> DataFrame:
     """Label each fact row with activity (consumer flag), tier (its own amount) and location.
@@ -136,7 +135,7 @@ def _kpis_from(df: DataFrame, customers, sales, n_amounts) -> DataFrame:
 
 
 def segment_kpis(labels: DataFrame, grain: str = "order") -> DataFrame:
-    """Customers, sales, mean ticket and the historical conversion figures per segment and arm.
+    """Customers, sales, mean ticket and row-based conversion figures per segment and arm.
 
     converted_customers counts rows with an amount, so conversion_rate
     (100 x converted / customers) can exceed 100; it is a rows-per-customer
@@ -165,11 +164,11 @@ def _fanout_cell_moments(labels: DataFrame) -> DataFrame:
     """Per (segment, arm) count, mean and sample variance over the fan-out rows.
 
     Two passes over the weighted per-customer groups (built from the
-    persisted fine groups, so the fact is read once): cell means first, then within-group and between-group
-    squared deviations, which is exact where a sum-of-squares shortcut would
-    cancel.
-    The cell table holds one row per label combination; adaptive execution
-    sees its real size at run time and broadcasts it.
+    persisted fine groups, so the fact is read once): cell means first, then
+    within-group and between-group squared deviations, which is exact where a
+    sum-of-squares shortcut would cancel. The cell table holds one row per
+    label combination; adaptive execution sees its real size at run time and
+    broadcasts it.
     """
     groups = _fanout_moment_rows(labels)
     keys = SEGMENT_KEYS + [ARM]
