@@ -62,13 +62,15 @@ def parse_items(items="items") -> Column:
 
 
 def items_parse(items="items") -> Column:
-    """True when the item text parses to a JSON array (possibly empty).
+    """True when the item text is a JSON array (possibly empty), after one level of string decoding.
 
-    Cheaper than testing :func:`parse_items` for NULL: no item structs are built.
+    Any well-formed array counts, whatever its elements; text after the
+    closing bracket does not. Cheaper than testing :func:`parse_items` for
+    NULL: no item structs are built.
     """
     text = decoded_items_text(items)
-    raw = F.from_json(text, T.ArrayType(schemas.RAW_ITEM), {"mode": "PERMISSIVE"})
-    return F.coalesce(F.ltrim(text).startswith("[") & raw.isNotNull(), F.lit(False))
+    whole_array = F.regexp_like(text, F.lit(r"(?s)^\s*\[.*\]\s*$"))
+    return F.coalesce(whole_array & F.json_array_length(text).isNotNull(), F.lit(False))
 
 
 def garnish_count(item: Column) -> Column:

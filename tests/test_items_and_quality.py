@@ -110,3 +110,16 @@ def test_name_mismatch_ignores_case_padding_and_accent_form(spark):
     ], "customer_id string, customer_name string, consumer_customer_name string")
     got = [tuple(r) for r in quality.customer_name_mismatch(fact).collect()]
     assert got == [("c2", "Ana", "Anna", 2)]
+
+
+@pytest.mark.parametrize("text,valid", [
+    ("[1, 2]", True),                       # an array, though not of items
+    ("  [ ]\n", True),
+    ('"[{\\"name\\": \\"x\\"}]"', True),    # a string holding an array
+    ('[{"name": "x"}] trailing', False),
+    ('"just text"', False),
+    ("null", False),
+])
+def test_array_rule_edges(spark, text, valid):
+    got = spark.createDataFrame([(text,)], "items string").select(items_parse("items")).collect()[0][0]
+    assert got is valid
