@@ -37,7 +37,7 @@ def parse_items(items="items") -> Column:
     """
     text = decoded_items_text(items)
     raw = F.from_json(text, T.ArrayType(schemas.RAW_ITEM), {"mode": "PERMISSIVE"})
-    is_array = F.ltrim(text).startswith("[")
+    is_array = items_parse(items)
 
     def garnish(g):
         return F.struct(
