@@ -472,7 +472,7 @@ def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None
 
     out_dir = out_dir or run_folder(spark, "stream_upsert")
     streams.upsert_orders_stream(_stream_source(spark, base_dir), f"{out_dir}/orders", f"{out_dir}/_checkpoint")
-    return snapshots.read_snapshot(spark, f"{out_dir}/orders", streams.schemas.ORDERS)
+    return streams.latest_orders(spark, f"{out_dir}/orders")
 
 
 def stream_segment_moments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

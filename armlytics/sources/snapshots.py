@@ -82,3 +82,20 @@ def changes_anything(current: DataFrame, incoming: DataFrame, key: list[str]) ->
     for c in values:
         same = same & F.col(c).eqNullSafe(F.col(f"_cur_{c}"))
     return not joined.where(~same).isEmpty()
+
+
+BATCH = "batch_id"
+
+
+def append_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
+    """Append ``df`` as partition ``batch_id`` of the log at ``path`` unless it is already there.
+
+    Returns whether it wrote. Replaying a micro-batch after a failure finds
+    its committed partition in the listing and writes nothing.
+    """
+    spark = df.sparkSession
+    marker = f"{BATCH}={batch_id}/"
+    if any(marker in f for f in listed_files(spark, path)):
+        return False
+    df.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(path)
+    return True

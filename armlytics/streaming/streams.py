@@ -24,7 +24,7 @@ from armlytics import schemas
 from armlytics.functions.items import items_parse
 from armlytics.operators import enrich, segments
 from armlytics.operators.common import AMOUNT, ARM
-from armlytics.operators.upsert import ARRIVAL, merge_latest
+from armlytics.operators.upsert import ARRIVAL, latest_per_key
 from armlytics.sources import snapshots
 
 
@@ -226,21 +226,36 @@ def conversion_from_counts(counts: DataFrame, assignments: DataFrame) -> DataFra
     return joined.withColumn("conversion_rate", F.col("ordering_customers") / F.col("total_customers"))
 
 
-def upsert_orders_stream(orders: DataFrame, table_path: str, checkpoint_dir: str,
+def upsert_orders_stream(orders: DataFrame, log_path: str, checkpoint_dir: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Merge each micro-batch into the orders table keyed by order_id; later rows win.
-
-    Within a micro-batch the last row per order (file, then position) is
-    kept; across micro-batches the later one replaces the earlier. Replaying
-    a micro-batch merges the same rows again and changes nothing.
+    """Merge the order stream into a table keyed by order_id, merging on read.
+
+    Each micro-batch keeps its last row per order (file, then position) and
+    appends only those rows, with their arrival position, to a log
+    partitioned by micro-batch id, so a micro-batch costs what it brings, not
+    the size of the table. :func:`latest_orders` takes each order's last row
+    over the log by arrival position, so the result does not depend on the
+    order in which files were picked up. Replaying a micro-batch finds its
+    partition committed and writes nothing.
     """
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        merge_latest(batch.sparkSession, batch, table_path, ["order_id"], schemas.ORDERS, F.col(ARRIVAL))
+    cols = [f.name for f in schemas.ORDERS.fields]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_per_key(batch, ["order_id"], F.col(ARRIVAL), cols + [ARRIVAL])
+        snapshots.append_batch_once(latest, log_path, batch_id)
 
     w = orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _run(w, available_now)
 
 
+def latest_orders(spark: SparkSession, log_path: str) -> DataFrame:
+    """The keyed orders table of :func:`upsert_orders_stream`: each order's last row by arrival position."""
+    cols = [f.name for f in schemas.ORDERS.fields]
+    log = spark.read.parquet(log_path)
+    return latest_per_key(log, ["order_id"], F.col(ARRIVAL), cols) \
+        .select(*(F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields))
+
+
 def segment_moments_stream(orders: DataFrame, assignments: DataFrame, merchants: DataFrame,
                            consumers: DataFrame, table_path: str, checkpoint_dir: str,
                            available_now: bool = True, dimension_dir: str | None = None) -> StreamingQuery:

@@ -37,9 +37,10 @@ def test_stream_kpis_restart_and_match_batch(spark, scratch):
 
 def test_stream_upsert_equals_batch(spark, scratch):
     base = data_dir("sf0.001")
-    streams.upsert_orders_stream(streams.order_stream(
-        spark, f"{base}/delivery_orders.parquet*", base_path=base), f"{scratch}/t", f"{scratch}/ck")
-    got = snapshots.read_snapshot(spark, f"{scratch}/t", streams.schemas.ORDERS)
+    for _ in range(2):   # the second run resumes from the checkpoint and must add nothing
+        streams.upsert_orders_stream(streams.order_stream(
+            spark, f"{base}/delivery_orders.parquet*", base_path=base), f"{scratch}/t", f"{scratch}/ck")
+    got = streams.latest_orders(spark, f"{scratch}/t")
     batch = upsert.upsert_orders_latest(spark, read_table(spark, base, "delivery_orders", spread=False),
                                         f"{scratch}/b")
     assert_same_rows(got.collect(), batch.collect())
@@ -77,3 +78,13 @@ def test_hourly_streams(spark):
     exp = {(r[0], r[2]): r[3] for r in expected.collect()}
     for r in final.collect():
         assert exp[(r.window_start, r.is_target)] == r.orders
+
+
+def test_stream_upsert_over_several_files(spark, scratch):
+    base = data_dir("odd")
+    src = _copy_orders(spark, base, f"{scratch}/src", 4)
+    streams.upsert_orders_stream(streams.order_stream(spark, src), f"{scratch}/t", f"{scratch}/ck")
+    got = streams.latest_orders(spark, f"{scratch}/t")
+    files = spark.read.schema(streams.schemas.ORDERS).parquet(src)
+    batch = upsert.upsert_orders_latest(spark, files, f"{scratch}/b")
+    assert_same_rows(got.collect(), batch.collect())
