@@ -33,10 +33,14 @@ def parse_items(items="items") -> Column:
 
     Element fields: name, quantity, unit_price, discount, external_id,
     garnish_items (array of name, quantity, unit_price) and customer_note;
-    missing fields are NULL.
+    missing fields are NULL, and an element that is not an object has all
+    fields NULL.
     """
     text = decoded_items_text(items)
-    raw = F.from_json(text, T.ArrayType(schemas.RAW_ITEM), {"mode": "PERMISSIVE"})
+    # Elements are parsed one by one from their own JSON text, so an element
+    # that is not an object gives NULL fields instead of voiding the list.
+    elements = F.from_json(text, T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"})
+    raw = F.transform(elements, lambda e: F.from_json(e, schemas.RAW_ITEM, {"mode": "PERMISSIVE"}))
     is_array = items_parse(items)
 
     def garnish(g):

@@ -123,3 +123,10 @@ def test_name_mismatch_ignores_case_padding_and_accent_form(spark):
 def test_array_rule_edges(spark, text, valid):
     got = spark.createDataFrame([(text,)], "items string").select(items_parse("items")).collect()[0][0]
     assert got is valid
+
+
+def test_non_object_elements_give_null_fields(spark):
+    orders = frame(spark, schemas.ORDERS, [{"order_id": "o1", "items": '[1, {"name": "Suco", "quantity": 2}]'}])
+    rows = sorted(quality.order_items_flatten(orders).collect(), key=lambda r: r.item_position)
+    assert [(r.item_position, r.name, r.quantity, r.garnish_count, r.garnish_amount) for r in rows] == [
+        (1, None, None, 0, 0.0), (2, "Suco", 2.0, 0, 0.0)]
