@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 import sys
 import tarfile
 from collections.abc import Iterator
@@ -111,22 +112,41 @@ _MEMBER_ROWS = T.StructType([
 ])
 
 
+# One CSV record: quoted fields (doubled quotes inside are two adjacent
+# quoted runs) and unquoted text, up to an unquoted newline.
+_RECORD = re.compile(r'(?:"[^"]*"|[^"\n])*')
+_CHUNK = 100_000
+
+
+def csv_records(text: str) -> list[str]:
+    """Split CSV text into records at newlines outside quotes; a trailing CR is dropped."""
+    out, pos, n = [], 0, len(text)
+    while pos < n:
+        end = _RECORD.match(text, pos).end()
+        if end < n and text[end] == '"':
+            end = text.find("\n", end)          # an unterminated quote runs to the line end
+            end = n if end < 0 else end
+        record = text[pos:end]
+        out.append(record[:-1] if record.endswith("\r") else record)
+        pos = end + 1
+    return out
+
+
 def _untar_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Extract every regular ``.csv`` member of each tar.gz archive into numbered text lines."""
+    """Extract every regular ``.csv`` member of each tar.gz archive into numbered CSV records."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
             with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
                 for member in tar:
                     if not member.isfile() or not member.name.lower().endswith(".csv"):
                         continue
-                    text = tar.extractfile(member).read().decode("utf-8")
-                    lines = text.replace("\r\n", "\n").split("\n")
-                    if lines and lines[-1] == "":
-                        lines.pop()
-                    yield pd.DataFrame({
-                        "archive": path, "member": member.name,
-                        "line_no": range(len(lines)), "line": lines,
-                    })
+                    records = csv_records(tar.extractfile(member).read().decode("utf-8"))
+                    for start in range(0, len(records), _CHUNK):
+                        chunk = records[start:start + _CHUNK]
+                        yield pd.DataFrame({
+                            "archive": path, "member": member.name,
+                            "line_no": range(start, start + len(chunk)), "line": chunk,
+                        })
 
 
 def archive_csv_lines(spark: SparkSession, archive_path: str) -> DataFrame:

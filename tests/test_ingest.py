@@ -65,3 +65,17 @@ def test_orders_json_both_item_encodings(spark, scratch):
     assert got["o1"].customer_id == "007"
     assert got["o1"].parsed_items[0].unit_price == 9.5 and got["o2"].parsed_items[0].unit_price == 9.5
     assert got["o1"].order_created_at is not None
+
+
+def test_archived_csv_keeps_quoted_newlines(spark, scratch):
+    # Made-up labels with a quoted newline and doubled quotes, to exercise the record splitter.
+    text = 'customer_id,is_target\r\n00a,"tar\nget"\r\n00b,"say ""control"""\r\n00c,control\r\n'
+    os.makedirs(f"{scratch}/archive")
+    with tarfile.open(f"{scratch}/archive/ab.tar.gz", "w:gz") as tar:
+        data = text.encode()
+        info = tarfile.TarInfo("ab_test_ref.csv")
+        info.size = len(data)
+        tar.addfile(info, io.BytesIO(data))
+    back = csv_ingest.ingest_assignments_archive(spark, f"{scratch}/archive", f"{scratch}/table")
+    assert sorted(tuple(r) for r in back.collect()) == [
+        ("00a", "tar\nget"), ("00b", 'say "control"'), ("00c", "control")]
