@@ -174,11 +174,21 @@ def order_items_flatten(orders: DataFrame) -> DataFrame:
     )
 
 
+def round2_exact(x: Column) -> Column:
+    """Round to 2 decimals from the double's exact binary value (ties to even).
+
+    ``round`` rounds the shortest decimal form half-up (2.675 -> 2.68, though
+    the stored value is just below 2.675); DecimalFormat, behind
+    ``format_number``, rounds the exact value (2.675 -> 2.67).
+    """
+    return F.regexp_replace(F.format_number(x, 2), ",", "").cast("double")
+
+
 def items_total_mismatch(orders: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Orders whose stated total is NULL or differs from their items' value by more than ``tolerance``."""
     parsed = orders.select("order_id", AMOUNT, parse_items("items").alias("_items"))
     valued = parsed.where(F.size("_items") > 0).select(
-        "order_id", AMOUNT, F.round(items_value(F.col("_items")), 2).alias("items_amount")
+        "order_id", AMOUNT, round2_exact(items_value(F.col("_items"))).alias("items_amount")
     )
     return valued.where(
         F.col(AMOUNT).isNull() | (F.abs(F.col(AMOUNT) - F.col("items_amount")) > tolerance)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from armlytics import schemas
 from armlytics.functions.items import items_parse, parse_items
@@ -130,3 +131,9 @@ def test_non_object_elements_give_null_fields(spark):
     rows = sorted(quality.order_items_flatten(orders).collect(), key=lambda r: r.item_position)
     assert [(r.item_position, r.name, r.quantity, r.garnish_count, r.garnish_amount) for r in rows] == [
         (1, None, None, 0, 0.0), (2, "Suco", 2.0, 0, 0.0)]
+
+
+@pytest.mark.parametrize("x", [2.675, 1.005, 0.125, 0.375, -2.675, 123456.785, 64.0])
+def test_item_total_rounding_matches_exact_rounding(spark, x):
+    got = spark.createDataFrame([(x,)], "x double").select(quality.round2_exact(F.col("x"))).collect()[0][0]
+    assert got == round(x, 2)
