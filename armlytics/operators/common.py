@@ -39,14 +39,25 @@ def in_window(ts: str, start: datetime | None, end: datetime | None) -> Column:
     return cond
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out large; a large side is left to a shuffle join.
+    the table turns out large; a large side is left to a shuffle join. For a
+    plan over files the answer is remembered per plan and file list, as
+    Parquet files are not rewritten in place.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files, max_rows) if files else None
+    small = _SIZE_CHECKS.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def is_arm(label: str, arm: str = ARM) -> Column:
