@@ -88,3 +88,36 @@ def test_stream_upsert_over_several_files(spark, scratch):
     files = spark.read.schema(streams.schemas.ORDERS).parquet(src)
     batch = upsert.upsert_orders_latest(spark, files, f"{scratch}/b")
     assert_same_rows(got.collect(), batch.collect())
+
+
+def test_compacted_log_reads_the_same(spark, scratch):
+    base = data_dir("odd")
+    src = _copy_orders(spark, base, f"{scratch}/src", 4)
+    streams.upsert_orders_stream(streams.order_stream(spark, src), f"{scratch}/t", f"{scratch}/ck")
+    last = streams.compact_order_log(spark, f"{scratch}/t", f"{scratch}/compacted")
+    assert last >= 0
+    assert streams.compact_order_log(spark, f"{scratch}/t", f"{scratch}/compacted") == last   # nothing new
+    full = streams.latest_orders(spark, f"{scratch}/t")
+    compacted = streams.latest_orders(spark, f"{scratch}/t", f"{scratch}/compacted")
+    assert_same_rows(compacted.collect(), full.collect())
+
+
+def test_compacted_snapshot_plus_newer_batches(spark, scratch):
+    from pyspark.sql import functions as F
+
+    base = data_dir("odd")
+    orders = read_table(spark, base, "delivery_orders", spread=False)
+    src = f"{scratch}/src"
+    first = orders.where(F.xxhash64("order_id") % 2 == 0)
+    second = orders.where(F.xxhash64("order_id") % 2 != 0)
+    first.repartition(2).write.parquet(f"{src}/a")
+    streams.upsert_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src),
+                                 f"{scratch}/t", f"{scratch}/ck")
+    streams.compact_order_log(spark, f"{scratch}/t", f"{scratch}/compacted")
+    second.repartition(2).write.parquet(f"{src}/b")
+    streams.upsert_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src),
+                                 f"{scratch}/t", f"{scratch}/ck")
+    got = streams.latest_orders(spark, f"{scratch}/t", f"{scratch}/compacted")
+    files = spark.read.schema(streams.schemas.ORDERS).option("basePath", src).parquet(f"{src}/*")
+    expected = upsert.upsert_orders_latest(spark, files, f"{scratch}/b")
+    assert_same_rows(got.collect(), expected.collect())
