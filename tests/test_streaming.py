@@ -121,3 +121,29 @@ def test_compacted_snapshot_plus_newer_batches(spark, scratch):
     files = spark.read.schema(streams.schemas.ORDERS).option("basePath", src).parquet(f"{src}/*")
     expected = upsert.upsert_orders_latest(spark, files, f"{scratch}/b")
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_watermark_drops_rows_beyond_the_lateness_bound(spark, scratch):
+    from armlytics import schemas
+    from armlytics.operators.common import utc
+    from helpers import frame
+
+    # Made-up orders: a first file up to 10:30, then a file with one row inside and one
+    # beyond the two-hour bound.
+    src = f"{scratch}/src"
+    frame(spark, schemas.ORDERS, [
+        {"order_id": "a", "customer_id": "c", "order_created_at": utc(2019, 1, 1, 8, 10), "order_total_amount": 1.0},
+        {"order_id": "b", "customer_id": "c", "order_created_at": utc(2019, 1, 1, 10, 30), "order_total_amount": 1.0},
+    ]).coalesce(1).write.parquet(f"{src}/1")
+    ab = spark.createDataFrame([("c", "target")], "customer_id string, is_target string")
+    out, ck = f"{scratch}/out", f"{scratch}/ck"
+    streams.watermarked_hourly_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), ab, out, ck)
+    frame(spark, schemas.ORDERS, [
+        {"order_id": "late", "customer_id": "c", "order_created_at": utc(2019, 1, 1, 7, 50), "order_total_amount": 1.0},
+        {"order_id": "ok", "customer_id": "c", "order_created_at": utc(2019, 1, 1, 8, 40), "order_total_amount": 1.0},
+        {"order_id": "next", "customer_id": "c", "order_created_at": utc(2019, 1, 1, 14, 0), "order_total_amount": 1.0},
+    ]).coalesce(1).write.parquet(f"{src}/2")
+    streams.watermarked_hourly_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), ab, out, ck)
+    got = {(r.window_start.hour, r.orders) for r in spark.read.parquet(out).collect()}
+    # 07:00 had only the late row and is never emitted; 08:00 counts the in-time 08:40 row.
+    assert (8, 2) in got and all(h != 7 for h, _ in got)
