@@ -147,3 +147,19 @@ def test_watermark_drops_rows_beyond_the_lateness_bound(spark, scratch):
     got = {(r.window_start.hour, r.orders) for r in spark.read.parquet(out).collect()}
     # 07:00 had only the late row and is never emitted; 08:00 counts the in-time 08:40 row.
     assert (8, 2) in got and all(h != 7 for h, _ in got)
+
+
+def test_ingest_stream_survives_restart_with_repeats(spark, scratch):
+    base = data_dir("odd")
+    orders = read_table(spark, base, "delivery_orders", spread=False)
+    src = f"{scratch}/src"
+    orders.write.parquet(f"{src}/1")
+    out, q, ck = f"{scratch}/valid", f"{scratch}/quarantine", f"{scratch}/ck"
+    streams.ingest_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), out, q, ck)
+    orders.limit(500).write.parquet(f"{src}/2")          # repeats arriving after a restart
+    streams.ingest_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), out, q, ck)
+    streams.ingest_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), out, q, ck)
+    expected = orders.dropDuplicates().where(streams.is_valid_order())
+    assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
+    bad = orders.dropDuplicates().where(~streams.is_valid_order())
+    assert spark.read.parquet(q).count() == bad.count()
