@@ -8,7 +8,10 @@ restarted job resumes where it stopped:
   exactly-once;
 * running aggregates are written with ``foreachBatch`` as keyed snapshot
   tables whose version is the micro-batch id, so a micro-batch replayed after
-  a failure finds its version committed and writes nothing again.
+  a failure finds its version committed and writes nothing again;
+* the order upsert appends each micro-batch's latest rows to a log
+  partitioned by micro-batch id (skipped when replayed) and merges on read,
+  with a compaction job folding the log into a keyed snapshot.
 """
 
 from __future__ import annotations
