@@ -163,3 +163,22 @@ def test_ingest_stream_survives_restart_with_repeats(spark, scratch):
     assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
     bad = orders.dropDuplicates().where(~streams.is_valid_order())
     assert spark.read.parquet(q).count() == bad.count()
+
+
+def test_enrich_stream_appends_each_row_once_across_restarts(spark, scratch):
+    from pyspark.sql import functions as F
+
+    base = data_dir("odd")
+    i = read_inputs(spark, base)
+    src = f"{scratch}/src"
+    i.orders.where(F.xxhash64("order_id") % 2 == 0).write.parquet(f"{src}/a")
+    args = (i.assignments, i.merchants, i.consumers, f"{scratch}/fact", f"{scratch}/ck")
+    streams.enrich_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), *args,
+                                 dimension_dir=f"{scratch}/dim")
+    i.orders.where(F.xxhash64("order_id") % 2 != 0).write.parquet(f"{src}/b")
+    for _ in range(2):
+        streams.enrich_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src), *args,
+                                     dimension_dir=f"{scratch}/dim")
+    expected = enrich.enrich_orders(i.orders, i.assignments, i.merchants, i.consumers)
+    got = spark.read.parquet(f"{scratch}/fact").select(*enrich.FACT_COLUMNS)
+    assert_same_rows(got.collect(), expected.collect())
