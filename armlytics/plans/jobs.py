@@ -130,6 +130,11 @@ def order_frequency_by_arm(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.order_frequency_by_arm(_fact(spark, base_dir))
 
 
+def heavy_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers holding at least 0.1% of their arm's orders, ranked within the arm."""
+    return metrics.heavy_customers(_fact(spark, base_dir))
+
+
 def pre_period_balance_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Were the arms comparable before the campaign? Welch test of pre-period mean ticket."""
     i = read_inputs(spark, base_dir)

@@ -69,3 +69,24 @@ def test_catalog_round_trips(spark, scratch):
     source = read_table(spark, base, "delivery_orders", spread=False)
     assert_same_rows(steps.scan_catalog_table(spark, base).collect(), source.collect())
     assert_same_rows(steps.register_orders_table(spark, base, f"{scratch}/t").collect(), source.collect())
+
+
+def test_heavy_customers_brute_force(spark):
+    base = data_dir("odd")
+    fact = jobs.enrich_orders(spark, base).toPandas()
+    totals = fact.groupby("is_target", dropna=False).size()
+    counts = fact[fact.customer_id.notna()].groupby(["is_target", "customer_id"], dropna=False).size()
+    expected = {}
+    for (arm, cid), n in counts.items():
+        arm_key = None if (isinstance(arm, float) and math.isnan(arm)) else arm
+        share = n / totals[arm]
+        if share >= 0.001:
+            expected[(arm_key, cid)] = (int(n), share)
+    got = {(r.is_target, r.customer_id): (r.orders, r.share, r.rank) for r in jobs.heavy_customers(spark, base).collect()}
+    assert set(got) == set(expected)
+    for k, (n, share, _rank) in got.items():
+        assert n == expected[k][0] and share == pytest.approx(expected[k][1])
+    for arm in {k[0] for k in got}:
+        ranked = sorted((v for k, v in got.items() if k[0] == arm), key=lambda v: v[2])
+        assert [v[2] for v in ranked] == list(range(1, len(ranked) + 1))
+        assert all(a[0] >= b[0] for a, b in zip(ranked, ranked[1:]))
