@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from armlytics.operators import enrich, metrics, segments, upsert
 from armlytics.plans import jobs
-from armlytics.sources import snapshots
 from armlytics.sources.tables import read_inputs, read_table
 from armlytics.streaming import streams
 from conftest import data_dir
