@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from armlytics.llm.tables import remainder, sampled
+from armlytics.llm.tables import keep_where, remainder, sampled
 from armlytics.llm.text import CHUNK_BYTES, chunks, mix64, sums, text_column
 
 UNDETERMINED = "und"
@@ -74,6 +74,21 @@ class LanguageFilters:
         wrong = self.false_positive[:, None]
         return np.clip((np.array(hits) - wrong) / np.maximum(1 - wrong, 1e-9), 0, 1).T
 
+    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The likeliest language of each text and its score."""
+        unknown = len(self.languages)
+        winner, score = np.full(len(texts), unknown), np.zeros(len(texts))
+        for row, end, grams, cuts in _ngrams(texts) if unknown else ():
+            shares = self.shares(grams, cuts)
+            best, lettered = shares.argmax(axis=1), np.diff(cuts) > 0
+            winner[row:end] = np.where(lettered, best, unknown)
+            score[row:end] = np.where(lettered, shares[np.arange(len(best)), best], 0)
+        for i in np.flatnonzero(score == 0):
+            # Bytes beyond ASCII may belong to digits or symbols.
+            if not any(map(str.isalpha, texts[i].as_py())):
+                winner[i] = unknown
+        return np.array([*self.languages, UNDETERMINED], object)[winner], score
+
 
 def _slots(grams: np.ndarray, bits: int, probes: int) -> Iterator[np.ndarray]:
     spread = mix64(grams.astype(np.uint64))
@@ -127,26 +142,20 @@ def identify_language(documents: DataFrame, filters: LanguageFilters) -> DataFra
     shared = documents.sparkSession.sparkContext.broadcast(filters)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
-        names = np.array([*known.languages, UNDETERMINED], object)
         for batch in batches:
-            texts = text_column(batch)
-            winner, score = np.full(len(texts), len(known.languages)), np.zeros(len(texts))
-            for row, end, grams, cuts in _ngrams(texts) if known.languages else ():
-                shares = known.shares(grams, cuts)
-                best = shares.argmax(axis=1)
-                lettered = np.diff(cuts) > 0
-                winner[row:end] = np.where(lettered, best, len(known.languages))
-                score[row:end] = np.where(lettered, shares[np.arange(len(best)), best], 0)
-            for i in np.flatnonzero(score == 0):
-                if not any(map(str.isalpha, texts[i].as_py())):
-                    winner[i] = len(known.languages)
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[winner], pa.string()), "score": score})
+            names, score = shared.value.identify(text_column(batch))
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": score})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
 
 
+def keep_identified(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """The documents whose text is in a known language, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(filters)
+    return keep_where(documents, lambda batch: shared.value.identify(text_column(batch))[0] != UNDETERMINED)
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learnt from the four fifths that are not held out."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")

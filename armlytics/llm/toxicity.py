@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from armlytics.llm.tables import materialise, remainder, sampled
+from armlytics.llm.tables import keep_where, materialise, remainder, sampled
 from armlytics.llm.text import WORD, Words, chunks, signed, text_column
 
 #: Bytes of a word that make up its stem feature.
@@ -49,6 +49,9 @@ class ToxicityModel:
             total += np.bincount(pairs // len(self.features), self.weights[pairs % len(self.features)], len(total))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
+    def score_texts(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([np.empty(0), *(self.scores(data, borders) for _, _, data, borders in chunks(texts))])
+
 
 def fit_positive_unlabelled(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, width: int, prior: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk by Adam.
@@ -145,14 +148,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = text_column(batch)
-            parts = [shared.value.scores(data, borders) for _, _, data, borders in chunks(texts)]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": np.concatenate([np.empty(0), *parts])})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "score": shared.value.score_texts(text_column(batch))})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {kind}, score double")
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The documents that score below ``limit``, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    return keep_where(documents, lambda batch: shared.value.score_texts(text_column(batch)) < limit)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score and decision for every document, learnt from the four fifths that are not held out."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
