@@ -27,7 +27,7 @@ from armlytics.llm.text import text_column
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CUT = re.compile(r"(?<=\S)(?= )")
 #: Entries kept per worker process in each table of encoded stretches, prefixes and token pairs.
-MAX_KEPT = 500_000
+MAX_KEPT = 200_000
 #: Stretches and prefixes up to this many bytes are kept for later texts.
 MAX_KEPT_BYTES = 32
 
