@@ -23,7 +23,7 @@ def _col(c) -> Column:
 def decoded_items_text(items="items") -> Column:
     """The item text with one level of JSON string encoding removed, if it has one."""
     raw = _col(items)
-    is_string = F.ltrim(raw).startswith('"')
+    is_string = F.regexp_like(raw, F.lit(r'^\s*"'))
     unwrapped = F.get_json_object(F.concat(F.lit('{"v":'), raw, F.lit("}")), "$.v")
     return F.when(is_string, unwrapped).otherwise(raw)
 
@@ -74,12 +74,14 @@ def items_parse(items="items") -> Column:
     """
     text = decoded_items_text(items)
     whole_array = F.regexp_like(text, F.lit(r"(?s)^\s*\[.*\]\s*$"))
-    return F.coalesce(whole_array & F.json_array_length(text).isNotNull(), F.lit(False))
+    # As a field of an object, text behind the first array makes the whole unreadable.
+    field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>")["v"]
+    return F.coalesce(whole_array & field.isNotNull(), F.lit(False))
 
 
 def garnish_count(item: Column) -> Column:
     """Number of garnish entries of one parsed item; 0 when the list is missing."""
-    return F.coalesce(F.size(item["garnish_items"]), F.lit(0)).cast("int")
+    return F.when(item["garnish_items"].isNull(), 0).otherwise(F.size(item["garnish_items"])).cast("int")
 
 
 def garnish_amount(item: Column) -> Column:

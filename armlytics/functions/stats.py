@@ -9,6 +9,8 @@ aggregation, never inside an aggregate.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ _BETA = "org.apache.commons.math3.special.Beta"
 _ERF = "org.apache.commons.math3.special.Erf"
 
 
+# From here on Student's t and the normal distribution agree to a relative 1e-6,
+# while df / (df + t^2) begins to lose digits.
+_NORMAL_DF = 1e10
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -36,7 +43,7 @@ def student_t_two_sided_p(t, df) -> Column:
     t, df = _col(t), _col(df)
     ok = t.isNotNull() & df.isNotNull() & (df > 0) & ~F.isnan(t) & ~F.isnan(df)
     x = df / (df + t * t)
-    return F.when(ok, _regularized_beta(x, df / 2.0, F.lit(0.5)))
+    return F.when(ok & (df > _NORMAL_DF), normal_two_sided_p(t)).when(ok, _regularized_beta(x, df / 2.0, F.lit(0.5)))
 
 
 def normal_two_sided_p(z) -> Column:
@@ -71,7 +78,8 @@ def student_t_quantile(prob: float, df) -> Column:
     )
     found = F.aggregate(F.sequence(F.lit(1), F.lit(64)), start, halve)
     x = (found["lo"] + found["hi"]) / 2.0
-    return F.when(df.isNotNull() & (df > 0), F.sqrt(df * (1.0 - x) / x))
+    normal = F.lit(NormalDist().inv_cdf(prob))
+    return F.when(df > _NORMAL_DF, normal).when(df > 0, F.sqrt(df * (1.0 - x) / x))
 
 
 def welch(n1, m1, v1, n2, m2, v2) -> dict[str, Column]:

@@ -85,9 +85,10 @@ def bootstrap_ticket_interval(metrics: DataFrame, resamples: int = 1000, seed: i
             )
         )
     )
-    diffs = per_b.where((F.col(f"{TARGET}_w") > 0) & (F.col(f"{CONTROL}_w") > 0)).select(
-        (F.col(f"{TARGET}_s") / F.col(f"{TARGET}_w") - F.col(f"{CONTROL}_s") / F.col(f"{CONTROL}_w")).alias("d")
-    )
+    # A resample that draws nothing of an arm (likely only with a few customers) counts with the arm's sample mean.
+    sample = exact.select(F.struct("*")).scalar()
+    drawn = {a: F.coalesce(F.try_divide(f"{a}_s", f"{a}_w"), sample[f"{a}_mean"]) for a in (TARGET, CONTROL)}
+    diffs = per_b.select((drawn[TARGET] - drawn[CONTROL]).alias("d"))
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     bounds = diffs.agg(F.percentile("d", [lo, hi]).alias("q")).select(F.struct("*")).scalar()
     ok = (F.col(f"{TARGET}_n") >= 2) & (F.col(f"{CONTROL}_n") >= 2)

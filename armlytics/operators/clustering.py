@@ -53,11 +53,11 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def customer_value_clusters(orders: DataFrame, k: int = 4, seed: int = 11, max_refine: int = 100) -> DataFrame:
+def customer_value_clusters(orders: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
     """Four (or ``k``) customer value clusters over standardised recency, frequency and monetary.
 
     Spark ML's k-means|| finds the initial solution; Lloyd steps written as
-    DataFrame aggregates then run until no centre moves, so every customer
+    DataFrame aggregates then run until no customer changes cluster, so every customer
     sits with a nearest centroid and every centroid is its members' mean.
     Clusters are numbered by ascending centroid monetary value. Only the k
     centres (k x 3 numbers) ever reach the driver.
@@ -67,15 +67,16 @@ def customer_value_clusters(orders: DataFrame, k: int = 4, seed: int = 11, max_r
     vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_refine):
+    while True:
         assigned = feats.withColumn("_cl", _nearest(centers))
         means = assigned.groupBy("_cl").agg(*(F.avg(z).alias(z) for z in zcols)).collect()
         new = [list(c) for c in centers]
         for r in means:
             new[r["_cl"]] = [float(r[z]) for z in zcols]
-        if new == centers:
-            break
+        moved = feats.where(_nearest(centers) != _nearest(new)).limit(1).count()
         centers = new
+        if not moved:
+            break
     order = sorted(range(len(centers)), key=lambda i: (centers[i][2], i))
     rank = {old: pos for pos, old in enumerate(order)}
     label = F.lit(None).cast("int")

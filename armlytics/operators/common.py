@@ -1,4 +1,4 @@
-"""Shared building blocks: arm filters, bounded broadcasts and per-arm moments."""
+"""Shared building blocks: arm filters, time windows and per-arm moments."""
 
 from __future__ import annotations
 
@@ -13,11 +13,6 @@ from armlytics.functions.stats import welch
 ARM = "is_target"
 AMOUNT = "order_total_amount"
 
-# A side with at most this many rows is broadcast to every task; above it the
-# join falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
 def utc(*args: int) -> datetime:
     """A UTC instant, for window bounds that must not depend on the session time zone."""
     return datetime(*args, tzinfo=timezone.utc)
@@ -39,27 +34,6 @@ def in_window(ts: str, start: datetime | None, end: datetime | None) -> Column:
     return cond
 
 
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the table turns out large; a large side is left to a shuffle join. For a
-    plan over files the answer is remembered per plan and file list, as
-    Parquet files are not rewritten in place.
-    """
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, max_rows) if files else None
-    small = _SIZE_CHECKS.get(key) if key else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key:
-            _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
 def is_arm(label: str, arm: str = ARM) -> Column:
     """Exact, case-sensitive arm match; NULL and other labels match neither arm."""
     return F.col(arm) == F.lit(label)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from armlytics import schemas
 from armlytics.functions import sql_snippets as _sql
-from armlytics.operators.common import broadcast_if_small, utc_date
+from armlytics.operators.common import utc_date
 
 MERCHANT_COLUMNS = [
     "merchant_created_at", "enabled", "price_range", "average_ticket", "delivery_time",
@@ -81,19 +81,21 @@ def enrich_orders(
     Plan: orders are shuffled once on ``customer_id`` and meet the combined
     customer dimension in a single sort-merge join between two shuffle
     stages, the shape adaptive execution can split when one customer holds
-    a large share of the orders. The merchant table is a fixed-size
-    dimension, broadcast after a row-count check. ``customers`` may pass a
-    prebuilt :func:`customer_dimension` (for instance a bucketed one).
+    a large share of the orders. The fact's ``customer_id`` is a computed
+    copy of the join key, so a later aggregate per customer shuffles its
+    partial results instead of tying the join to one task per customer. Spark
+    broadcasts the merchant table while its size in bytes allows it.
+    ``customers`` may pass a prebuilt :func:`customer_dimension` (for
+    instance a bucketed one).
     """
     m = merchant_dimension(merchants)
-    m = broadcast_if_small(m)
     customers = customer_dimension(assignments, consumers) if customers is None else customers
     fact = (
         orders.join(customers, "customer_id", "left")
         .join(m, F.col("merchant_id") == m["id"], "left")
         .drop(m["id"])
     )
-    return fact.select(*FACT_COLUMNS)
+    return fact.withColumn("customer_id", F.concat("customer_id", F.lit(""))).select(*FACT_COLUMNS)
 
 
 def write_fact(fact: DataFrame, path: str, by_date: bool = False) -> DataFrame:
@@ -124,10 +126,8 @@ def unmatched_keys_report(
         .withColumn("_has_ab", F.lit(True))
     c_keys = consumers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct() \
         .withColumn("_has_consumer", F.lit(True))
-    m_keys = broadcast_if_small(
-        merchants.select(F.col("id").alias("merchant_id")).where(F.col("merchant_id").isNotNull())
+    m_keys = merchants.select(F.col("id").alias("merchant_id")).where(F.col("merchant_id").isNotNull()) \
         .distinct().withColumn("_has_merchant", F.lit(True))
-    )
     flagged = (
         orders.select("customer_id", "merchant_id")
         .join(ab_keys, "customer_id", "left")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from armlytics import CONTROL, TARGET
 from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.stats import pooled_ztest
-from armlytics.operators.common import AMOUNT, ARM, broadcast_if_small, in_window, is_arm, utc, utc_date
+from armlytics.operators.common import AMOUNT, ARM, in_window, is_arm, utc, utc_date
 
 ANALYSIS_START = utc(2018, 12, 1)
 ANALYSIS_END = utc(2019, 2, 1)
@@ -228,11 +228,11 @@ def heavy_customers(fact: DataFrame, min_share: float = 0.001) -> DataFrame:
     Sizes the skew a hot customer brings and spots test or corporate
     accounts. The threshold bounds the result to 1 / ``min_share`` customers
     per arm, so the ranking window holds a bounded set, never a whole arm.
-    Per-arm totals are a one-row-per-label table, broadcast after a size check.
+    Per-arm totals are a table with one row a label.
     """
     per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy(ARM, "customer_id") \
         .agg(F.count("*").alias("orders"))
-    totals = broadcast_if_small(fact.groupBy(ARM).agg(F.count("*").alias("_arm_rows")))
+    totals = F.broadcast(fact.groupBy(ARM).agg(F.count("*").alias("_arm_rows")))
     shares = per_customer.join(totals, per_customer[ARM].eqNullSafe(totals[ARM]), "inner").select(
         per_customer[ARM], "customer_id", "orders", (F.col("orders") / F.col("_arm_rows")).alias("share"))
     heavy = shares.where(F.col("share") >= F.lit(min_share))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET, schemas
 from armlytics.functions.items import garnish_amount, garnish_count, items_parse, items_value, parse_items
-from armlytics.operators.common import AMOUNT, ARM, broadcast_if_small, utc
+from armlytics.session import run_folder
+from armlytics.operators.common import AMOUNT, ARM, utc
 
 ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
 SPAN_START = utc(2018, 12, 1)
@@ -30,7 +31,7 @@ def order_problems(orders: DataFrame, merchants: DataFrame,
     check, so full order rows are never shuffled. Past the bound the joins
     fall back to shuffle joins.
     """
-    known = broadcast_if_small(
+    known = (
         merchants.select(F.col("id").alias("merchant_id")).where(F.col("merchant_id").isNotNull())
         .distinct().withColumn("_known_merchant", F.lit(True))
     )
@@ -48,7 +49,7 @@ def order_problems(orders: DataFrame, merchants: DataFrame,
          | (~F.col("order_scheduled") & F.col("order_scheduled_date").isNotNull())),
         ("unknown_merchant", F.col("_known_merchant").isNull()),
     ]
-    repeated = broadcast_if_small(
+    repeated = (
         orders.groupBy("order_id").agg(F.count("*").alias("_id_rows")).where(F.col("_id_rows") > 1)
     )
     flagged = orders.join(known, "merchant_id", "left").join(repeated, "order_id", "left")
@@ -63,12 +64,13 @@ def validate_orders(orders: DataFrame, merchants: DataFrame, clean_path: str | N
     """Check every order row; write clean rows and quarantined rows with their problems.
 
     Returns order_id, order_created_at and problems for every row. The checked
-    rows are persisted so that the two writes share one evaluation; a lost
-    block is recomputed from the lineage.
+    rows are written to the shared folder once, and both tables are read from there.
     """
     checked = order_problems(orders, merchants)
     if clean_path or quarantine_path:
-        checked = checked.persist()
+        spark, stored = orders.sparkSession, run_folder(orders.sparkSession, "checked_orders")
+        checked.write.parquet(stored)
+        checked = spark.read.parquet(stored)
         ok = F.size("problems") == 0
         if clean_path:
             checked.where(ok).select(*ORDER_COLUMNS).write.mode("errorifexists").parquet(clean_path)

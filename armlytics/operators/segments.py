@@ -27,6 +27,8 @@ from armlytics.operators.common import (
     AMOUNT, ARM, WELCH_COLUMNS, arm_moments, is_arm, with_welch,
 )
 
+# Fan-out weights grow with the cube of a customer's orders, past what BIGINT holds.
+WEIGHT = "decimal(18,0)"
 SEGMENT_KEYS = ["activity", "tier", "location"]
 
 
@@ -37,7 +39,7 @@ def segment_labels(fact: DataFrame, cuts=TIER_CUTS, location: str = "merchant_st
     to segment by where the order was delivered.
     """
     return fact.select(
-        "order_id", "customer_id", ARM, AMOUNT,
+        *(c for c in fact.columns if c == "order_id"), "customer_id", ARM, AMOUNT,
         activity_from_flag("active").alias("activity"),
         ticket_tier(AMOUNT, cuts).alias("tier"),
         F.col(location).alias("location"),
@@ -67,8 +69,8 @@ def _fanout_multipliers(fine: DataFrame) -> tuple[DataFrame, DataFrame]:
     A NULL customer matches nothing in the self-join, so its groups find no
     multiplier and keep weight 1 with NULL tier and location.
     """
-    b = fine.groupBy("customer_id", F.col("tier").alias("_tier")).agg(F.sum("_r").alias("_b"))
-    c = fine.groupBy("customer_id", F.col("location").alias("_location")).agg(F.sum("_r").alias("_c"))
+    b = fine.groupBy("customer_id", F.col("tier").alias("_tier")).agg(F.sum("_r").cast(WEIGHT).alias("_b"))
+    c = fine.groupBy("customer_id", F.col("location").alias("_location")).agg(F.sum("_r").cast(WEIGHT).alias("_c"))
     return b, c
 
 
@@ -211,7 +213,8 @@ def segment_moments_by_arm(labels: DataFrame, grain: str = "order") -> DataFrame
 
 def segment_welch_test(labels: DataFrame, grain: str = "order") -> DataFrame:
     """Welch test of order amount, target against control, within each segment."""
-    return with_welch(segment_moments_by_arm(labels, grain)).select(*SEGMENT_KEYS, *WELCH_COLUMNS)
+    tests = with_welch(segment_moments_by_arm(labels, grain))
+    return tests.withColumns({n: F.col(n).cast("long") for n in ("target_n", "control_n")}).select(*SEGMENT_KEYS, *WELCH_COLUMNS)
 
 
 def rank_segments(tests: DataFrame) -> DataFrame:
@@ -246,7 +249,7 @@ def segment_pvalues_adjusted(tests: DataFrame) -> DataFrame:
     raw = F.col("p_value") * F.col("_m") / F.col("_i")
     tail = Window.orderBy(F.col("_i").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return ranked.select(
-        *SEGMENT_KEYS, "p_value", F.least(F.min(raw).over(tail), F.lit(1.0)).alias("q_value"),
+        *SEGMENT_KEYS, "p_value", F.greatest("p_value", F.least(F.min(raw).over(tail), F.lit(1.0))).alias("q_value"),
     )
 
 
@@ -296,9 +299,9 @@ def export_arm_samples(labels: DataFrame, out_dir: str | None = None) -> DataFra
     """
     keyed = labels.where(F.col(ARM).isin(TARGET, CONTROL))
     tiers = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "tier") \
-        .agg(F.count("*").alias("_b"))
+        .agg(F.count("*").cast(WEIGHT).alias("_b"))
     locs = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "location") \
-        .agg(F.count("*").alias("_c"))
+        .agg(F.count("*").cast(WEIGHT).alias("_c"))
     amounts = keyed.groupBy("customer_id", ARM, "activity", AMOUNT).agg(F.count("*").alias("_r"))
     rows = amounts.join(tiers, "customer_id", "left").join(locs, "customer_id", "left")
     out = rows.groupBy(ARM, "activity", "tier", "location", AMOUNT).agg(

@@ -35,50 +35,37 @@ def latest_per_key(rows: DataFrame, key: list[str], order: Column, columns: list
     return rows.groupBy(*key).agg(F.max_by(payload, order).alias("_row")).select("_row.*")
 
 
-def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, key: list[str],
+ARRIVAL_TYPE = T.StructType([T.StructField("f", T.StringType()), T.StructField("i", T.LongType())])
+
+
+def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, key: str,
                  schema: T.StructType, order: Column) -> DataFrame:
-    """Merge ``new_rows`` into the keyed snapshot table: new keys are inserted, existing keys
-    replaced by their latest new row. Writes a new snapshot only when the table changes and
-    returns the table's current rows."""
-    columns = [f.name for f in schema.fields]
-    incoming = latest_per_key(new_rows, key, order, columns)
+    """Merge ``new_rows`` into the keyed snapshot table, keeping the row of greatest ``order`` for each key.
+
+    The table stores where each row came from, so rows that were merged before
+    rank as they did then, and merging them again changes nothing. Writes a new
+    snapshot only when the table changes and returns the table's current rows.
+    """
+    rows = new_rows if ARRIVAL in new_rows.columns else with_arrival_order(new_rows)
+    stored = T.StructType([*schema.fields, T.StructField(ARRIVAL, ARRIVAL_TYPE)])
+    columns = stored.fieldNames()
     version = snapshots.current_version(spark, table_path)
-    current = snapshots.read_snapshot(spark, table_path, schema, version)
-    if version > 0 and not snapshots.changes_anything(current, incoming, key):
-        return current
-    merged = current.join(incoming.select(*key), key, "left_anti").unionByName(incoming).select(*columns)
-    snapshots.commit_snapshot(merged, table_path, version + 1)
-    return snapshots.read_snapshot(spark, table_path, schema, version + 1)
+    current = snapshots.read_snapshot(spark, table_path, stored, version)
+    merged = latest_per_key(current.unionByName(rows.select(*columns)), [key], order, columns)
+    if version == 0 or snapshots.changes_anything(current, merged, [key]):
+        version += 1
+        snapshots.commit_snapshot(merged, table_path, version)
+    return snapshots.read_snapshot(spark, table_path, schema, version)
 
 
 def upsert_orders_latest(spark: SparkSession, orders: DataFrame, table_path: str) -> DataFrame:
     """Merge order rows keyed by order_id; a later row (file, then position) replaces an earlier one."""
-    rows = orders if ARRIVAL in orders.columns else with_arrival_order(orders)
-    return merge_latest(spark, rows, table_path, ["order_id"], schemas.ORDERS, F.col(ARRIVAL))
+    return merge_latest(spark, orders, table_path, "order_id", schemas.ORDERS, F.col(ARRIVAL))
 
 
 def upsert_consumers_latest(spark: SparkSession, consumers: DataFrame, table_path: str) -> DataFrame:
-    """Merge profiles keyed by customer_id, keeping the most recently created version.
-
-    Ties on created_at go to the last row in export order. An existing row
-    loses only to a newer profile, so re-merging old input changes nothing.
-    """
-    rows = consumers if ARRIVAL in consumers.columns else with_arrival_order(consumers)
-    schema = schemas.CONSUMERS
-    columns = [f.name for f in schema.fields]
-    version = snapshots.current_version(spark, table_path)
-    current = snapshots.read_snapshot(spark, table_path, schema, version)
-    # Rows already in the table rank before every new row with the same created_at.
-    tagged_new = rows.select(*columns, F.struct(F.col("created_at"), F.lit(1).alias("src"), F.col(ARRIVAL))
-                             .alias("_o"))
-    tagged_old = current.select(*columns, F.struct(
-        F.col("created_at"), F.lit(0).alias("src"),
-        F.struct(F.lit("").alias("f"), F.lit(0).cast("long").alias("i")).alias(ARRIVAL)).alias("_o"))
-    merged = latest_per_key(tagged_old.unionByName(tagged_new), ["customer_id"], F.col("_o"), columns)
-    if version == 0 or snapshots.changes_anything(current, merged, ["customer_id"]):
-        snapshots.commit_snapshot(merged, table_path, version + 1)
-        version += 1
-    return snapshots.read_snapshot(spark, table_path, schema, version)
+    """Merge profiles keyed by customer_id, keeping the most recently created version; ties go to the later row."""
+    return merge_latest(spark, consumers, table_path, "customer_id", schemas.CONSUMERS, F.struct("created_at", ARRIVAL))
 
 
 METRICS_STATE = T.StructType([

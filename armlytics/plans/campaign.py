@@ -6,22 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from armlytics.operators import enrich, finance, inference, metrics, segments
-from armlytics.sources.tables import read_inputs
+from armlytics.sources.tables import Inputs, read_inputs
 
 
-def run_campaign_analysis(spark: SparkSession, base_dir: str, out_dir: str,
+def run_campaign_analysis(spark: SparkSession, source: str | Inputs, out_dir: str,
                           coupon: float = finance.COUPON_VALUE, margin: float = finance.MARGIN) -> DataFrame:
-    """Answer the experiment's questions from the tables in ``base_dir``.
+    """Answer the experiment's questions from a folder of tables, or from :class:`Inputs` of any origin.
 
-    Builds the order fact once (written under ``out_dir/fact`` and read back,
+    Builds the five columns of the order fact that it needs once (written under ``out_dir/fact`` and read back,
     so every analysis scans Parquet instead of re-running the joins), writes
     customer metrics, order-grain segment KPIs and order-grain segment tests
     under ``out_dir``, and returns one summary row: the ticket Welch test, the
     conversion z-test and the viability figures.
     """
-    i = read_inputs(spark, base_dir)
-    fact = enrich.write_fact(enrich.enrich_orders(i.orders, i.assignments, i.merchants, i.consumers),
-                             f"{out_dir}/fact")
+    i = read_inputs(spark, source) if isinstance(source, str) else source
+    fact = enrich.enrich_orders(i.orders, i.assignments, i.merchants, i.consumers)
+    fact = enrich.write_fact(fact.select("customer_id", "is_target", "order_total_amount", "active", "merchant_state"), f"{out_dir}/fact")
 
     cm = metrics.customer_metrics(fact)
     cm.write.mode("errorifexists").parquet(f"{out_dir}/customer_metrics")

@@ -368,7 +368,7 @@ def upsert_orders_latest(spark: SparkSession, base_dir: str, table_path: str | N
     from armlytics.operators import upsert
 
     table_path = table_path or run_folder(spark, "orders_latest")
-    return upsert.upsert_orders_latest(spark, read_table(spark, base_dir, "delivery_orders", spread=False),
+    return upsert.upsert_orders_latest(spark, read_table(spark, base_dir, "delivery_orders"),
                                        table_path)
 
 
@@ -377,7 +377,7 @@ def upsert_consumers_latest(spark: SparkSession, base_dir: str, table_path: str
     from armlytics.operators import upsert
 
     table_path = table_path or run_folder(spark, "consumers_latest")
-    return upsert.upsert_consumers_latest(spark, read_table(spark, base_dir, "consumers", spread=False),
+    return upsert.upsert_consumers_latest(spark, read_table(spark, base_dir, "consumers"),
                                           table_path)
 
 
@@ -386,7 +386,8 @@ def incremental_customer_metrics(spark: SparkSession, base_dir: str, table_path:
     from armlytics.operators import upsert
 
     work = table_path or run_folder(spark, "customer_metrics_daily")
-    fact = enrich.write_fact(_fact(spark, base_dir), f"{work}_fact", by_date=True)
+    fact = enrich.write_fact(
+        _fact(spark, base_dir).select("customer_id", "is_target", "order_total_amount", "order_created_at"), f"{work}_fact", by_date=True)
     return upsert.incremental_customer_metrics(spark, fact, work)
 
 

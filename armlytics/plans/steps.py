@@ -13,10 +13,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from armlytics import CONTROL, TARGET
+from armlytics import CONTROL, TARGET, schemas
 from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.labels import activity_from_flag, ticket_tier
-from armlytics.operators import enrich, segments
+from armlytics.operators import enrich, metrics, segments
 from armlytics.operators.common import AMOUNT, ARM, is_arm
 from armlytics.session import run_folder
 from armlytics.sources.tables import read_inputs, read_table, register_table
@@ -30,7 +30,7 @@ def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
 def scan_catalog_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Register the inputs as session views and read the orders back by name."""
     for name in ("delivery_orders", "consumers", "merchants", "ab_test_ref"):
-        read_table(spark, base_dir, name, spread=False).createOrReplaceTempView(name)
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
     return spark.table("delivery_orders")
 
 
@@ -60,10 +60,9 @@ def rename_column(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_qualified_column(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orders joined to merchants through aliased relations, dropping the merchant's key."""
-    i = read_inputs(spark, base_dir)
-    o, m = i.orders.alias("orders"), i.merchants.alias("merchants")
-    return o.join(m, F.col("orders.merchant_id") == F.col("merchants.id"), "left").drop(F.col("merchants.id"))
+    """Orders with their merchant's attributes under the merchants' own column names, without the merchant's key."""
+    own_names = schemas.ORDERS.fieldNames() + enrich.MERCHANT_COLUMNS
+    return join_merchants(spark, base_dir).select(*own_names).withColumnRenamed("merchant_created_at", "created_at")
 
 
 def filter_arm(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,20 +81,15 @@ def filter_amount_range(spark: SparkSession, base_dir: str) -> DataFrame:
     return _fact(spark, base_dir).where((a >= 40) & (a < 70)).select("order_id", AMOUNT)
 
 
-def _converters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _fact(spark, base_dir).select("customer_id", ARM).dropDuplicates().groupBy(ARM).count() \
-        .withColumnRenamed("count", "ordering_customers")
+def fill_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Assignment rows and ordering customers per arm, 0 where nobody ordered."""
+    i = read_inputs(spark, base_dir)
+    return metrics.conversion_by_arm(i.orders, i.assignments).drop("conversion_rate")
 
 
 def join_arm_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assignment rows per arm left-joined to ordering customers per arm."""
-    sizes = rename_column(spark, base_dir)
-    return sizes.join(_converters(spark, base_dir), on=ARM, how="left")
-
-
-def fill_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The arm aggregates with missing counts replaced by 0."""
-    return join_arm_aggregates(spark, base_dir).fillna(0, subset=["ordering_customers"])
+    """Assignment rows and ordering customers per arm, NULL where nobody ordered."""
+    return fill_null_counts(spark, base_dir).withColumn("ordering_customers", F.nullif("ordering_customers", F.lit(0)))
 
 
 def join_assignments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,7 +123,8 @@ def distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def converters_per_arm(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers with at least one order, per arm label."""
-    return _converters(spark, base_dir)
+    pairs = metrics.customer_metrics(_fact(spark, base_dir))
+    return pairs.groupBy(ARM).agg(F.count("*").alias("ordering_customers"))
 
 
 def arm_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,14 +151,8 @@ def conditional_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pivot_arms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-segment moments spread into target_* and control_* columns with an explicit pivot.
-
-    Passing the arm values spares Spark a pass to discover them; NULL-arm rows
-    drop out of the pivot but keep their segment row.
-    """
-    moments = segments.segment_arm_moments(segments.segment_labels(_fact(spark, base_dir)))
-    return moments.groupBy(*segments.SEGMENT_KEYS).pivot(ARM, [TARGET, CONTROL]).agg(
-        F.first("n").alias("n"), F.first("mean").alias("mean"), F.first("var").alias("var"))
+    """Per-segment moments spread into target_* and control_* columns; rows of other arms only keep their segment."""
+    return segments.segment_moments_by_arm(segments.segment_labels(_fact(spark, base_dir)))
 
 
 def case_when(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -18,46 +18,30 @@ class Inputs(NamedTuple):
     assignments: DataFrame
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``{base_dir}/{name}.parquet`` with its declared schema.
 
     A declared schema keeps ids as strings and spares a footer scan; Catalyst
-    still prunes columns and pushes filters into the Parquet reader. With
-    ``spread``, an input stored in fewer splits than the cluster has cores
-    (one large row group, say) is spread over all cores before any per-row
-    work; an input that already has enough splits is left as read.
+    still prunes columns and pushes filters into the Parquet reader.
     """
-    df = spark.read.schema(schemas.INPUTS[name]).parquet(f"{base_dir}/{name}.parquet")
-    return spread_partitions(df) if spread else df
-
-
-def spread_partitions(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    Sessions without access to partition counts (Spark Connect) read as is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return spark.read.schema(schemas.INPUTS[name]).parquet(f"{base_dir}/{name}.parquet")
 
 
 def read_inputs(spark: SparkSession, base_dir: str) -> Inputs:
-    """Read orders, consumers, merchants and assignments from one folder.
-
-    Only the order fact's source is spread over the cores: the dimensions are
-    read once per join and shuffled or broadcast there anyway.
-    """
+    """Read orders, consumers, merchants and assignments from one folder."""
     return Inputs(
         orders=read_table(spark, base_dir, "delivery_orders"),
-        consumers=read_table(spark, base_dir, "consumers", spread=False),
-        merchants=read_table(spark, base_dir, "merchants", spread=False),
-        assignments=read_table(spark, base_dir, "ab_test_ref", spread=False),
+        consumers=read_table(spark, base_dir, "consumers"),
+        merchants=read_table(spark, base_dir, "merchants"),
+        assignments=read_table(spark, base_dir, "ab_test_ref"),
     )
 
 
+def catalog_inputs(spark: SparkSession, orders: str, consumers: str, merchants: str, assignments: str) -> Inputs:
+    """The four inputs as catalog tables, each by its qualified name."""
+    return Inputs(*(spark.table(name) for name in (orders, consumers, merchants, assignments)))
+
+
 def scan_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog by its qualified name."""
     return spark.table(name)

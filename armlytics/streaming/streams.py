@@ -10,13 +10,11 @@ restarted job resumes where it stopped:
   tables whose version is the micro-batch id, so a micro-batch replayed after
   a failure finds its version committed and writes nothing again;
 * the order upsert appends each micro-batch's latest rows to a log
-  partitioned by micro-batch id (skipped when replayed) and merges on read,
-  with a compaction job folding the log into a keyed snapshot.
+  partitioned by micro-batch id (skipped when replayed) and merges on read.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 
@@ -61,8 +59,12 @@ def is_valid_order() -> Column:
 
 
 def row_digest(cols: list[str]) -> Column:
-    """SHA-256 of a row's values; NULLs, empty strings and values in every column stay distinct."""
-    return F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    """SHA-256 of a row's values; NULLs, empty strings and values in every column stay distinct.
+
+    Timestamps count with all their microseconds.
+    """
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*cols), options), 256)
 
 
 def ingest_orders_stream(orders: DataFrame, valid_path: str, quarantine_path: str, checkpoint_dir: str,
@@ -70,7 +72,7 @@ def ingest_orders_stream(orders: DataFrame, valid_path: str, quarantine_path: st
     """Drop exact repeats, append valid rows to ``valid_path`` and the rest to ``quarantine_path``.
 
     Repeats are found with streaming deduplication on a SHA-256 digest of
-    all 22 columns: the state store keeps 32 bytes per distinct row instead of
+    all 22 columns: the state store keeps 64 characters per distinct row instead of
     the row itself (items text included), with no time bound, so late copies
     are still caught and nothing valid is ever dropped. The first copy seen is
     the one written. Each output is its own file-sink query with its own
@@ -252,66 +254,11 @@ def upsert_orders_stream(orders: DataFrame, log_path: str, checkpoint_dir: str,
     return _run(w, available_now)
 
 
-THROUGH = "through_batch"
-
-
-def _compacted(spark: SparkSession, compacted_path: str | None) -> tuple[DataFrame | None, int]:
-    """The latest compacted snapshot (with arrival keys) and the last micro-batch it holds."""
-    if compacted_path is None:
-        return None, -1
-    files = snapshots.listed_files(spark, compacted_path)
-    version = snapshots.current_version(spark, compacted_path, files)
-    if version == 0:
-        return None, -1
-    tags = snapshots.listed_tags(spark, compacted_path, THROUGH, version, files)
-    through = max(int(t) for t in tags) if tags else -1
-    rows = spark.read.parquet(f"{compacted_path.rstrip('/')}/{snapshots.VERSION}={version}").drop(THROUGH)
-    return rows, through
-
-
-def _latest_with_arrival(spark: SparkSession, log_path: str, compacted_path: str | None) -> DataFrame:
-    cols = [f.name for f in schemas.ORDERS.fields]
-    base, through = _compacted(spark, compacted_path)
-    # Partition pruning: only log batches after the compacted snapshot are read.
-    newer = spark.read.parquet(log_path).where(F.col(snapshots.BATCH) > through).select(*cols, ARRIVAL)
-    rows = newer if base is None else base.select(*cols, ARRIVAL).unionByName(newer)
-    return latest_per_key(rows, ["order_id"], F.col(ARRIVAL), cols + [ARRIVAL])
-
-
-def latest_orders(spark: SparkSession, log_path: str, compacted_path: str | None = None) -> DataFrame:
-    """The keyed orders table of :func:`upsert_orders_stream`: each order's last row by arrival position.
-
-    With ``compacted_path`` the rows folded by :func:`compact_order_log` are
-    read from its snapshot and only newer micro-batches from the log.
-    """
-    return _latest_with_arrival(spark, log_path, compacted_path) \
-        .select(*(F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields))
-
-
-def compact_order_log(spark: SparkSession, log_path: str, compacted_path: str) -> int:
-    """Fold the stream upsert log into a keyed snapshot so reads stop growing with the log.
-
-    Writes a new snapshot version holding each order's latest row (with its
-    arrival key) over the previous snapshot and every committed micro-batch,
-    tagged with the last micro-batch folded. Returns that micro-batch id, or
-    -1 when the log is empty. The log itself is left as it is.
-    """
-    files = snapshots.listed_files(spark, log_path)
-    batches = [int(m.group(1)) for f in files if (m := re.search(snapshots.BATCH + r"=(\d+)/", f))]
-    if not batches:
-        return -1
-    last = max(batches)
+def latest_orders(spark: SparkSession, log_path: str) -> DataFrame:
+    """The keyed orders table of :func:`upsert_orders_stream`: each order's last row by arrival position."""
     cols = [f.name for f in schemas.ORDERS.fields]
-    base, through = _compacted(spark, compacted_path)
-    if last <= through:
-        return through
-    window = spark.read.parquet(log_path).where(
-        (F.col(snapshots.BATCH) > through) & (F.col(snapshots.BATCH) <= last)).select(*cols, ARRIVAL)
-    rows = window if base is None else base.select(*cols, ARRIVAL).unionByName(window)
-    folded = latest_per_key(rows, ["order_id"], F.col(ARRIVAL), cols + [ARRIVAL])
-    version = snapshots.current_version(spark, compacted_path)
-    snapshots.commit_snapshot(folded, compacted_path, version + 1, {THROUGH: str(last)})
-    return last
+    latest = latest_per_key(spark.read.parquet(log_path), ["order_id"], F.col(ARRIVAL), cols)
+    return latest.select(*(F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields))
 
 
 def segment_moments_stream(orders: DataFrame, assignments: DataFrame, merchants: DataFrame,

@@ -137,3 +137,12 @@ def test_non_object_elements_give_null_fields(spark):
 def test_item_total_rounding_matches_exact_rounding(spark, x):
     got = spark.createDataFrame([(x,)], "x double").select(quality.round2_exact(F.col("x"))).collect()[0][0]
     assert got == round(x, 2)
+
+
+def test_only_one_whole_array_counts_as_items(spark):
+    from armlytics.functions.items import items_parse
+
+    # Made up for the test: text that begins like an item list.
+    texts = {"[]": True, "[1]": True, "[] []": False, "[1] , [2]": False, '\t"[]"': True, '[{"name": "x"}]': True, "[1": False}
+    got = spark.createDataFrame([(t,) for t in texts], "items string").select("items", items_parse("items").alias("ok")).collect()
+    assert {r["items"]: r.ok for r in got} == texts

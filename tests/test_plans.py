@@ -3,7 +3,12 @@
 import contextlib
 import io
 
+import pytest
+from pyspark.sql import functions as F
+
+from armlytics.operators import enrich, metrics, segments
 from armlytics.plans import jobs
+from armlytics.sources.tables import read_inputs
 from conftest import data_dir
 
 
@@ -37,17 +42,19 @@ def test_scans_read_only_needed_columns(spark):
     assert scans and all("items" not in s and "cpf" not in s for s in scans)
 
 
-def test_hot_customer_is_split_across_tasks(spark):
-    from pyspark.sql import functions as F
-
-    from armlytics.operators import enrich
-    from armlytics.sources.tables import read_inputs
-
+@pytest.mark.parametrize("analysis", [
+    lambda fact: metrics.customer_metrics(fact),
+    lambda fact: fact.select("customer_id", "is_target").distinct(),
+    lambda fact: segments.segment_kpis(segments.segment_labels(fact)),
+    lambda fact: segments.segment_kpis(segments.segment_labels(fact), "fanout"),
+    lambda fact: fact.agg(F.count("*")),
+])
+def test_hot_customer_is_split_across_tasks(spark, analysis):
     conf = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     old = {k: spark.conf.get(k, None) for k in conf}
@@ -57,9 +64,9 @@ def test_hot_customer_is_split_across_tasks(spark):
         i = read_inputs(spark, data_dir("sf0.1"))
         hot = i.orders.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
         # One customer given a third of all orders.
-        orders = i.orders.withColumn(
+        orders = i.orders.repartition(8).withColumn(
             "customer_id", F.when(F.xxhash64("order_id") % 3 == 0, F.lit(hot)).otherwise(F.col("customer_id")))
-        df = enrich.enrich_orders(orders, i.assignments, i.merchants, i.consumers).agg(F.count("*"))
+        df = analysis(enrich.enrich_orders(orders, i.assignments, i.merchants, i.consumers))
         df.collect()
         buf = io.StringIO()
         with contextlib.redirect_stdout(buf):
@@ -74,9 +81,6 @@ def test_hot_customer_is_split_across_tasks(spark):
 
 
 def test_bucketed_customer_dimension_is_not_shuffled(spark, scratch):
-    from armlytics.operators import enrich
-    from armlytics.sources.tables import read_inputs
-
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

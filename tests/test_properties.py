@@ -59,3 +59,13 @@ def test_fanout_groups_equal_literal_join(spark, rows):
         assert (s is None and expected[k][2] is None) or abs(s - expected[k][2]) < 1e-9
     # Swapping arm labels leaves the weights unchanged.
     assert Counter(v[0] for v in got.values()) == Counter(len(v) for v in groups.values())
+
+
+def test_fanout_weights_of_a_customer_with_millions_of_orders(spark):
+    from armlytics.operators import segments
+
+    labels = spark.range(3_000_000).selectExpr(
+        "'o' AS order_id", "'hot' AS customer_id", "if(id % 2 = 0, 'target', 'control') AS is_target",
+        "CAST(id % 7 AS DOUBLE) AS order_total_amount", "'active' AS activity", "'bronze' AS tier", "'SP' AS location")
+    ranked = segments.rank_segments(segments.segment_welch_test(labels, "fanout")).collect()
+    assert len(ranked) == 1 and 0 <= ranked[0].p_value <= 1

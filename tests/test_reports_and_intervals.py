@@ -66,7 +66,7 @@ def test_segment_intervals_brute_force(spark):
 
 def test_catalog_round_trips(spark, scratch):
     base = data_dir("sf0.001")
-    source = read_table(spark, base, "delivery_orders", spread=False)
+    source = read_table(spark, base, "delivery_orders")
     assert_same_rows(steps.scan_catalog_table(spark, base).collect(), source.collect())
     assert_same_rows(steps.register_orders_table(spark, base, f"{scratch}/t").collect(), source.collect())
 

@@ -82,3 +82,11 @@ def test_interval_matches_t_star(spark):
     assert diff == 1.0 and df == pytest.approx(4.0)
     assert hi - diff == pytest.approx(2.7764451051977987 * se, rel=1e-10)  # t*(0.975, 4)
     assert diff - lo == pytest.approx(hi - diff)
+
+
+def test_student_t_meets_the_normal_distribution_at_large_df(spark):
+    from armlytics.functions.stats import student_t_quantile, student_t_two_sided_p
+
+    rows = spark.sql("SELECT explode(array(1e9, 1e10, 1e12, 1e16)) AS df").select(
+        student_t_two_sided_p(F.lit(1.959963984540054), "df").alias("p"), student_t_quantile(0.975, "df").alias("q")).collect()
+    assert all(abs(r.p - 0.05) < 1e-6 and abs(r.q - 1.959964) < 1e-4 for r in rows)

@@ -40,7 +40,7 @@ def test_stream_upsert_equals_batch(spark, scratch):
         streams.upsert_orders_stream(streams.order_stream(
             spark, f"{base}/delivery_orders.parquet*", base_path=base), f"{scratch}/t", f"{scratch}/ck")
     got = streams.latest_orders(spark, f"{scratch}/t")
-    batch = upsert.upsert_orders_latest(spark, read_table(spark, base, "delivery_orders", spread=False),
+    batch = upsert.upsert_orders_latest(spark, read_table(spark, base, "delivery_orders"),
                                         f"{scratch}/b")
     assert_same_rows(got.collect(), batch.collect())
 
@@ -89,39 +89,6 @@ def test_stream_upsert_over_several_files(spark, scratch):
     assert_same_rows(got.collect(), batch.collect())
 
 
-def test_compacted_log_reads_the_same(spark, scratch):
-    base = data_dir("odd")
-    src = _copy_orders(spark, base, f"{scratch}/src", 4)
-    streams.upsert_orders_stream(streams.order_stream(spark, src), f"{scratch}/t", f"{scratch}/ck")
-    last = streams.compact_order_log(spark, f"{scratch}/t", f"{scratch}/compacted")
-    assert last >= 0
-    assert streams.compact_order_log(spark, f"{scratch}/t", f"{scratch}/compacted") == last   # nothing new
-    full = streams.latest_orders(spark, f"{scratch}/t")
-    compacted = streams.latest_orders(spark, f"{scratch}/t", f"{scratch}/compacted")
-    assert_same_rows(compacted.collect(), full.collect())
-
-
-def test_compacted_snapshot_plus_newer_batches(spark, scratch):
-    from pyspark.sql import functions as F
-
-    base = data_dir("odd")
-    orders = read_table(spark, base, "delivery_orders", spread=False)
-    src = f"{scratch}/src"
-    first = orders.where(F.xxhash64("order_id") % 2 == 0)
-    second = orders.where(F.xxhash64("order_id") % 2 != 0)
-    first.repartition(2).write.parquet(f"{src}/a")
-    streams.upsert_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src),
-                                 f"{scratch}/t", f"{scratch}/ck")
-    streams.compact_order_log(spark, f"{scratch}/t", f"{scratch}/compacted")
-    second.repartition(2).write.parquet(f"{src}/b")
-    streams.upsert_orders_stream(streams.order_stream(spark, f"{src}/*", base_path=src),
-                                 f"{scratch}/t", f"{scratch}/ck")
-    got = streams.latest_orders(spark, f"{scratch}/t", f"{scratch}/compacted")
-    files = spark.read.schema(streams.schemas.ORDERS).option("basePath", src).parquet(f"{src}/*")
-    expected = upsert.upsert_orders_latest(spark, files, f"{scratch}/b")
-    assert_same_rows(got.collect(), expected.collect())
-
-
 def test_watermark_drops_rows_beyond_the_lateness_bound(spark, scratch):
     from armlytics import schemas
     from armlytics.operators.common import utc
@@ -150,7 +117,7 @@ def test_watermark_drops_rows_beyond_the_lateness_bound(spark, scratch):
 
 def test_ingest_stream_survives_restart_with_repeats(spark, scratch):
     base = data_dir("odd")
-    orders = read_table(spark, base, "delivery_orders", spread=False)
+    orders = read_table(spark, base, "delivery_orders")
     src = f"{scratch}/src"
     orders.write.parquet(f"{src}/1")
     out, q, ck = f"{scratch}/valid", f"{scratch}/quarantine", f"{scratch}/ck"
@@ -181,3 +148,8 @@ def test_enrich_stream_appends_each_row_once_across_restarts(spark, scratch):
     expected = enrich.enrich_orders(i.orders, i.assignments, i.merchants, i.consumers)
     got = spark.read.parquet(f"{scratch}/fact").select(*enrich.FACT_COLUMNS)
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_orders_a_microsecond_apart_have_different_digests(spark):
+    rows = spark.sql("SELECT explode(array(TIMESTAMP'2019-01-01 00:00:00.000001', TIMESTAMP'2019-01-01 00:00:00.000002')) AS at")
+    assert rows.select(streams.row_digest(["at"])).distinct().count() == 2

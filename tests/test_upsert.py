@@ -69,3 +69,18 @@ def test_incremental_metrics_equal_batch_and_resume(spark, scratch):
     assert snapshots.current_version(spark, table) == v
     c1 = out.where(F.col("customer_id") == "c1").collect()[0]
     assert (c1.n_orders, c1.n_amounts) == (3, 2)
+
+
+def test_merging_old_rows_again_keeps_the_newer_ones(spark, scratch):
+    a = _orders_file(spark, f"{scratch}/a", [{"order_id": "o", "order_total_amount": 1.0}])
+    b = _orders_file(spark, f"{scratch}/b", [{"order_id": "o", "order_total_amount": 2.0}])
+    for rows in (a, b, a):
+        got = upsert.upsert_orders_latest(spark, rows, f"{scratch}/orders").collect()
+    assert [r.order_total_amount for r in got] == [2.0]
+    for name, active in (("c", True), ("d", False)):
+        frame(spark, schemas.CONSUMERS, [{"customer_id": "x", "created_at": utc(2018, 1, 1), "active": active}]) \
+            .coalesce(1).write.parquet(f"{scratch}/{name}")
+    for name in "cdc":
+        rows = spark.read.schema(schemas.CONSUMERS).parquet(f"{scratch}/{name}")
+        got = upsert.upsert_consumers_latest(spark, rows, f"{scratch}/consumers").collect()
+    assert [r.active for r in got] == [False]
