@@ -87,7 +87,7 @@ def _metrics_view(state: DataFrame) -> DataFrame:
 
 def processed_dates(spark: SparkSession, table_path: str, files: list[str] | None = None) -> set[date]:
     """Dates already merged into an incremental metrics table (read from its file listing)."""
-    files = snapshots.listed_files(spark, table_path) if files is None else files
+    files = snapshots.committed_folders(spark, table_path) if files is None else files
     version = snapshots.current_version(spark, table_path, files)
     return {date.fromisoformat(v) for v in snapshots.listed_tags(spark, table_path, MERGED_DATE, version, files)}
 
@@ -99,7 +99,7 @@ def merge_customer_metrics_day(spark: SparkSession, fact: DataFrame, day: date,
     records the day it merged in its folder name, so a day merged twice is
     skipped and a stopped run resumes at the first day not recorded.
     """
-    files = snapshots.listed_files(spark, table_path)
+    files = snapshots.committed_folders(spark, table_path)
     version = snapshots.current_version(spark, table_path, files)
     if day in processed_dates(spark, table_path, files):
         return _metrics_view(snapshots.read_snapshot(spark, table_path, METRICS_STATE, version))

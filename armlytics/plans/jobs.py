@@ -496,5 +496,4 @@ def stream_segment_moments(spark: SparkSession, base_dir: str, out_dir: str | No
 def _latest(spark: SparkSession, path: str) -> DataFrame:
     from armlytics.sources import snapshots
 
-    v = snapshots.current_version(spark, path)
-    return spark.read.parquet(path).where(F.col(snapshots.VERSION) == v).drop(snapshots.VERSION)
+    return snapshots.latest_snapshot(spark, path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import csv
 import io
-import re
+import itertools
 import sys
 import tarfile
 from collections.abc import Iterator
@@ -104,76 +104,39 @@ def ingest_merchants_csv(spark: SparkSession, csv_path: str, table_path: str,
 
 # -- archived CSV ----------------------------------------------------------------
 
-_MEMBER_ROWS = T.StructType([
-    T.StructField("archive", T.StringType()),
-    T.StructField("member", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
-
-# One CSV record: quoted fields (doubled quotes inside are two adjacent
-# quoted runs) and unquoted text, up to an unquoted newline.
-_RECORD = re.compile(r'(?:"[^"]*"|[^"\n])*')
 _CHUNK = 100_000
 
 
-def csv_records(text: str) -> list[str]:
-    """Split CSV text into records at newlines outside quotes; a trailing CR is dropped."""
-    out, pos, n = [], 0, len(text)
-    while pos < n:
-        end = _RECORD.match(text, pos).end()
-        if end < n and text[end] == '"':
-            end = text.find("\n", end)          # an unterminated quote runs to the line end
-            end = n if end < 0 else end
-        record = text[pos:end]
-        out.append(record[:-1] if record.endswith("\r") else record)
-        pos = end + 1
-    return out
-
-
-def _untar_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Extract every regular ``.csv`` member of each tar.gz archive into numbered CSV records."""
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
-                for member in tar:
-                    if not member.isfile() or not member.name.lower().endswith(".csv"):
-                        continue
-                    records = csv_records(tar.extractfile(member).read().decode("utf-8"))
-                    for start in range(0, len(records), _CHUNK):
-                        chunk = records[start:start + _CHUNK]
-                        yield pd.DataFrame({
-                            "archive": path, "member": member.name,
-                            "line_no": range(start, start + len(chunk)), "line": chunk,
-                        })
-
-
-def archive_csv_lines(spark: SparkSession, archive_path: str) -> DataFrame:
-    """Text lines of the CSV members of tar.gz archives, one task per archive.
-
-    A gzip stream cannot be split, so each archive is extracted by the task
-    that reads it; the lines are then parsed by Spark's CSV parser.
-    """
-    blobs = spark.read.format("binaryFile").load(archive_path).select("path", "content")
-    return blobs.mapInPandas(_untar_lines, _MEMBER_ROWS)
+def _member_rows(member: io.BufferedIOBase, names: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows of one CSV file, read as a stream; columns are found by the file's own header."""
+    # QUOTE_NOTNULL reads an unquoted empty field as None and a quoted one as "".
+    records = csv.reader(io.TextIOWrapper(member, "utf-8", newline=""), quoting=csv.QUOTE_NOTNULL)
+    header = next(records, [])
+    at = [header.index(name) if name in header else None for name in names]
+    rows = ([None if i is None or i >= len(r) else r[i] for i in at] for r in records if r)
+    while chunk := list(itertools.islice(rows, _CHUNK)):
+        yield pd.DataFrame(chunk, columns=names, dtype=object)
 
 
 def read_archived_csv(spark: SparkSession, archive_path: str, schema: T.StructType) -> DataFrame:
     """Rows of the CSV files inside tar.gz archives, columns named by each file's header.
 
     Archive headers never become data or column names: only member contents
-    are read, and each member's first line is its header.
+    are read. A gzip stream cannot be split, so one task reads each archive.
     """
-    lines = archive_csv_lines(spark, archive_path)
-    header_line = lines.where(F.col("line_no") == 0).select("line").first()
-    names = next(csv.reader([header_line[0]])) if header_line else schema.fieldNames()
-    generic = ", ".join(f"c{i} STRING" for i in range(len(names)))
-    parsed = lines.where(F.col("line_no") > 0).select(
-        F.from_csv("line", generic, {"nullValue": "", "quote": '"', "escape": '"'}).alias("r")
-    )
-    by_name = {n: F.col(f"r.c{i}") for i, n in enumerate(names)}
-    return parsed.select(*(by_name.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields))
+    names = schema.fieldNames()
+
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["content"]:
+                with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as tar:
+                    for member in tar:
+                        if member.isfile() and member.name.lower().endswith(".csv"):
+                            yield from _member_rows(tar.extractfile(member), names)
+
+    archives = spark.read.format("binaryFile").load(archive_path).select("content")
+    text = archives.mapInPandas(extract, T.StructType([T.StructField(name, T.StringType()) for name in names]))
+    return text.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
 
 
 def ingest_assignments_archive(spark: SparkSession, archive_path: str, table_path: str) -> DataFrame:

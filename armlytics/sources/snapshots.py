@@ -1,17 +1,17 @@
 """Keyed tables kept as append-only Parquet snapshots.
 
-A merge never rewrites files in place: it writes the merged table as a new
-``snapshot_version=N`` partition in one job, and readers take the highest
-version. A job that fails before committing leaves no visible version (the
-file commit protocol only publishes files at job commit), so a rerun starts
-from the last good snapshot. Nothing is deleted.
+A merge never rewrites files in place: it writes the merged table to a new
+folder below ``snapshot_version=N``, and readers take the highest version.
+Each write has a folder of its own and counts only once Spark has put its
+success marker there, so what a failed job leaves behind is never read, and a
+rerun starts from the last good snapshot. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,22 +20,28 @@ VERSION = "snapshot_version"
 _VERSION_DIR = re.compile(VERSION + r"=(\d+)/")
 
 
-def listed_files(spark: SparkSession, path: str) -> list[str]:
-    """Data files of the table at ``path`` (empty when it does not exist yet); no job runs."""
-    try:
-        return spark.read.parquet(path).inputFiles()
-    except AnalysisException:
-        return []
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of all finished writes below ``path``, found by their success markers; no job runs."""
+    jvm = spark.sparkContext._jvm
+    found = []
+    for depth in ("*", "*/*"):
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{depth}/run=*/_SUCCESS")
+        files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [status.getPath().getParent().toString() for status in files.globStatus(pattern) or []]
+    return sorted(found)
 
 
-def current_version(spark: SparkSession, path: str, files: list[str] | None = None) -> int:
-    """Highest committed snapshot version at ``path``; 0 when the table does not exist yet.
+def current_version(spark: SparkSession, path: str, folders: list[str] | None = None) -> int:
+    """Highest committed snapshot version at ``path``; 0 when the table does not exist yet."""
+    folders = committed_folders(spark, path) if folders is None else folders
+    return max((int(m.group(1)) for f in folders if (m := _VERSION_DIR.search(f))), default=0)
 
-    Read from the file listing (partition folder names), without running a job.
-    """
-    files = listed_files(spark, path) if files is None else files
-    found = [int(m.group(1)) for f in files if (m := _VERSION_DIR.search(f))]
-    return max(found, default=0)
+
+def latest_snapshot(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """One snapshot (the latest by default) as it was written."""
+    folders = committed_folders(spark, path)
+    version = current_version(spark, path, folders) if version is None else version
+    return spark.read.parquet(next(f for f in folders if f"/{VERSION}={version}/" in f))
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, version: int | None = None) -> DataFrame:
@@ -43,30 +49,24 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType, version:
     version = current_version(spark, path) if version is None else version
     if version == 0:
         return spark.createDataFrame([], schema)
-    # Reading the version's own folder lists only that snapshot's files.
-    return (
-        spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
-        .select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
-    )
+    return latest_snapshot(spark, path, version).select(*(F.col(f.name).cast(f.dataType) for f in schema.fields))
 
 
 def commit_snapshot(df: DataFrame, path: str, version: int, tags: dict[str, str] | None = None) -> None:
-    """Append ``df`` as snapshot ``version``.
+    """Write ``df`` as snapshot ``version``.
 
-    ``tags`` become extra partition folders below the version folder, so facts
-    about a snapshot (such as which day it merged) are readable from the file
-    listing alone.
+    ``tags`` (one at most) become a folder level, so a fact about a snapshot,
+    such as which day it merged, is readable from the folder names alone.
     """
-    tags = tags or {}
-    out = df.withColumn(VERSION, F.lit(version)).withColumns({k: F.lit(v) for k, v in tags.items()})
-    out.write.mode("append").partitionBy(VERSION, *tags).parquet(path)
+    levels = [f"{VERSION}={version}", *(f"{k}={v}" for k, v in (tags or {}).items())]
+    df.write.parquet("/".join([path.rstrip("/"), *levels, f"run={uuid.uuid4().hex}"]))
 
 
-def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int, files: list[str] | None = None) -> set[str]:
-    """Values of partition ``tag`` over all snapshots with version <= ``up_to``, from the listing."""
-    files = listed_files(spark, path) if files is None else files
+def listed_tags(spark: SparkSession, path: str, tag: str, up_to: int, folders: list[str] | None = None) -> set[str]:
+    """Values of ``tag`` over all snapshots with version <= ``up_to``, from the folder names."""
+    folders = committed_folders(spark, path) if folders is None else folders
     pattern = re.compile(VERSION + r"=(\d+)/" + re.escape(tag) + r"=([^/]+)/")
-    return {m.group(2) for f in files if (m := pattern.search(f)) and int(m.group(1)) <= up_to}
+    return {m.group(2) for f in folders if (m := pattern.search(f)) and int(m.group(1)) <= up_to}
 
 
 def changes_anything(current: DataFrame, incoming: DataFrame, key: list[str]) -> bool:
@@ -88,14 +88,12 @@ BATCH = "batch_id"
 
 
 def append_batch_once(df: DataFrame, path: str, batch_id: int) -> bool:
-    """Append ``df`` as partition ``batch_id`` of the log at ``path`` unless it is already there.
+    """Write ``df`` as batch ``batch_id`` of the log at ``path`` unless that batch is finished already.
 
-    Returns whether it wrote. Replaying a micro-batch after a failure finds
-    its committed partition in the listing and writes nothing.
+    Returns whether it wrote. A micro-batch replayed after a failure is
+    written in full again if its first write did not finish.
     """
-    spark = df.sparkSession
-    marker = f"{BATCH}={batch_id}/"
-    if any(marker in f for f in listed_files(spark, path)):
+    if any(f"/{BATCH}={batch_id}/" in f for f in committed_folders(df.sparkSession, path)):
         return False
-    df.withColumn(BATCH, F.lit(batch_id)).write.mode("append").partitionBy(BATCH).parquet(path)
+    df.write.parquet(f"{path.rstrip('/')}/{BATCH}={batch_id}/run={uuid.uuid4().hex}")
     return True

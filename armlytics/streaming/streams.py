@@ -170,12 +170,7 @@ def arm_kpis_stream(orders: DataFrame, assignments: DataFrame, out_dir: str, che
 
 def arm_kpis_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-label orders, distinct customers and revenue from :func:`arm_kpis_stream`'s tables."""
-    def latest(name: str) -> DataFrame:
-        path = f"{out_dir}/{name}"
-        v = snapshots.current_version(spark, path)
-        return spark.read.parquet(path).where(F.col(snapshots.VERSION) == v).drop(snapshots.VERSION)
-
-    totals, customers = latest("totals"), latest("customers")
+    totals, customers = (snapshots.latest_snapshot(spark, f"{out_dir}/{name}") for name in ("totals", "customers"))
     joined = totals.join(customers, totals[ARM].eqNullSafe(customers[ARM]), "left")
     return joined.select(
         totals[ARM], totals["orders"].cast("long").alias("orders"),
@@ -257,7 +252,7 @@ def upsert_orders_stream(orders: DataFrame, log_path: str, checkpoint_dir: str,
 def latest_orders(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed orders table of :func:`upsert_orders_stream`: each order's last row by arrival position."""
     cols = [f.name for f in schemas.ORDERS.fields]
-    latest = latest_per_key(spark.read.parquet(log_path), ["order_id"], F.col(ARRIVAL), cols)
+    latest = latest_per_key(spark.read.parquet(*snapshots.committed_folders(spark, log_path)), ["order_id"], F.col(ARRIVAL), cols)
     return latest.select(*(F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields))
 
 

@@ -79,3 +79,15 @@ def test_archived_csv_keeps_quoted_newlines(spark, scratch):
     back = csv_ingest.ingest_assignments_archive(spark, f"{scratch}/archive", f"{scratch}/table")
     assert sorted(tuple(r) for r in back.collect()) == [
         ("00a", "tar\nget"), ("00b", 'say "control"'), ("00c", "control")]
+
+
+def test_archived_files_keep_their_own_headers_and_quoted_empties(spark, scratch):
+    files = {"a.csv": 'customer_id,is_target\n1,target\n2,""\n3,\n', "b.csv": "is_target,customer_id\ncontrol,4\n"}
+    os.makedirs(f"{scratch}/archive")
+    with tarfile.open(f"{scratch}/archive/ab.tar.gz", "w:gz") as tar:
+        for name, text in files.items():
+            info = tarfile.TarInfo(name)
+            info.size = len(text)
+            tar.addfile(info, io.BytesIO(text.encode()))
+    back = csv_ingest.ingest_assignments_archive(spark, f"{scratch}/archive", f"{scratch}/table")
+    assert {r.customer_id: r.is_target for r in back.collect()} == {"1": "target", "2": "", "3": None, "4": "control"}

@@ -84,3 +84,11 @@ def test_merging_old_rows_again_keeps_the_newer_ones(spark, scratch):
         rows = spark.read.schema(schemas.CONSUMERS).parquet(f"{scratch}/{name}")
         got = upsert.upsert_consumers_latest(spark, rows, f"{scratch}/consumers").collect()
     assert [r.active for r in got] == [False]
+
+
+def test_a_half_written_batch_is_replayed_in_full(spark, scratch):
+    left_behind = f"{scratch}/log/batch_id=0/run=stopped"
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left_behind)
+    assert snapshots.append_batch_once(spark.range(3), f"{scratch}/log", 0)
+    assert not snapshots.append_batch_once(spark.range(3), f"{scratch}/log", 0)
+    assert spark.read.parquet(*snapshots.committed_folders(spark, f"{scratch}/log")).count() == 3
