@@ -47,7 +47,7 @@ def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones seen at each of a byte's 255 binary decisions, in heap order."""
     zeros, ones = [], []
     for bit in range(8):
-        halves = counts.reshape(len(counts), 1 << bit, 2, -1).sum(axis=3)
+        halves = counts.reshape(len(counts), 1 << bit, 2, 128 >> bit).sum(axis=3)
         zeros.append(halves[:, :, 0])
         ones.append(halves[:, :, 1])
     return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
@@ -64,7 +64,7 @@ def _byte_logs(one: np.ndarray) -> np.ndarray:
     logs = np.zeros((len(one), 1))
     for bit in range(8):
         p = one[:, (1 << bit) - 1 : (2 << bit) - 1]
-        logs = np.stack((logs + np.log10(1 - p), logs + np.log10(p)), axis=2).reshape(len(one), -1)
+        logs = np.stack((logs + np.log10(1 - p), logs + np.log10(p)), axis=2).reshape(len(one), 2 << bit)
     return logs.astype(np.float32)
 
 
@@ -228,7 +228,7 @@ def score_documents(documents: DataFrame, training: DataFrame, min_token_share:
                     "doc_id": batch.column("doc_id").slice(row, end - row),
                     "n_tokens": (words.counts + 1).astype(np.int64),
                     "n_common": sums(found.astype(np.int64), words.cuts),
-                    "common": np.bincount(words.texts(), np.where(found, logs[at], 0.0), end - row),
+                    "common": np.bincount(words.texts(), np.where(found, logs[at], 0.0), end - row).astype(np.float64),
                     "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(token[~found])),
                     "score": tree.scores(data, borders),
                 })

@@ -66,7 +66,7 @@ def balance_rates(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9,
     keep the mean document length. The first guess is the uniform rate. Sources
     without words get rate 1. Raises an error if the steps don't converge.
     """
-    share = F.col("target") / F.col("source_size")
+    share = F.try_divide("target", "source_size")
     dual = materialise(
         targets.select(
             "source", "documents", "target", (F.col("source_size") / F.col("documents")).alias("mean"),
@@ -76,15 +76,15 @@ def balance_rates(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9,
     )
     for _ in range(max_steps):
         rate, x = F.exp(F.col("a") + F.col("b") * F.col("x")), F.col("x")
-        tilted = sizes.join(F.broadcast(dual), F.col("owner").eqNullSafe(F.col("source"))).withColumn("x", F.col("size") / F.col("mean"))
+        tilted = sizes.join(F.broadcast(dual), F.col("owner").eqNullSafe(F.col("source"))).withColumn("x", F.try_divide("size", "mean"))
         moments = tilted.where("mean > 0").groupBy("owner").agg(F.sum(rate).alias("r0"), F.sum(rate * x).alias("r1"), F.sum(rate * x * x).alias("r2"))
         both = dual.join(moments, F.col("owner").eqNullSafe(F.col("source")), "left")
-        copies, words = F.col("share") * F.col("documents") - F.col("r0"), F.col("target") / F.col("mean") - F.col("r1")
+        copies, words = F.col("share") * F.col("documents") - F.col("r0"), F.try_divide("target", "mean") - F.col("r1")
         spread = F.col("r0") * F.col("r2") - F.col("r1") * F.col("r1")
         flat = F.coalesce(spread <= 1e-9 * F.col("r0") * F.col("r2"), F.lit(True))  # all documents are of one length
         step_a = F.when(flat, copies / F.col("r0")).otherwise((F.col("r2") * copies - F.col("r1") * words) / spread)
         step_b = F.when(flat, 0.0).otherwise((F.col("r0") * words - F.col("r1") * copies) / spread)
-        error = F.greatest(F.abs(copies) / (F.col("share") * F.col("documents")), F.abs(words) * F.col("mean") / F.col("target"))
+        error = F.greatest(F.try_divide(F.abs(copies), F.col("share") * F.col("documents")), F.try_divide(F.abs(words) * F.col("mean"), "target"))
         stepped = materialise(
             both.select("source", "documents", "target", "mean", "share", "a", "b", F.coalesce(step_a, F.lit(0.0)).alias("da"), F.coalesce(step_b, F.lit(0.0)).alias("db"), error.alias("error")),
             "dual",
@@ -118,7 +118,7 @@ def mix_sources(documents: DataFrame, group_size: int = 4096) -> DataFrame:
     sizes = materialise(document_sizes(documents), "sizes").withColumnRenamed("source", "owner")
     targets = materialise(source_targets(sizes.withColumnRenamed("owner", "source")), "targets")
     rates = balance_rates(sizes, targets).join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-    rate = F.least(F.lit(float(MAX_REPEATS)), F.exp(F.col("a") + F.col("b") * F.col("size") / F.col("mean")))
+    rate = F.least(F.lit(float(MAX_REPEATS)), F.exp(F.col("a") + F.col("b") * F.try_divide("size", "mean")))
     spread = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.ceil(F.col("documents") / group_size)))
     rated = sizes.join(F.broadcast(rates), F.col("owner").eqNullSafe(F.col("source"))).select(
         "doc_id", "size", "source_size", "target", "source", F.when(F.col("size") > 0, F.round(rate, 12)).otherwise(1.0).alias("rate"), spread.alias("part")

@@ -85,9 +85,10 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_positive: int =
 
     At most about ``max_positive`` confirmed documents and ``max_unlabelled``
     others are used, chosen by a hash of their id. The toxic share of the
-    labelled rows is the class prior. Features are kept if they stand in at
-    least five and 1% of the confirmed documents, at ``min_lift`` times the
-    unlabelled rate; rarer ones would add up by chance in very long texts. Without a confirmed document, every text scores the prior.
+    labelled rows is the class prior. Features are kept if they stand in
+    more confirmed documents than the unlabelled rate and chance explain, by a
+    factor of ``min_lift`` and five standard errors; weaker ones would add up in
+    very long texts. Without a confirmed document, every text scores the prior.
     """
     total, toxic = labels.where("toxic is not null").agg(F.count("*"), F.coalesce(F.sum((F.col("toxic") == 1).cast("long")), F.lit(0))).first()
     prior = min(0.99, max(1e-4, toxic / total if total else 0.0))
@@ -119,8 +120,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, max_positive: int =
     rates = sample.select("positive", F.explode("features").alias("feature")).groupBy("feature").agg(
         F.count_if("positive").alias("known"), F.count_if(~F.col("positive")).alias("others")
     )
+    expected = (F.col("others") + 1) * known / others
     chosen = rates.where(
-        (F.col("known") >= max(5, 0.01 * known)) & (F.col("known") / known >= min_lift * F.col("others") / others)
+        (F.col("known") >= min_lift * expected) & (F.col("known") >= expected + 5 * F.sqrt(expected) + 2.5)
     ).select("feature").toPandas()["feature"].to_numpy(np.int64)
     features = np.sort(chosen)
 
