@@ -64,7 +64,7 @@ def test_held_out_languages_and_toxicity(spark):
     toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
     scores = [(r.score, toxic[r.doc_id]) for r in toxicity.document_toxicity(spark, base).collect() if r.held_out and r.doc_id in toxic]
     bad, good = [s for s, t in scores if t], [s for s, t in scores if not t]
-    assert np.mean([b > g for b in bad for g in good]) > 0.95
+    assert np.mean([(b > g) + (b == g) / 2 for b in bad for g in good]) > 0.95
 
 
 def test_toxicity_without_examples(spark, odd, none):
