@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from armlytics.operators.common import AMOUNT, in_window, utc
+from armlytics.session import stored
 
 FEATURES = ["recency_days", "frequency", "monetary"]
 
@@ -62,7 +63,7 @@ def customer_value_clusters(orders: DataFrame, k: int = 4, seed: int = 11) -> Da
     Clusters are numbered by ascending centroid monetary value. Only the k
     centres (k x 3 numbers) ever reach the driver.
     """
-    feats = _standardized(rfm_features(orders)).cache()
+    feats = _standardized(stored(rfm_features(orders), "customer-features"))
     zcols = [f"z_{f}" for f in FEATURES]
     vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vec)

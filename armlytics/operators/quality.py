@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET, schemas
 from armlytics.functions.items import garnish_amount, garnish_count, items_parse, items_value, parse_items
-from armlytics.session import run_folder
+from armlytics.session import run_folder, stored
 from armlytics.operators.common import AMOUNT, ARM, utc
 
 ORDER_COLUMNS = [f.name for f in schemas.ORDERS.fields]
@@ -105,7 +105,7 @@ def validate_assignments(assignments: DataFrame, clean_path: str | None = None,
     """Reduce assignments to one arm per customer; write ok customers and quarantine the rest."""
     status = assignment_status(assignments)
     if clean_path or quarantine_path:
-        status = status.persist()
+        status = stored(status, "assignment-status")
         if clean_path:
             status.where(F.col("status") == "ok").select("customer_id", F.col("arm").alias(ARM)) \
                 .write.mode("errorifexists").parquet(clean_path)

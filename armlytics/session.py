@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses are written for. Adaptive execution coalesces small
 # shuffle partitions, converts joins to broadcast when a side turns out small
@@ -48,3 +48,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run's outputs."""
     return f"{shared_root(spark)}/armlytics/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, for results that several steps use.
+
+    Unlike cached blocks, the copy holds no executor memory and survives lost executors.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
