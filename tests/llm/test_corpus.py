@@ -104,6 +104,14 @@ def test_near_duplicates(odd, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_near_duplicates_of_near_duplicates(spark):
+    # Each text is like the two before and after it, and no text is like all others.
+    words = [f"w{i}" for i in range(1000)]
+    rows = [(i, " ".join(words[20 * i : 20 * i + 400])) for i in range(16)] + [(99, " ".join(words[-250:]))]
+    got = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.class_id for i, r in got.items()} == dict.fromkeys(range(16), 0) | {99: 99}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     got = {r.node: r.component for r in connected_components(links).collect()}
