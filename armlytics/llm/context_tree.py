@@ -3,13 +3,14 @@
 A byte is eight binary decisions. For each decision, every context of up to
 ``depth`` preceding bytes holds a Krichevsky-Trofimov estimate, and context-tree
 weighting mixes the estimates of all depths by how well each explains the
-corpus. The mixture is computed once per context, so scoring a byte is a table
-lookup.
+corpus. The mixture is computed once for each byte and context, on the
+executors, so scoring a byte is a lookup: in memory if it is common, else by a
+join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ from armlytics.llm.text import CHUNK_BYTES, LOWER, VISIBLE, Words, chunks, signe
 EDGE = 0xFF
 #: The count of texts is kept as that of a token with this hash.
 END_TOKEN = 0
+#: Rows of bytes with their contexts that one task weighs at a time.
+GROUP_GRAMS = 200_000
 
 
 def _framed(data: np.ndarray, borders: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,94 +46,91 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-def _decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones seen at each of a byte's 255 binary decisions, in heap order."""
-    zeros, ones = [], []
-    for bit in range(8):
-        halves = counts.reshape(len(counts), 1 << bit, 2, 128 >> bit).sum(axis=3)
-        zeros.append(halves[:, :, 0])
-        ones.append(halves[:, :, 1])
-    return np.concatenate(zeros, axis=1), np.concatenate(ones, axis=1)
-
-
 def _estimate(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of the counts under the Krichevsky-Trofimov estimator, and its next chance of a one."""
     block = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1)
     return block, (ones + 0.5) / (zeros + ones + 1)
 
 
-def _byte_logs(one: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte from the chances of its eight decisions."""
-    logs = np.zeros((len(one), 1))
-    for bit in range(8):
-        p = one[:, (1 << bit) - 1 : (2 << bit) - 1]
-        logs = np.stack((logs + np.log10(1 - p), logs + np.log10(p)), axis=2).reshape(len(one), 2 << bit)
-    return logs.astype(np.float32)
-
-
 @dataclass(frozen=True)
-class ContextTree:
-    """``children[d][node * 256 + byte]`` leads from a context of ``d`` bytes to a longer one.
+class Level:
+    """Contexts of one length with the bytes that follow them, sorted by ``key``: the context, latest byte lowest, then the byte.
 
-    A negative value ends the walk at row ``-value - 1`` of ``logs``, which holds
-    the log10 probability of each next byte. The last level holds only such values.
+    ``up`` is the row of the same byte after the context that is one byte
+    shorter. Contexts that are not ``listed`` share one leaf of the shorter one.
     """
 
-    children: tuple[np.ndarray, ...]
-    logs: np.ndarray
+    key: np.ndarray
+    n: np.ndarray
+    up: np.ndarray
+    listed: np.ndarray
 
-    def scores(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text, its end included."""
-        depth = len(self.children)
-        framed, places, starts = _framed(data, borders, depth)
-        node = np.zeros(len(places), np.int64)
-        for d, child in enumerate(self.children):
-            node = np.where(node < 0, node, child[np.maximum(node, 0) * 256 + framed[places - d - 1]])
-        return np.add.reduceat(self.logs[-node - 1, framed[places]].astype(np.float64), starts)
 
+def _levels(key: np.ndarray, n: np.ndarray, shortest: int, longest: int, min_count: int) -> tuple[np.ndarray, list[Level]]:
+    """Keys of the contexts before the shortest ones, and the levels from the shortest to the longest."""
+    levels = []
+    for d in range(longest, shortest - 1, -1):
+        context = key >> 8
+        _, at = np.unique(context, return_inverse=True)
+        short = (context & ((1 << 8 * max(0, d - 1)) - 1)) << 8 | key & 255
+        shorter, up = np.unique(short, return_inverse=True)
+        levels.append(Level(key, n, up, (np.bincount(at, n) >= min_count)[at] | (d == 0)))
+        key, n = shorter, np.bincount(up, n, len(shorter))
+    return key, levels[::-1]
+
+
+def _weigh(levels: list[Level], bit: int, below: np.ndarray | None, rows: int) -> tuple[list[tuple[np.ndarray, ...]], np.ndarray]:
+    """The estimates of one binary decision, for each level and each node, from the longest contexts to the shortest.
+
+    ``below`` holds, for each row of the last level, what longer contexts say:
+    the zeros and ones of those not listed, and the log probability of the
+    others. The same is returned for the ``rows`` before the first level.
+    """
+    kept = []
+    for i in range(len(levels) - 1, -1, -1):
+        level = levels[i]
+        first = np.flatnonzero(np.diff(level.key >> (8 - bit), prepend=-1))
+        node = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(level.key))))
+        one = level.key >> (7 - bit) & 1
+        zeros, ones = (np.bincount(node, level.n * side, len(first)) for side in (1 - one, one))
+        own, chance = _estimate(zeros, ones)
+        if below is None:
+            weighted, share, rest = own, np.ones(len(first)), chance
+        else:
+            rest_zeros, rest_ones, longer = (np.bincount(node, x, len(first)) for x in below)
+            split, rest = _estimate(rest_zeros, rest_ones)
+            weighted = np.logaddexp(own, split + longer) - np.log(2)
+            share = np.exp(own - np.log(2) - weighted)
+        kept.append((first, node, chance, share, rest))
+        listed = level.listed[first]
+        below = np.stack([
+            np.bincount(level.up[first], x, len(levels[i - 1].key) if i else rows) for x in (zeros * ~listed, ones * ~listed, weighted * listed)
+        ])
+    return kept[::-1], below
+
+
+def _mix(levels: list[Level], kept: list[tuple[np.ndarray, ...]], state: np.ndarray) -> np.ndarray:
+    """Carry the mixture of the shorter contexts through ``levels``.
+
+    For each row, the state is the chance of a one mixed so far, the weight left
+    for longer contexts, and the chance if no longer context is listed.
+    """
+    for level, (first, node, chance, share, rest) in zip(levels, kept, strict=True):
+        mixed, left, stop = state[:, level.up[first]]
+        listed = level.listed[first]
+        mixed = np.where(listed, mixed + left * share * chance, stop)
+        left = np.where(listed, left * (1 - share), 0.0)
+        state = np.stack((mixed, left, mixed + left * rest))[:, node]
+    return state
 
-def weigh_contexts(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """The weighted mixture for contexts of 0, 1, ... bytes.
 
-    A level is ``(contexts, counts)``: sorted context keys, the latest byte
-    lowest, and how often each byte followed. Occurrences of a context whose
-    longer form is not listed are kept together in a leaf of their own.
-    """
-    depth = len(levels) - 1
-    parents = [None] + [np.searchsorted(levels[d - 1][0], levels[d][0] & ((1 << 8 * (d - 1)) - 1)) for d in range(1, depth + 1)]
-    weighted, kept = None, [None] * (depth + 1)
-    for d in range(depth, -1, -1):
-        counts = levels[d][1]
-        own, chance = _estimate(*_decisions(counts))
-        if d == depth:
-            weighted, kept[d] = own, (chance.astype(np.float32), None, None)
-            continue
-        rest = counts.copy()
-        np.subtract.at(rest, parents[d + 1], levels[d + 1][1])
-        split, rest_chance = _estimate(*_decisions(rest))
-        np.add.at(split, parents[d + 1], weighted)
-        weighted = np.logaddexp(own, split) - np.log(2)
-        kept[d] = tuple(x.astype(np.float32) for x in (chance, np.exp(own - np.log(2) - weighted), rest_chance))
-    logs, children, row, inherited = [], [], 0, None
-    for d in range(depth + 1):
-        chance, weight, rest_chance = kept[d]
-        # ``inherited`` mixes the shorter contexts; ``remaining`` is the weight left for longer ones.
-        mixed, remaining = inherited if d else (0.0, 1.0)
-        if d == depth:
-            logs.append(_byte_logs(mixed + remaining * chance))
-            leaf = -(row + np.arange(len(chance))) - 1
-            children[-1][levels_at] = leaf
-            break
-        mixed, remaining = mixed + remaining * weight * chance, remaining * (1 - weight)
-        logs.append(_byte_logs(mixed + remaining * rest_chance))
-        if d:
-            children[-1][levels_at] = np.arange(len(chance))
-        children.append(np.repeat(-(row + np.arange(len(chance))) - 1, 256).astype(np.int32))
-        row += len(chance)
-        up = parents[d + 1]
-        levels_at = up * 256 + (levels[d + 1][0] >> 8 * d)
-        inherited = mixed[up], remaining[up]
-    return ContextTree(tuple(children), np.concatenate(logs))
+def _grams(data: np.ndarray, borders: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte and text end after its context, as a key of the longest level, and where each text's begin."""
+    framed, places, starts = _framed(data, borders, depth)
+    gram = framed[places].astype(np.int64)
+    for d in range(depth):
+        gram |= framed[places - d - 1].astype(np.int64) << 8 * (d + 1)
+    return gram, starts
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,43 +138,77 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key, np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
 
 
-def learn_contexts(documents: DataFrame, depth: int = 5, min_share: float = 2e-5) -> ContextTree:
-    """Learn the tree from all of ``documents(text)``.
+def gram_counts(documents: DataFrame, training: DataFrame, depth: int) -> DataFrame:
+    """``(gram, n)`` for each byte of either table with its context: how often it occurs in ``training(text)``."""
 
-    A context is kept if it precedes at least ``min_share`` of all bytes, so that
-    each depth has at most ``1 / min_share`` contexts at any corpus size.
-    """
+    def counter(weight: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys, counts, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+            for batch in batches:
+                for _, _, data, borders in chunks(text_column(batch)):
+                    key, n = np.unique(_grams(data, borders, depth)[0], return_counts=True)
+                    keys.append(key)
+                    counts.append(n * weight)
+                    held += len(key)
+                    if held > 4_000_000:
+                        key, n = _summed(keys, counts)
+                        yield pa.record_batch({"gram": key, "n": n})
+                        keys, counts, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+            key, n = _summed(keys, counts)
+            yield pa.record_batch({"gram": key, "n": n})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for batch in batches:
-            for _, _, data, borders in chunks(text_column(batch)):
-                framed, places, _ = _framed(data, borders, depth)
-                gram = framed[places].astype(np.uint64) << np.uint64(8 * depth)
-                for d in range(depth):
-                    gram |= framed[places - d - 1].astype(np.uint64) << np.uint64(8 * d)
-                key, n = np.unique(gram, return_counts=True)
-                keys.append(key)
-                counts.append(n)
-                if sum(map(len, keys)) > 2_000_000:
-                    keys, counts = ([x] for x in _summed(keys, counts))
-        key, n = _summed(keys, counts)
-        yield pa.record_batch({"gram": signed(key), "n": n})
-
-    grams = materialise(documents.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    byte = F.shiftright("gram", 8 * depth)
-    levels = []
-    for d in range(depth + 1):
-        context = F.col("gram").bitwiseAND((1 << 8 * d) - 1)
-        followed = grams.groupBy(context.alias("context"), byte.alias("byte")).agg(F.sum("n").alias("n"))
-        common = followed.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= min_share * total).select("context")
-        rows = followed.join(F.broadcast(common), "context").toPandas()
-        keys = np.unique(np.append(rows["context"].to_numpy(np.int64), [0] * (d == 0))).astype(np.int64)
-        counts = np.zeros((len(keys), 256))
-        counts[np.searchsorted(keys, rows["context"].to_numpy(np.int64)), rows["byte"].to_numpy(np.int64)] = rows["n"]
-        levels.append((keys, counts))
-    return weigh_contexts(levels)
+        return count
+
+    seen, asked = (df.select("text").mapInArrow(counter(weight), "gram long, n long") for df, weight in ((training, 1), (documents, 0)))
+    return seen.union(asked).groupBy("gram").agg(F.sum("n").alias("n"))
+
+
+def gram_logs(grams: DataFrame, depth: int, min_count: int = 2) -> DataFrame:
+    """``(gram, n, log)``: the log10 probability of each byte of ``grams(gram, n)`` after its context.
+
+    Every context seen ``min_count`` times has its own estimates. Contexts that
+    end in the same three bytes are weighed together on the executors. Only the
+    contexts of up to two bytes, whose number the alphabet bounds, are weighed on
+    the driver.
+    """
+    top = 2
+    ending = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (top + 1)) - 1)
+    parts = -(-grams.count() // GROUP_GRAMS)
+    grouped = grams.withColumn("part", F.pmod(F.xxhash64(ending), F.lit(max(1, parts)))).groupBy("part")
+
+    def bottom(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[Level]]:
+        gram, n = table["gram"].to_numpy(), table["n"].to_numpy()
+        order = np.argsort(gram)
+        return gram[order], n[order], *_levels(gram[order], n[order], top + 1, depth, min_count)
+
+    def rise(table: pa.Table) -> pa.Table:
+        _, _, short, levels = bottom(table)
+        found = [_weigh(levels, bit, None, len(short))[1] for bit in range(8)]
+        zeros, ones, log = np.concatenate(found, axis=1)
+        return pa.table({"key": np.tile(short, 8), "bit": np.repeat(np.arange(8), len(short)), "zeros": zeros, "ones": ones, "log": log})
+
+    risen = grouped.applyInArrow(rise, "key long, bit long, zeros double, ones double, log double")
+    rows = risen.groupBy("key", "bit").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "log"))).toPandas().sort_values(["bit", "key"])
+    short = F.shiftright("gram", 8).bitwiseAND((1 << 8 * top) - 1) * 256 + F.col("gram").bitwiseAND(255)
+    counts = grams.groupBy(short.alias("key")).agg(F.sum("n").alias("n")).toPandas().sort_values("key")
+    key = counts["key"].to_numpy(np.int64)
+    below = rows[["zeros", "ones", "log"]].to_numpy(np.float64).reshape(8, len(key), 3).transpose(0, 2, 1)
+    _, levels = _levels(key, counts["n"].to_numpy(np.float64), 0, top, min_count)
+    # Before the shortest context nothing is mixed and all weight is left.
+    start = np.repeat([[0.0], [1.0], [0.5]], max(1, len(key)), axis=1)
+    states = np.stack([_mix(levels, _weigh(levels, bit, below[bit], len(key))[0], start) for bit in range(8)])
+    shared = grams.sparkSession.sparkContext.broadcast((key, states))
+
+    def fall(table: pa.Table) -> pa.Table:
+        gram, n, short, levels = bottom(table)
+        key, states = shared.value
+        at, log = np.searchsorted(key, short), np.zeros(len(gram))
+        for bit in range(8):
+            one = _mix(levels, _weigh(levels, bit, None, len(short))[0], states[bit][:, at])[0]
+            log += np.log10(np.where(gram >> (7 - bit) & 1, one, 1 - one))
+        return pa.table({"gram": gram, "n": n, "log": log})
+
+    return grouped.applyInArrow(fall, "gram long, n long, log double")
 
 
 def token_counts(documents: DataFrame) -> DataFrame:
@@ -203,20 +237,25 @@ def score_documents(documents: DataFrame, training: DataFrame, min_token_share:
 
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``:
     log10 probabilities under word frequencies with one added to each count, and
-    under the context tree. Words that make up ``min_token_share`` of the corpus
-    (at most ``1 / min_token_share``) are looked up in memory, all others by a
-    join. NULL counts as empty text, which consists of its end alone.
+    under the context tree. Words, and bytes with their contexts, that make up
+    ``min_token_share`` of the corpus (at most ``1 / min_token_share``) are looked
+    up in memory, all others by a join. NULL counts as empty text, which consists
+    of its end alone.
     """
     counts = materialise(token_counts(training), "tokens")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("n") >= max(2.0, min_token_share * total)).toPandas().sort_values("token")
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64), learn_contexts(training, depth))
-    )
+    grams = materialise(gram_logs(materialise(gram_counts(documents, training, depth), "grams"), depth), "gram-logs")
+    size = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    usual = grams.where(F.col("n") >= max(2.0, min_token_share * size)).select("gram", "log").toPandas().sort_values("gram")
+    shared = documents.sparkSession.sparkContext.broadcast((
+        common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64), usual["gram"].to_numpy(np.int64), usual["log"].to_numpy(np.float64)
+    ))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, tree = shared.value
+        known, times, usual, usual_logs = shared.value
         known, logs = np.append(known, np.iinfo(np.int64).max), np.append(np.log10(times + 1.0), 0.0)
+        usual, usual_logs = np.append(usual, np.iinfo(np.int64).max), np.append(usual_logs, 0.0)
         for batch in batches:
             for row, end, data, borders in chunks(text_column(batch), CHUNK_BYTES):
                 words = Words(data, borders, VISIBLE)
@@ -224,31 +263,37 @@ def score_documents(documents: DataFrame, training: DataFrame, min_token_share:
                 at = np.searchsorted(known, token)
                 found = known[at] == token
                 rare = np.append(0, np.cumsum(~found))[words.cuts]
+                gram, starts = _grams(data, borders, depth)
+                place = np.searchsorted(usual, gram)
+                seen = usual[place] == gram
+                unusual = np.append(0, np.cumsum(~seen))[np.append(starts, len(gram))]
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(row, end - row),
                     "n_tokens": (words.counts + 1).astype(np.int64),
                     "n_common": sums(found.astype(np.int64), words.cuts),
                     "common": np.bincount(words.texts(), np.where(found, logs[at], 0.0), end - row).astype(np.float64),
                     "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(token[~found])),
-                    "score": tree.scores(data, borders),
+                    "usual": np.add.reduceat(np.where(seen, usual_logs[place], 0.0), starts),
+                    "unusual": pa.ListArray.from_arrays(pa.array(unusual, pa.int32()), pa.array(gram[~seen])),
                 })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = materialise(
         documents.select("doc_id", "text").mapInArrow(
-            score, f"doc_id {kind}, n_tokens long, n_common long, common double, rare array<long>, score double"
+            score, f"doc_id {kind}, n_tokens long, n_common long, common double, rare array<long>, usual double, unusual array<long>"
         ),
         "scores",
     )
     rare = scored.select("doc_id", F.explode("rare").alias("token")).join(counts, "token").groupBy("doc_id").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
     )
+    unusual = scored.select("doc_id", F.explode("unusual").alias("gram")).join(grams, "gram").groupBy("doc_id").agg(F.sum("log").alias("unusual_logs"))
     ends = counts.where(F.col("token") == END_TOKEN).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
     base = F.col("common") + zero("rare_logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare", "unusual").join(rare, "doc_id", "left").join(unusual, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.col("n_common") + zero("n_rare") + int(ends > 0)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), "score",
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"), (F.col("usual") + zero("unusual_logs")).alias("score"),
     )
 
 

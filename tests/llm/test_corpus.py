@@ -185,8 +185,21 @@ def test_scores(odd, none):
     assert context_tree.score_documents(none, none).count() == 0
 
 
-def test_chances_of_all_next_bytes_add_up_to_one(odd):
-    assert np.allclose((10.0 ** context_tree.learn_contexts(odd, 3).logs).sum(axis=1), 1, atol=1e-4)
+def test_chances_of_all_next_bytes_add_up_to_one(spark, odd):
+    counted = context_tree.gram_counts(odd, odd.where("doc_id < 27"), 3)
+    every = spark.range(256).withColumnRenamed("id", "byte")
+    contexts = counted.selectExpr("gram >> 8 AS context").union(spark.sql("SELECT 1L")).distinct().crossJoin(every)
+    grams = contexts.selectExpr("context * 256 + byte AS gram", "0L AS n").union(counted).groupBy("gram").agg({"n": "sum"}).toDF("gram", "n")
+    chances = context_tree.gram_logs(grams, 3).selectExpr("gram >> 8 AS context", "power(10, log) AS p").groupBy("context").agg({"p": "sum"}).collect()
+    assert len(chances) > 100 and np.allclose([r[1] for r in chances], 1, atol=1e-9)
+
+
+def test_scores_know_rare_contexts(spark):
+    # "qzjxw" precedes 3 of about 400,000 bytes, and always a "k".
+    rows = [(i, "the cat sat on the mat and " * 150) for i in range(100)] + [(100 + i, f"{i} qzjxwk") for i in range(3)] + [(200, "qzjxwk"), (201, "qzjxwm")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = by_id(context_tree.score_documents(documents, documents.where("doc_id < 200")))
+    assert got[200].score > got[201].score + 1
 
 
 @settings(max_examples=300, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
