@@ -112,6 +112,16 @@ def test_near_duplicates_of_near_duplicates(spark):
     assert {i: r.class_id for i, r in got.items()} == dict.fromkeys(range(16), 0) | {99: 99}
 
 
+def test_edited_copies_of_a_very_common_text(spark):
+    # Most rows share one text, so what an edited copy has of its own outweighs what it shares.
+    common = [f"w{i}" for i in range(400)]
+    rows = [(i, " ".join(common)) for i in range(60)]
+    rows += [(100 + i, " ".join(common[:365] + [f"own{i}x{j}" for j in range(35)])) for i in range(60)]
+    rows += [(200 + i, " ".join(f"other{i}x{j}" for j in range(50))) for i in range(60)]
+    got = by_id(near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: r.class_id for i, r in got.items()} == {i: i if i >= 200 else 0 for i, _ in rows}
+
+
 def test_components_of_a_chain(spark):
     links = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 100L, 101L"))
     got = {r.node: r.component for r in connected_components(links).collect()}
