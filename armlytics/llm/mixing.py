@@ -1,10 +1,9 @@
 """Mixing sources to target token weights by entropy balancing.
 
 Each document gets a rate, the expected number of its copies in the mix. Of all
-rates that meet the constraints, those closest in entropy to taking every
-document once have the form ``exp(a + b * size)`` per source. Newton's method
-on the convex dual finds ``a`` and ``b``; every step sums the documents of each
-source on the executors.
+rates up to ``MAX_REPEATS`` that give a source its target in words, those closest
+in entropy to taking every document once have the form ``exp(b * size)``, cut off
+at the limit. Newton's method on the convex dual finds ``b`` for each source.
 """
 
 from __future__ import annotations
@@ -59,42 +58,51 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
     return levelled.select("source", "documents", "source_size", target.alias("target"))
 
 
-def balance_rates(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9, max_steps: int = 50) -> DataFrame:
-    """``(source, a, b, mean)``: a document's rate is ``exp(a + b * size / mean)``.
+def solve_tilt(size: np.ndarray, documents: np.ndarray, target: float, tolerance: float = 1e-9, max_steps: int = 200) -> float:
+    """The ``b`` for which rates of ``exp(b * size)``, at most ``MAX_REPEATS``, add up to ``target`` words.
 
-    The constraints per source are its target in words, and as many copies as
-    keep the mean document length. The first guess is the uniform rate. Sources
-    without words get rate 1. Raises an error if the steps don't converge.
+    Newton's steps are halved into the bracket found so far when they leave it.
+    Raises an error if they don't converge.
     """
-    share = F.try_divide("target", "source_size")
-    dual = materialise(
-        targets.select(
-            "source", "documents", "target", (F.col("source_size") / F.col("documents")).alias("mean"),
-            F.when(F.col("source_size") > 0, F.log(share)).otherwise(0.0).alias("a"), F.lit(0.0).alias("b"), share.alias("share"),
-        ),
-        "dual",
-    )
+    if target >= MAX_REPEATS * (size * documents).sum() * (1 - 1e-12):
+        return np.inf
+    b, low, high, limit = 0.0, -np.inf, np.inf, np.log(MAX_REPEATS)
     for _ in range(max_steps):
-        rate, x = F.exp(F.col("a") + F.col("b") * F.col("x")), F.col("x")
-        tilted = sizes.join(F.broadcast(dual), F.col("owner").eqNullSafe(F.col("source"))).withColumn("x", F.try_divide("size", "mean"))
-        moments = tilted.where("mean > 0").groupBy("owner").agg(F.sum(rate).alias("r0"), F.sum(rate * x).alias("r1"), F.sum(rate * x * x).alias("r2"))
-        both = dual.join(moments, F.col("owner").eqNullSafe(F.col("source")), "left")
-        copies, words = F.col("share") * F.col("documents") - F.col("r0"), F.try_divide("target", "mean") - F.col("r1")
-        spread = F.col("r0") * F.col("r2") - F.col("r1") * F.col("r1")
-        flat = F.coalesce(spread <= 1e-9 * F.col("r0") * F.col("r2"), F.lit(True))  # all documents are of one length
-        step_a = F.when(flat, copies / F.col("r0")).otherwise((F.col("r2") * copies - F.col("r1") * words) / spread)
-        step_b = F.when(flat, 0.0).otherwise((F.col("r0") * words - F.col("r1") * copies) / spread)
-        error = F.greatest(F.try_divide(F.abs(copies), F.col("share") * F.col("documents")), F.try_divide(F.abs(words) * F.col("mean"), "target"))
-        stepped = materialise(
-            both.select("source", "documents", "target", "mean", "share", "a", "b", F.coalesce(step_a, F.lit(0.0)).alias("da"), F.coalesce(step_b, F.lit(0.0)).alias("db"), error.alias("error")),
-            "dual",
-        )
-        if (stepped.agg(F.max("error")).first()[0] or 0.0) <= tolerance:
-            return stepped.select("source", "a", "b", "mean")
-        dual = stepped.select("source", "documents", "target", "mean", "share", (F.col("a") + F.col("da")).alias("a"), (F.col("b") + F.col("db")).alias("b"))
+        rate = np.exp(np.minimum(b * size, limit))
+        missing = target - (documents * size * rate).sum()
+        if abs(missing) <= tolerance * target:
+            return b
+        low, high = (b, high) if missing > 0 else (low, b)
+        slope = (documents * size**2 * rate)[b * size < limit].sum()
+        b += missing / slope if slope > 0 else np.copysign(np.inf, missing)
+        if not low < b < high or np.isinf(b):
+            if np.isinf(low):
+                b = 2 * high - 1 / size.max()
+            elif np.isinf(high):
+                b = 2 * low + 1 / size.max()
+            else:
+                b = (low + high) / 2
     raise ArithmeticError(f"the rates did not converge in {max_steps} steps")
 
 
+def balance_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``b``: a document's rate is ``exp(b * size)``, at most ``MAX_REPEATS``.
+
+    Documents of one length share a rate, so a source is solved from its
+    distinct lengths, which are few. Sources without words get a ``b`` of 0.
+    """
+    lengths = sizes.where("size > 0").groupBy("owner", "size").agg(F.count("*").alias("n"))
+    known = lengths.join(F.broadcast(targets), F.col("owner").eqNullSafe(F.col("source"))).select("source", "size", "n", "target")
+
+    def solve(group: pd.DataFrame) -> pd.DataFrame:
+        b = solve_tilt(group["size"].to_numpy(np.float64), group["n"].to_numpy(np.float64), group["target"].iloc[0])
+        return group[["source"]].head(1).assign(b=b)
+
+    kind = targets.schema["source"].dataType.simpleString()
+    solved = known.groupBy("source").applyInPandas(solve, f"source {kind}, b double").withColumnRenamed("source", "solved")
+    return targets.join(solved, F.col("source").eqNullSafe(F.col("solved")), "left").select(*targets.columns, F.coalesce("b", F.lit(0.0)).alias("b"))
+
+
 def round_to_copies(group: pd.DataFrame) -> pd.DataFrame:
     """Whole copies for a group of rates, carrying what rounding adds or drops to the next smaller document."""
     group = group.sort_values(["size", "doc_id"], ascending=[False, True])
@@ -117,8 +125,8 @@ def mix_sources(documents: DataFrame, group_size: int = 4096) -> DataFrame:
     """
     sizes = materialise(document_sizes(documents), "sizes").withColumnRenamed("source", "owner")
     targets = materialise(source_targets(sizes.withColumnRenamed("owner", "source")), "targets")
-    rates = balance_rates(sizes, targets).join(targets.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
-    rate = F.least(F.lit(float(MAX_REPEATS)), F.exp(F.col("a") + F.col("b") * F.try_divide("size", "mean")))
+    rates = materialise(balance_rates(sizes, targets), "rates")
+    rate = F.least(F.lit(float(MAX_REPEATS)), F.exp(F.col("b") * F.col("size")))
     spread = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.ceil(F.col("documents") / group_size)))
     rated = sizes.join(F.broadcast(rates), F.col("owner").eqNullSafe(F.col("source"))).select(
         "doc_id", "size", "source_size", "target", "source", F.when(F.col("size") > 0, F.round(rate, 12)).otherwise(1.0).alias("rate"), spread.alias("part")

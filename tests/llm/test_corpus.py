@@ -97,6 +97,18 @@ def test_mix_meets_its_targets(spark, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mix_tilts_rates_by_length(spark):
+    rows = [(i, "w " * (1 + i % 40), "abc"[i % 3]) for i in range(2400)]
+    mixed = by_id(mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    copies = lambda source, long: np.mean([r.copies for i, r in mixed.items() if "abc"[i % 3] == source and (r.size > 20) == long])
+    # "a" has to shrink and "c" has to grow, which takes the fewest changes with long documents.
+    assert copies("a", True) < copies("a", False) - 0.1 and copies("c", True) > copies("c", False) + 0.1
+    sizes, n = np.arange(1.0, 41), np.full(40, 20.0)
+    for share in (0.01, 0.5, 1.0, 1.5, 2.9, 2.9999):
+        rate = np.minimum(3, np.exp(mixing.solve_tilt(sizes, n, share * (sizes * n).sum()) * sizes))
+        assert math.isclose((rate * sizes * n).sum(), share * (sizes * n).sum(), rel_tol=1e-8)
+
+
 def test_near_duplicates(odd, none):
     got = by_id(near_duplicates.near_duplicate_classes(odd))
     assert [got[i * 3].class_id // 3 for i in range(len(ODD))] == [0, 1, 2, 3, 4, 4, 6, 6, 6, 9, 10]
