@@ -168,6 +168,20 @@ def test_license_phrases(spark, odd):
     assert licenses.scan_licenses(odd).count() == len(ODD)
 
 
+def test_changed_license_notices(spark):
+    # Made up from known notices, with words changed, left out or added.
+    texts = {
+        "This work is licensed under the Creative Commons Attribution": "cc-by",
+        "This is free and unencumbered code released into the public domain.": "unlicense",
+        "Section 2. The above copyright notice and this permission notice must be included in all copies or large portions of the Software.": "mit",
+        "Redistributions of source code must retain the copyright notice, this list of conditions and the following disclaimer.": "bsd",
+        "This work is licensed under a contract with the publisher": "",
+        "He was free to copy the list of conditions": "",
+    }
+    got = by_id(licenses.scan_licenses(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")))
+    assert [got[i].labels for i in range(len(texts))] == [*texts.values()]
+
+
 def test_fingerprints(odd, none):
     got = by_id(fingerprints.fingerprint_documents(odd))
     texts = [t or "" for t in ODD][::-1]
