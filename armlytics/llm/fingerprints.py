@@ -3,8 +3,9 @@
 A run of five words is kept if the least hash among its pairs of neighbouring
 words is that of its first or last pair. The choice depends on the five words
 alone, not on what stands around them, so an edit disturbs only the runs that
-touch it. A fingerprint holds the smallest hashes of the kept runs. Everything
-is expressed in DataFrame functions.
+touch it. A fingerprint holds every kept run with its place, so that passages two
+texts share can be lined up, however long the texts. Everything is expressed in
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -13,42 +14,42 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from armlytics.llm.tables import materialise
 
-#: Hashes in a fingerprint; a likeness is exact to about 1 / sqrt(SIZE).
-SIZE = 64
 #: Documents in a group of neighbouring ids.
 GROUP = 2000
 
 
 def with_syncmers(documents: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of column ``text`` as a sorted array of hashes.
+    """Add the fingerprint of column ``text``: an array of ``(place, hash)`` in text order.
 
-    A text without a kept run, such as one of fewer than five words, gets the
-    hash of the whole text, so equal texts always have equal fingerprints.
+    The place is the number of the run's first word, from 0. A text without a
+    kept run, such as one of fewer than five words, gets the hash of the whole
+    text, so equal texts always have equal fingerprints.
     """
     pairs, runs = f"{name}_pairs", f"{name}_runs"
-    words = F.transform(F.split(text, r"\s+"), lambda word: F.xxhash64(word))
+    words = F.transform(F.split(F.regexp_replace(text, r"^\s+", ""), r"\s+"), lambda word: F.xxhash64(word))
     at = lambda i: F.get(pairs, i)
+    anchor = lambda place, run: F.struct(place.cast("int").alias("place"), run.alias("hash"))
     inner = lambda i: F.least(at(i + 1), at(i + 2))
-    kept = lambda pair, i: F.when(at(i + 3).isNotNull() & (F.least(pair, at(i + 3)) <= inner(i)), F.xxhash64(pair, at(i + 2), at(i + 3)))
-    smallest = F.slice(F.sort_array(F.array_distinct(F.array_compact(runs))), 1, SIZE)
+    kept = lambda pair, i: F.when(at(i + 3).isNotNull() & (F.least(pair, at(i + 3)) <= inner(i)), anchor(i, F.xxhash64(pair, at(i + 2), at(i + 3))))
     return (
         documents.withColumn(pairs, words)
         .withColumn(pairs, F.zip_with(pairs, F.slice(pairs, F.lit(2), F.size(pairs)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))))
         .withColumn(runs, F.transform(pairs, kept))
-        .withColumn(name, smallest)
-        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(F.xxhash64(text))))
+        .withColumn(name, F.array_compact(runs))
+        .withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(F.array(anchor(F.lit(0), F.xxhash64(text)))))
         .drop(pairs, runs)
     )
 
 
 def likeness(a: str, b: str) -> Column:
-    """Estimated Jaccard similarity of the kept runs of two texts: the share of the smallest hashes of both that are in each."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, SIZE)
-    return F.size(F.array_intersect(F.array_intersect(a, b), smallest)) / F.least(F.lit(SIZE), F.size(F.array_union(a, b)))
+    """Jaccard similarity of the kept runs of two texts."""
+    left, right = F.col(a)["hash"], F.col(b)["hash"]
+    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
-def printed(hashes: str) -> Column:
-    return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+def printed(anchors: str) -> Column:
+    """Each anchor as 24 hexadecimal digits: 8 of its place and 16 of its hash."""
+    return F.array_join(F.transform(anchors, lambda x: F.concat(F.lpad(F.hex(x["place"]), 8, "0"), F.lpad(F.hex(x["hash"]), 16, "0"))), "")
 
 
 def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -81,9 +82,10 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     document. Returns ``(doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited, near_next)``. NULL counts as empty text.
     """
-    texts = with_syncmers(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", "hashes")
+    texts = with_next(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), ["text"])
     cut = F.floor(F.length("text") / 3).cast("int")
-    edited = with_next(texts, ["text", "hashes"]).select(
+    # Fingerprints are larger than texts, so they are made after the shuffle, although the next text's is made twice.
+    edited = with_syncmers(with_syncmers(texts, "text", "hashes"), "next_text", "next_hashes").select(
         "doc_id", "hashes", "next_hashes", F.length("text").cast("long").alias("n_chars"),
         F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut)).alias("edited"),
     )

@@ -182,6 +182,18 @@ def test_changed_license_notices(spark):
     assert [got[i].labels for i in range(len(texts))] == [*texts.values()]
 
 
+def test_long_texts_keep_all_anchors(spark):
+    # Two long texts that share one passage of 50 words, and a copy with one changed word.
+    passage = [f"shared{i}" for i in range(50)]
+    texts = [[f"{name}{i}" for i in range(5000)] for name in "ab"]
+    texts = [texts[0] + passage, texts[1][:100] + passage + texts[1][100:], texts[0][:2500] + ["new"] + texts[0][2501:] + passage]
+    rows = spark.createDataFrame([(i, " " + " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    a, b, edited = ({x["hash"]: x["place"] for x in r.anchors} for r in fingerprints.with_syncmers(rows, "text", "anchors").orderBy("doc_id").collect())
+    common = a.keys() & b.keys()
+    assert len(common) > 10 and {a[h] - b[h] for h in common} == {4900}
+    assert a != edited and len(a.keys() ^ edited.keys()) <= 10
+
+
 def test_fingerprints(odd, none):
     got = by_id(fingerprints.fingerprint_documents(odd))
     texts = [t or "" for t in ODD][::-1]
