@@ -16,14 +16,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from armlytics.llm.tables import materialise
-from armlytics.llm.text import LOWER, VISIBLE, Words, chunks, text_column
+from armlytics.llm.text import LOWER, VISIBLE, Words, chunks, mix64, text_column
 
 #: Letters, and every character beyond ASCII.
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: A term's share of its group is given in parts of this many, with this much added to each count.
 SCALE, ADDED = 1_000_000_000, 5
 #: Pairs of a document and a chunk that a task holds before it sums them up.
-HELD_PAIRS = 1_000_000
+HELD_PAIRS = 3_000_000
 
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
@@ -33,58 +33,85 @@ def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array
     return cut.take(pa.array(np.arange(0, len(borders), 2)))
 
 
-def chunk_uses(documents: DataFrame, min_documents: int) -> DataFrame:
-    """``(lang, source, chunk, n, documents, rows)``: lower-cased chunks of ``documents(lang, source, text)``, summed up within each task.
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination of the sorted keys begins."""
+    return np.flatnonzero(np.append(True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))[: len(keys[0])])
 
-    ``n`` counts occurrences and ``documents`` the documents that hold the
-    chunk. If these are fewer than ``min_documents``, ``rows`` names them.
+
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), pa.array(values.astype(np.int32)))
+
+
+def chunk_uses(documents: DataFrame, sources: list[tuple[str, str]], min_documents: int) -> DataFrame:
+    """``(lang, chunk, documents, task, rows, sources, counts)``: lower-cased chunks of ``documents(lang, source, text)``, summed up within each task.
+
+    ``sources`` lists every language with a source; languages and sources are
+    given by the place where they first stand in it. ``documents`` counts the
+    documents that hold the chunk, and if these are fewer than
+    ``min_documents``, ``rows`` tells them apart within the task.
     """
+    places = {source: i for i, source in enumerate(sources)}
+    langs = [lang for lang, _ in sources]
+    first = np.array([langs.index(lang) for lang in langs], np.int64)
+
+    def summed(pairs: list[tuple[np.ndarray, ...]], spellings: list[tuple[np.ndarray, pa.Array]], task: int) -> pa.RecordBatch:
+        chunk, source, row, n = (np.concatenate(part) for part in zip(*pairs, strict=True))
+        spread = chunk ^ mix64(first[source].astype(np.uint64))
+        order = np.lexsort((source, spread))
+        spread, chunk, source, row, n = spread[order], chunk[order], source[order], row[order], n[order]
+        use = _firsts(spread, source)
+        at = _firsts(spread)
+        held = np.diff(np.append(at, len(chunk)))
+        named = held < min_documents
+        known, spelled = np.unique(np.concatenate([h for h, _ in spellings]), return_index=True)
+        spelling = pa.chunked_array([s for _, s in spellings]).take(pa.array(spelled[np.searchsorted(known, chunk[at])]))
+        uses = np.diff(np.append(np.searchsorted(use, at), len(use)))
+        return pa.record_batch({
+            "lang": first[source[at]].astype(np.int32),
+            "chunk": pa.concat_arrays(spelling.cast(pa.string()).chunks),
+            "documents": held.astype(np.int64),
+            "task": np.full(len(at), task, np.int32),
+            "rows": _lists(row[np.repeat(named, held)], held * named),
+            "sources": _lists(source[use], uses),
+            "counts": _lists(np.add.reduceat(n, use), uses),
+        })
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple[str, str], int] = {}
-        row_number = TaskContext.get().partitionId() << 40
+        task, seen = TaskContext.get().partitionId(), 0
         pairs, spellings, held = [], [], 0
         for batch in batches:
-            owner = np.array([groups.setdefault(g, len(groups)) for g in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)])
+            owner = np.array([places[s] for s in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), strict=True)], np.int32)
             for row, _, data, borders in chunks(text_column(batch)):
                 words = Words(data, borders, VISIBLE)
                 chunk, text = words.hashes(), words.texts()
                 order = np.lexsort((text, chunk))
                 chunk, text = chunk[order], text[order]
-                new = np.flatnonzero(np.append(True, (chunk[1:] != chunk[:-1]) | (text[1:] != text[:-1]))[: len(chunk)])
-                pairs.append((chunk[new], owner[row + text[new]], row_number + row + text[new], np.diff(np.append(new, len(chunk)))))
-                place = np.sort(order[np.unique(chunk, return_index=True)[1]])
+                new = _firsts(chunk, text)
+                pairs.append((chunk[new], owner[row + text[new]], (seen + row + text[new]).astype(np.int32), np.diff(np.append(new, len(chunk))).astype(np.int32)))
+                place = np.sort(order[_firsts(chunk)])
                 spellings.append((words.hashes()[place], _spelled(LOWER[data], words.starts[place], words.ends[place])))
                 held += len(new)
                 if held > HELD_PAIRS:
-                    yield summed(groups, pairs, spellings)
+                    yield summed(pairs, spellings, task)
                     pairs, spellings, held = [], [], 0
-            row_number += batch.num_rows
+            seen += batch.num_rows
         if held:
-            yield summed(groups, pairs, spellings)
-
-    def summed(groups: dict[tuple[str, str], int], pairs: list[tuple[np.ndarray, ...]], spellings: list[tuple[np.ndarray, pa.Array]]) -> pa.RecordBatch:
-        chunk, owner, row, n = (np.concatenate(part) for part in zip(*pairs, strict=True))
-        order = np.lexsort((chunk, owner))
-        chunk, owner, row, n = chunk[order], owner[order], row[order], n[order]
-        first = np.flatnonzero(np.append(True, (chunk[1:] != chunk[:-1]) | (owner[1:] != owner[:-1])))
-        documents = np.diff(np.append(first, len(chunk)))
-        named = documents < min_documents
-        known, at = np.unique(np.concatenate([h for h, _ in spellings]), return_index=True)
-        spelling = pa.chunked_array([s for _, s in spellings]).take(pa.array(at[np.searchsorted(known, chunk[first])]))
-        langs, sources = (pa.array(names, pa.string()) for names in zip(*groups, strict=True))
-        return pa.record_batch({
-            "lang": langs.take(pa.array(owner[first])),
-            "source": sources.take(pa.array(owner[first])),
-            "chunk": pa.concat_arrays(spelling.cast(pa.string()).chunks),
-            "n": np.add.reduceat(n, first).astype(np.int64),
-            "documents": documents.astype(np.int64),
-            "rows": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(documents * named)), pa.int32()), pa.array(row[np.repeat(named, documents)])),
-        })
+            yield summed(pairs, spellings, task)
 
     return documents.select("lang", "source", "text").mapInArrow(
-        count, "lang string, source string, chunk string, n long, documents long, rows array<long>"
+        count, "lang int, chunk string, documents long, task int, rows array<int>, sources array<int>, counts array<int>"
+    )
+
+
+def chunk_terms(uses: DataFrame) -> DataFrame:
+    """``(lang, chunk, documents, term, times)``: the terms of each chunk, and how many documents of a language hold it."""
+    held = uses.groupBy("chunk", "lang").agg(F.sum("documents").alias("documents"))
+    split = held.groupBy("chunk").agg(F.collect_list(F.struct("lang", "documents")).alias("held")).select(
+        "chunk", "held", F.regexp_extract_all("chunk", F.lit(f"({TERM})"), F.lit(1)).alias("terms")
     )
+    apart = split.select("chunk", "held", "terms", F.explode(F.array_distinct("terms")).alias("term"))
+    times = F.size(F.filter("terms", lambda t: t == F.col("term")))
+    return apart.select("chunk", "term", times.alias("times"), F.inline("held"))
 
 
 def common_terms(uses: DataFrame, terms: DataFrame, min_documents: int) -> DataFrame:
@@ -94,14 +121,16 @@ def common_terms(uses: DataFrame, terms: DataFrame, min_documents: int) -> DataF
     than all its chunks together. Only where these two leave the answer open are
     the documents themselves counted.
     """
-    held = uses.groupBy("lang", "chunk").agg(F.sum("documents").alias("documents"))
     limits = materialise(
-        held.join(terms, "chunk").groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most"))
-        .where(F.col("most") >= min_documents), "term-limits",
+        terms.groupBy("lang", "term").agg(F.max("documents").alias("least"), F.sum("documents").alias("most")).where(F.col("most") >= min_documents),
+        "term-limits",
     )
     certain, open_terms = limits.where(F.col("least") >= min_documents), limits.where(F.col("least") < min_documents)
-    holders = open_terms.select("lang", "term").join(terms.select("chunk", "term"), "term").join(uses.select("lang", "chunk", "rows"), ["lang", "chunk"])
-    counted = holders.select("lang", "term", F.explode("rows").alias("row")).distinct().groupBy("lang", "term").count()
+    holders = materialise(open_terms.select("lang", "term").join(terms.select("lang", "chunk", "term"), ["lang", "term"]), "open-chunks")
+    counted = (
+        uses.select("lang", "chunk", "task", "rows").join(holders, ["lang", "chunk"]).select("lang", "term", "task", F.explode("rows").alias("row"))
+        .distinct().groupBy("lang", "term").count()
+    )
     return materialise(certain.select("lang", "term").union(counted.where(F.col("count") >= min_documents).select("lang", "term")), "common-terms")
 
 
@@ -109,7 +138,7 @@ def _distances(shares: DataFrame) -> DataFrame:
     """``(lang, one, other, value)``: for each two places in ``shares(lang, shares)``, their absolute differences summed over all rows."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, np.ndarray] = {}
+        totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for lang in pc.unique(batch["lang"]):
                 own = batch.filter(pc.equal(batch["lang"], lang))
@@ -118,9 +147,9 @@ def _distances(shares: DataFrame) -> DataFrame:
                 totals[lang.as_py()] = totals.get(lang.as_py(), 0) + total
         for lang, total in totals.items():
             one, other = np.indices(total.shape).reshape(2, -1)
-            yield pa.record_batch({"lang": pa.repeat(lang, total.size), "one": one, "other": other, "value": total.ravel()})
+            yield pa.record_batch({"lang": np.full(total.size, lang, np.int32), "one": one, "other": other, "value": total.ravel()})
 
-    parts = shares.select("lang", "shares").mapInArrow(add_up, "lang string, one long, other long, value long")
+    parts = shares.select("lang", "shares").mapInArrow(add_up, "lang int, one long, other long, value long")
     return parts.groupBy("lang", "one", "other").agg(F.sum("value").alias("value"))
 
 
@@ -138,41 +167,45 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top_terms:
     of 0, and an empty table gives no rows.
     """
     texts = documents.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    uses = materialise(chunk_uses(texts, min_documents), "chunk-uses")
-    terms = materialise(
-        uses.select("chunk").distinct().select("chunk", F.explode(F.regexp_extract_all("chunk", F.lit(f"({TERM})"), F.lit(1))).alias("term"))
-        .groupBy("chunk", "term").agg(F.count("*").alias("times")), "chunk-terms",
-    )
+    # The result has a row for every two sources of a language, so their list is small.
+    names = [(r["lang"], r["source"]) for r in texts.select("lang", "source").distinct().orderBy("lang", "source").collect()]
+    uses = materialise(chunk_uses(texts, names, min_documents), "chunk-uses")
+    terms = materialise(chunk_terms(uses), "chunk-terms")
     common = common_terms(uses, terms, min_documents)
+    wanted = materialise(terms.join(common, ["lang", "term"]).select("lang", "chunk", "term", "times"), "common-chunks")
     counts = materialise(
-        uses.groupBy("lang", "source", "chunk").agg(F.sum("n").alias("n")).join(terms, "chunk")
-        .groupBy("lang", "source", "term").agg(F.sum(F.col("n") * F.col("times")).alias("n")).join(common, ["lang", "term"]), "term-counts",
+        uses.select("lang", "chunk", "sources", "counts").join(wanted, ["lang", "chunk"])
+        .select("lang", "term", "times", F.inline(F.arrays_zip("sources", "counts")))
+        .groupBy("lang", "term", "sources").agg(F.sum(F.col("counts").cast("long") * F.col("times")).alias("n")), "term-counts",
+    )
+    sizes = {r["sources"]: r["size"] for r in counts.groupBy("sources").agg(F.sum("n").alias("size")).collect()}
+    listed = documents.sparkSession.createDataFrame(
+        [(next(j for j, other in enumerate(names) if other[0] == lang), i, lang, source, sizes.get(i, 0)) for i, (lang, source) in enumerate(names)],
+        "lang int, place int, lang_name string, source string, size long",
     )
-    sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    sources = texts.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").select("lang", F.struct("source", F.coalesce("size", F.lit(0)).alias("size")).alias("s"))
-    langs = materialise(
-        sources.groupBy("lang").agg(F.array_sort(F.collect_list("s")).alias("sources"), F.sum("s.size").alias("lang_size"))
-        .join(common.groupBy("lang").agg(F.count("*").alias("terms")), "lang", "left"), "langs",
+    langs = listed.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("place", "size"))).alias("places"), F.sum("size").alias("lang_size")).join(
+        common.groupBy("lang").agg(F.count("*").alias("terms")), "lang"
     )
     share = f"1 + ({SCALE} * (cast(%s as decimal(20, 0)) + {ADDED})) div (%s + {ADDED} * terms)"
     shares = materialise(
-        counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("used"), F.sum("n").alias("n"))
+        counts.groupBy("lang", "term").agg(F.map_from_entries(F.collect_list(F.struct("sources", "n"))).alias("used"), F.sum("n").alias("n"))
         .join(langs, "lang").select(
-            "lang", "term", "used", F.expr("transform(sources, s -> s.source)").alias("names"), F.expr(share % ("n", "lang_size")).alias("usual"),
-            F.expr(f"transform(sources, s -> {share % ('coalesce(used[s.source], 0)', 's.size')})").alias("shares"),
+            "lang", "term", "used", F.expr(share % ("n", "lang_size")).alias("usual"),
+            F.expr(f"transform(places, s -> {share % ('coalesce(used[s.place], 0)', 's.size')})").alias("shares"),
         ), "shares",
     )
-    places = langs.select("lang", F.posexplode("sources").alias("one", "s")).select("lang", "one", F.col("s.source").alias("source"))
-    others = places.select("lang", F.col("one").alias("other"), F.col("source").alias("item"))
-    pairs = places.join(others, "lang").where("one <> other").join(_distances(shares), ["lang", "one", "other"], "left").select(
-        "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")
+    # Sources of one language follow one another in the list, as their shares do.
+    others = listed.select("lang", F.col("place").alias("other_place"), F.col("source").alias("item"))
+    distances = _distances(shares).withColumns({"place": F.col("lang") + F.col("one"), "other_place": F.col("lang") + F.col("other")})
+    pairs = listed.join(others, "lang").where("place <> other_place").join(distances, ["lang", "place", "other_place"], "left").select(
+        F.col("lang_name").alias("lang"), "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")
     )
-    marked = shares.select("lang", "term", "used", "usual", F.explode(F.arrays_zip("names", "shares")).alias("s")).select(
-        "lang", F.col("s.names").alias("source"), F.lit("term").alias("part"), F.col("term").alias("item"),
-        F.when(F.col("used")[F.col("s.names")] > 0, F.col("s.shares") - F.col("usual")).alias("value"),
+    marked = shares.select("lang", "term", "used", "usual", F.posexplode("shares").alias("one", "share")).withColumn("place", F.col("lang") + F.col("one"))
+    marked = marked.where((F.col("used")[F.col("place")] > 0) & (F.col("share") > F.col("usual"))).join(listed, ["lang", "place"]).select(
+        F.col("lang_name").alias("lang"), "source", F.lit("term").alias("part"), F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value")
     )
     order = F.row_number().over(Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item"))
-    return pairs.withColumn("rank", order).union(marked.where("value > 0").withColumn("rank", order).where(F.col("rank") <= top_terms))
+    return pairs.withColumn("rank", order).union(marked.withColumn("rank", order).where(F.col("rank") <= top_terms))
 
 
 def document_source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
