@@ -23,7 +23,7 @@ TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: A term's share of its group is given in parts of this many, with this much added to each count.
 SCALE, ADDED = 1_000_000_000, 5
 #: Pairs of a document and a chunk that a task holds before it sums them up.
-HELD_PAIRS = 3_000_000
+HELD_PAIRS = 2_000_000
 
 
 def _spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
