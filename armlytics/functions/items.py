@@ -74,9 +74,10 @@ def items_parse(items="items") -> Column:
     """
     text = decoded_items_text(items)
     whole_array = F.regexp_like(text, F.lit(r"(?s)^\s*\[.*\]\s*$"))
-    # As a field of an object, text behind the first array makes the whole unreadable.
+    # Text behind the first array makes one of these unreadable, or a second element.
     field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v array<string>")["v"]
-    return F.coalesce(whole_array & field.isNotNull(), F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    return F.coalesce(whole_array & field.isNotNull() & (F.size(element) == 1), F.lit(False))
 
 
 def garnish_count(item: Column) -> Column:

@@ -13,6 +13,7 @@ from armlytics.functions.stats import welch
 ARM = "is_target"
 AMOUNT = "order_total_amount"
 
+
 def utc(*args: int) -> datetime:
     """A UTC instant, for window bounds that must not depend on the session time zone."""
     return datetime(*args, tzinfo=timezone.utc)
@@ -34,6 +35,25 @@ def in_window(ts: str, start: datetime | None, end: datetime | None) -> Column:
     return cond
 
 
+def days_between(earlier, later) -> Column:
+    """Time from one instant to another in periods of 24 hours, with fractions; independent of the session time zone."""
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(86_400_000_000)
+
+
+def apart(key: str) -> Column:
+    """A computed copy of a join key.
+
+    An aggregate on the copy shuffles its partial results instead of leaning on
+    the join's partitioning, so adaptive execution can split the join of a hot key.
+    """
+    return F.concat(F.col(key), F.lit("")).alias(key)
+
+
+def distinct_orders(orders: DataFrame) -> DataFrame:
+    """Orders reduced to distinct (order_id, customer_id, order_created_at, order_total_amount)."""
+    return orders.select("order_id", "customer_id", "order_created_at", AMOUNT).distinct()
+
+
 def is_arm(label: str, arm: str = ARM) -> Column:
     """Exact, case-sensitive arm match; NULL and other labels match neither arm."""
     return F.col(arm) == F.lit(label)

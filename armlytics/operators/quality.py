@@ -150,6 +150,12 @@ def name_key(name) -> Column:
     return F.when(c.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), folded, F.lit(False)))
 
 
+def plain_name(name) -> Column:
+    """A place name without surrounding white space, in lower case and Unicode NFC; NULL stays NULL."""
+    c = normalized_label(name)
+    return F.when(c.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), c, F.lit(False)))
+
+
 def customer_name_mismatch(fact: DataFrame) -> DataFrame:
     """Customers whose order name differs from their profile name beyond case, padding and accent form."""
     both = fact.where(F.col("customer_name").isNotNull() & F.col("consumer_customer_name").isNotNull())

@@ -1,4 +1,4 @@
-"""Declared schemas of the four inputs and of the parsed order items."""
+"""Declared schemas of the inputs and of the parsed order items."""
 
 from pyspark.sql import types as T
 
@@ -56,12 +56,32 @@ ASSIGNMENTS = T.StructType([
     T.StructField("is_target", T.StringType()),
 ])
 
+COUPON_ASSIGNMENTS = T.StructType([
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("customer_id", T.StringType()),
+    T.StructField("assigned_at", T.TimestampType()),
+    T.StructField("coupon_kind", T.StringType()),
+    T.StructField("coupon_value", T.DoubleType()),
+    T.StructField("coupon_sent_at", T.TimestampType()),
+    T.StructField("coupon_expires_at", T.TimestampType()),
+])
+
+COUPON_REDEMPTIONS = T.StructType([
+    T.StructField("redemption_id", T.LongType()),
+    T.StructField("assignment_id", T.LongType()),
+    T.StructField("order_id", T.StringType()),
+    T.StructField("redeemed_at", T.TimestampType()),
+    T.StructField("discount_amount", T.DoubleType()),
+])
+
 # Table name -> schema, under the names the order platform exports them with.
 INPUTS = {
     "delivery_orders": ORDERS,
     "consumers": CONSUMERS,
     "merchants": MERCHANTS,
     "ab_test_ref": ASSIGNMENTS,
+    "coupon_assignments": COUPON_ASSIGNMENTS,
+    "coupon_redemptions": COUPON_REDEMPTIONS,
 }
 
 # Items arrive as JSON text. Every leaf is read as a string first so that

@@ -1,7 +1,9 @@
 """Comparison helpers shared by the tests."""
 
+import contextlib
 import datetime as dt
 import decimal
+import io
 import math
 
 
@@ -47,7 +49,7 @@ def duckdb_views(base_dir):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ("delivery_orders", "consumers", "merchants", "ab_test_ref"):
+    for t in ("delivery_orders", "consumers", "merchants", "ab_test_ref", "coupon_assignments", "coupon_redemptions"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     return con
 
@@ -56,3 +58,34 @@ def frame(spark, schema, rows):
     """A DataFrame of ``schema`` from dicts; columns not given are NULL."""
     names = schema.fieldNames()
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+
+@contextlib.contextmanager
+def small_skew_limits(spark):
+    """Let adaptive execution treat the partitions of small test tables as those of large ones."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def plan_text(df, mode=None):
+    """What ``explain`` prints; after an action, the plan as it ran."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

@@ -1,22 +1,26 @@
 """Physical plans: filters reach the scan, tests run in the JVM, no order-level self-join."""
 
-import contextlib
-import io
-
 import pytest
 from pyspark.sql import functions as F
 
 from armlytics.operators import enrich, metrics, segments
+from armlytics.operators.coupons import coupon_variant_profit
+from armlytics.operators.effects import adjusted_spend_effect
 from armlytics.plans import jobs
-from armlytics.sources.tables import read_inputs
+from armlytics.sources.tables import read_inputs, read_table
 from conftest import data_dir
+from helpers import plan_text, small_skew_limits
 
 
 def _plan(df) -> str:
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
-    return buf.getvalue()
+    return plan_text(df, "formatted")
+
+
+def with_hot_customer(orders):
+    """The orders with a third of them given to one customer."""
+    hot = orders.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
+    return orders.repartition(8).withColumn(
+        "customer_id", F.when(F.xxhash64("order_id") % 3 == 0, F.lit(hot)).otherwise(F.col("customer_id")))
 
 
 def test_segment_tests_stay_in_the_jvm(spark):
@@ -50,34 +54,24 @@ def test_scans_read_only_needed_columns(spark):
     lambda fact: fact.agg(F.count("*")),
 ])
 def test_hot_customer_is_split_across_tasks(spark, analysis):
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    old = {k: spark.conf.get(k, None) for k in conf}
-    try:
-        for k, v in conf.items():
-            spark.conf.set(k, v)
+    with small_skew_limits(spark):
         i = read_inputs(spark, data_dir("sf0.1"))
-        hot = i.orders.where(F.col("customer_id").isNotNull()).select("customer_id").first()[0]
-        # One customer given a third of all orders.
-        orders = i.orders.repartition(8).withColumn(
-            "customer_id", F.when(F.xxhash64("order_id") % 3 == 0, F.lit(hot)).otherwise(F.col("customer_id")))
-        df = analysis(enrich.enrich_orders(orders, i.assignments, i.merchants, i.consumers))
+        df = analysis(enrich.enrich_orders(with_hot_customer(i.orders), i.assignments, i.merchants, i.consumers))
         df.collect()
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            df.explain()
-        assert "SortMergeJoin(skew=true)" in buf.getvalue()
-    finally:
-        for k, v in old.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+        assert "SortMergeJoin(skew=true)" in plan_text(df)
+
+
+@pytest.mark.parametrize("job", [
+    lambda i, coupons, uses: coupon_variant_profit(coupons, uses, i),
+    lambda i, coupons, uses: adjusted_spend_effect(coupons, i, coupons.select("customer_id", F.when(F.col("coupon_kind").isNull(), "control").otherwise("target").alias("is_target"))),
+])
+def test_hot_customers_coupon_windows_are_split_across_tasks(spark, job):
+    base = data_dir("sf0.1")
+    orders, coupons, uses = (read_table(spark, base, name) for name in ("delivery_orders", "coupon_assignments", "coupon_redemptions"))
+    with small_skew_limits(spark):
+        df = job(with_hot_customer(orders), coupons, uses)
+        df.collect()
+        assert "SortMergeJoin(skew=true)" in plan_text(df)
 
 
 def test_bucketed_customer_dimension_is_not_shuffled(spark, scratch):
@@ -87,10 +81,7 @@ def test_bucketed_customer_dimension_is_not_shuffled(spark, scratch):
         i = read_inputs(spark, data_dir("sf0.001"))
         dim = enrich.bucketed_customer_dimension(i.assignments, i.consumers, f"{scratch}/dim")
         joined = i.orders.join(dim, "customer_id", "left")
-        buf = io.StringIO()
-        with contextlib.redirect_stdout(buf):
-            joined.explain()
-        plan = buf.getvalue()
+        plan = plan_text(joined)
         assert plan.count("Exchange hashpartitioning(customer_id") == 1
         plain = i.orders.join(enrich.customer_dimension(i.assignments, i.consumers), "customer_id", "left")
         assert joined.count() == plain.count()
