@@ -10,9 +10,10 @@ from pyspark.sql import types as T
 
 from armlytics import schemas
 from armlytics.operators.common import AMOUNT, ARM, in_window, utc_date
-from armlytics.sources import snapshots
+from armlytics.sources.batches import read_batches, write_batch
 
 ARRIVAL = "_arrival"
+RUN = "_run"
 
 
 def with_arrival_order(df: DataFrame) -> DataFrame:
@@ -39,92 +40,74 @@ ARRIVAL_TYPE = T.StructType([T.StructField("f", T.StringType()), T.StructField("
 
 
 def merge_latest(spark: SparkSession, new_rows: DataFrame, table_path: str, key: str,
-                 schema: T.StructType, order: Column) -> DataFrame:
-    """Merge ``new_rows`` into the keyed snapshot table, keeping the row of greatest ``order`` for each key.
+                 schema: T.StructType, order: list[str]) -> DataFrame:
+    """Merge ``new_rows`` into the table keyed by ``key``, and return its rows: those of greatest ``order``.
 
-    The table stores where each row came from, so rows that were merged before
-    rank as they did then, and merging them again changes nothing. Writes a new
-    snapshot only when the table changes and returns the table's current rows.
+    Each run appends the rows of files that no run merged before, with the run's
+    number and their place in the export. So later runs rank above earlier ones,
+    whatever their files are called, and merging old files again changes nothing.
     """
     rows = new_rows if ARRIVAL in new_rows.columns else with_arrival_order(new_rows)
-    stored = T.StructType([*schema.fields, T.StructField(ARRIVAL, ARRIVAL_TYPE)])
-    columns = stored.fieldNames()
-    version = snapshots.current_version(spark, table_path)
-    current = snapshots.read_snapshot(spark, table_path, stored, version)
-    merged = latest_per_key(current.unionByName(rows.select(*columns)), [key], order, columns)
-    if version == 0 or snapshots.changes_anything(current, merged, [key]):
-        version += 1
-        snapshots.commit_snapshot(merged, table_path, version)
-    return snapshots.read_snapshot(spark, table_path, schema, version)
+    merged = read_batches(spark, table_path, T.StructType([*schema.fields, T.StructField(ARRIVAL, ARRIVAL_TYPE), T.StructField(RUN, T.IntegerType())]))
+    last = merged.agg(F.coalesce(F.max(RUN), F.lit(0))).first()[0]
+    files = merged.select(F.col(f"{ARRIVAL}.f").alias("_file")).distinct()
+    fresh = rows.join(files, F.col(f"{ARRIVAL}.f") == F.col("_file"), "left_anti")
+    write_batch(fresh.select(*schema.fieldNames(), ARRIVAL), table_path, RUN, last + 1)
+    return latest_per_key(spark.read.schema(merged.schema).parquet(table_path), [key], F.struct(*order), schema.fieldNames())
 
 
 def upsert_orders_latest(spark: SparkSession, orders: DataFrame, table_path: str) -> DataFrame:
-    """Merge order rows keyed by order_id; a later row (file, then position) replaces an earlier one."""
-    return merge_latest(spark, orders, table_path, "order_id", schemas.ORDERS, F.col(ARRIVAL))
+    """Merge order rows keyed by order_id; a later row (run, then file, then position) replaces an earlier one."""
+    return merge_latest(spark, orders, table_path, "order_id", schemas.ORDERS, [RUN, ARRIVAL])
 
 
 def upsert_consumers_latest(spark: SparkSession, consumers: DataFrame, table_path: str) -> DataFrame:
     """Merge profiles keyed by customer_id, keeping the most recently created version; ties go to the later row."""
-    return merge_latest(spark, consumers, table_path, "customer_id", schemas.CONSUMERS, F.struct("created_at", ARRIVAL))
+    return merge_latest(spark, consumers, table_path, "customer_id", schemas.CONSUMERS, ["created_at", RUN, ARRIVAL])
 
 
-METRICS_STATE = T.StructType([
+MERGED_DATE = "merged_date"
+DAILY_METRICS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField(ARM, T.StringType()),
     T.StructField("n_orders", T.LongType()),
     T.StructField("n_amounts", T.LongType()),
     T.StructField("total_spend", T.DoubleType()),
+    T.StructField(MERGED_DATE, T.DateType()),
 ])
-MERGED_DATE = "merged_date"
 
 
-def _metrics_view(state: DataFrame) -> DataFrame:
-    return state.select(
-        "customer_id", ARM, "n_orders", "n_amounts", "total_spend",
-        F.when(F.col("n_amounts") > 0, F.col("total_spend") / F.col("n_amounts")).alias("avg_ticket"),
-    )
+def running_customer_metrics(spark: SparkSession, table_path: str) -> DataFrame:
+    """Orders, spend and mean ticket per (customer, arm) over all days merged so far; NULLs are key values."""
+    totals = read_batches(spark, table_path, DAILY_METRICS).groupBy("customer_id", ARM).agg(*(F.sum(c).alias(c) for c in ("n_orders", "n_amounts", "total_spend")))
+    return totals.withColumn("avg_ticket", F.when(F.col("n_amounts") > 0, F.col("total_spend") / F.col("n_amounts")))
 
 
-def processed_dates(spark: SparkSession, table_path: str, files: list[str] | None = None) -> set[date]:
-    """Dates already merged into an incremental metrics table (read from its file listing)."""
-    files = snapshots.committed_folders(spark, table_path) if files is None else files
-    version = snapshots.current_version(spark, table_path, files)
-    return {date.fromisoformat(v) for v in snapshots.listed_tags(spark, table_path, MERGED_DATE, version, files)}
+def processed_dates(spark: SparkSession, table_path: str) -> set[date]:
+    """Dates already merged into an incremental metrics table."""
+    return {r[0] for r in read_batches(spark, table_path, DAILY_METRICS).select(MERGED_DATE).distinct().collect()}
 
 
-def merge_customer_metrics_day(spark: SparkSession, fact: DataFrame, day: date, table_path: str) -> DataFrame:
-    """Merge one UTC day of fact rows into the per-(customer, arm) metrics table.
+def merge_customer_metrics_day(spark: SparkSession, fact: DataFrame, day: date, table_path: str) -> None:
+    """Add one UTC day of fact rows to the metrics table, as that day's counts and sums per customer and arm.
 
-    Counts and sums add up per key (NULLs are key values). Each snapshot
-    records the day it merged in its folder name, so a day merged twice is
-    skipped and a stopped run resumes at the first day not recorded.
+    A day merged again replaces itself.
     """
-    files = snapshots.committed_folders(spark, table_path)
-    version = snapshots.current_version(spark, table_path, files)
-    if day in processed_dates(spark, table_path, files):
-        return _metrics_view(snapshots.read_snapshot(spark, table_path, METRICS_STATE, version))
-    state = snapshots.read_snapshot(spark, table_path, METRICS_STATE, version)
     if "order_date" in fact.columns:
         # A fact partitioned by day: only that day's folder is read.
         rows = fact.where(F.col("order_date") == F.lit(day))
     else:
         start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
         rows = fact.where(in_window("order_created_at", start, start + timedelta(days=1)))
-    delta = rows.groupBy("customer_id", ARM).agg(
+    daily = rows.groupBy("customer_id", ARM).agg(
         F.count("*").alias("n_orders"), F.count(AMOUNT).alias("n_amounts"), F.sum(AMOUNT).alias("total_spend"),
     )
-    merged = state.unionByName(delta).groupBy("customer_id", ARM).agg(
-        F.sum("n_orders").cast("long").alias("n_orders"),
-        F.sum("n_amounts").cast("long").alias("n_amounts"),
-        F.sum("total_spend").alias("total_spend"),
-    )
-    snapshots.commit_snapshot(merged, table_path, version + 1, {MERGED_DATE: day.isoformat()})
-    return _metrics_view(snapshots.read_snapshot(spark, table_path, METRICS_STATE, version + 1))
+    write_batch(daily, table_path, MERGED_DATE, day)
 
 
 def incremental_customer_metrics(spark: SparkSession, fact: DataFrame, table_path: str,
                                  days: list[date] | None = None) -> DataFrame:
-    """Merge every day of the fact not yet in the table, one day per merge, and return the table.
+    """Merge every day of the fact not yet in the table, one day per merge, and return the running metrics.
 
     ``days`` defaults to the distinct UTC dates present in the fact (a list
     of calendar dates, small by construction).
@@ -133,11 +116,7 @@ def incremental_customer_metrics(spark: SparkSession, fact: DataFrame, table_pat
         day_col = F.col("order_date") if "order_date" in fact.columns else utc_date("order_created_at")
         days = sorted(r[0] for r in fact.select(day_col.alias("d")).distinct().collect())
     done = processed_dates(spark, table_path)
-    out = None
-    for d in days:
-        if d in done:
-            continue
-        out = merge_customer_metrics_day(spark, fact, d, table_path)
-    if out is None:
-        out = _metrics_view(snapshots.read_snapshot(spark, table_path, METRICS_STATE))
-    return out
+    for day in days:
+        if day not in done:
+            merge_customer_metrics_day(spark, fact, day, table_path)
+    return running_customer_metrics(spark, table_path)

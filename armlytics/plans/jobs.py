@@ -447,7 +447,7 @@ def stream_hourly_arm_orders(spark: SparkSession, base_dir: str, out_dir: str |
     out_dir = out_dir or run_folder(spark, "stream_hourly")
     streams.hourly_arm_orders_stream(_stream_source(spark, base_dir), read_table(spark, base_dir, "ab_test_ref"),
                                      f"{out_dir}/hourly", f"{out_dir}/_checkpoint")
-    return _latest(spark, f"{out_dir}/hourly")
+    return streams.latest_results(spark, f"{out_dir}/hourly", streams.HOURLY_ORDERS, ["window_start", "is_target"])
 
 
 def stream_watermarked_hourly_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -468,12 +468,11 @@ def stream_conversion_by_arm(spark: SparkSession, base_dir: str, out_dir: str |
     out_dir = out_dir or run_folder(spark, "stream_conversion")
     ab = read_table(spark, base_dir, "ab_test_ref")
     streams.conversion_stream(_stream_source(spark, base_dir), ab, f"{out_dir}/counts", f"{out_dir}/_checkpoint")
-    return streams.conversion_from_counts(_latest(spark, f"{out_dir}/counts"), ab)
+    return streams.conversion_from_counts(streams.latest_results(spark, f"{out_dir}/counts", streams.ARM_CONVERTERS, ["is_target"]), ab)
 
 
 def stream_upsert_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The order stream merged into a table keyed by order_id."""
-    from armlytics.sources import snapshots
     from armlytics.streaming import streams
 
     out_dir = out_dir or run_folder(spark, "stream_upsert")
@@ -490,10 +489,4 @@ def stream_segment_moments(spark: SparkSession, base_dir: str, out_dir: str | No
     streams.segment_moments_stream(_stream_source(spark, base_dir), i.assignments, i.merchants, i.consumers,
                                    f"{out_dir}/moments", f"{out_dir}/_checkpoint",
                                    dimension_dir=f"{out_dir}/customer_dimension")
-    return _latest(spark, f"{out_dir}/moments")
-
-
-def _latest(spark: SparkSession, path: str) -> DataFrame:
-    from armlytics.sources import snapshots
-
-    return snapshots.latest_snapshot(spark, path)
+    return streams.latest_results(spark, f"{out_dir}/moments", streams.SEGMENT_MOMENTS, [*segments.SEGMENT_KEYS, "is_target"])

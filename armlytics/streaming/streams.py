@@ -6,11 +6,9 @@ restarted job resumes where it stopped:
 
 * appends go through the file sink, whose commit log makes every micro-batch
   exactly-once;
-* running aggregates are written with ``foreachBatch`` as keyed snapshot
-  tables whose version is the micro-batch id, so a micro-batch replayed after
-  a failure finds its version committed and writes nothing again;
-* the order upsert appends each micro-batch's latest rows to a log
-  partitioned by micro-batch id (skipped when replayed) and merges on read.
+* running aggregates and the order upsert write each micro-batch's rows to a
+  partition named by its id, which a replay after a failure replaces; readers
+  take each key's latest row.
 """
 
 from __future__ import annotations
@@ -20,14 +18,28 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from armlytics import schemas
 from armlytics.functions.items import items_parse
 from armlytics.operators import enrich, segments
 from armlytics.operators.common import AMOUNT, ARM
-from armlytics.operators.upsert import ARRIVAL, latest_per_key
-from armlytics.sources import snapshots
+from armlytics.operators.upsert import ARRIVAL, ARRIVAL_TYPE, latest_per_key
+from armlytics.sources.batches import read_batches, write_batch
+
+BATCH = "_batch"
+_ARM = T.StructField(ARM, T.StringType())
+_COUNT_AND_REVENUE = [T.StructField("orders", T.LongType()), T.StructField("revenue", T.DoubleType())]
+# What each running aggregate writes.
+ARM_TOTALS = T.StructType([_ARM, *_COUNT_AND_REVENUE])
+ARM_CUSTOMERS = T.StructType([_ARM, T.StructField("customers", T.LongType())])
+ARM_CONVERTERS = T.StructType([_ARM, T.StructField("ordering_customers", T.LongType())])
+HOURLY_ORDERS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()), _ARM, *_COUNT_AND_REVENUE])
+SEGMENT_MOMENTS = T.StructType([
+    *(T.StructField(k, T.StringType()) for k in segments.SEGMENT_KEYS), _ARM,
+    T.StructField("n", T.LongType()), T.StructField("mean", T.DoubleType()), T.StructField("var", T.DoubleType()),
+])
 
 
 def order_stream(spark: SparkSession, source: str, base_path: str | None = None,
@@ -114,36 +126,19 @@ def enrich_orders_stream(orders: DataFrame, assignments: DataFrame, merchants: D
     return _run(w, available_now)
 
 
-def snapshot_sink(path: str, key: list[str], complete: bool = False) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer keeping a keyed snapshot table current.
+def batch_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that keeps each micro-batch in a partition of its own."""
+    return lambda batch, batch_id: write_batch(batch, path, BATCH, batch_id)
 
-    With ``complete`` the micro-batch is the whole (small) result and becomes
-    the new snapshot; otherwise its rows replace the table's rows with the
-    same key (NULLs match NULLs). The new snapshot's version is the
-    micro-batch id + 1, and a version already committed is never written twice.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = snapshots.current_version(spark, path)
-        if version >= batch_id + 1:
-            return
-        if complete or version == 0:
-            snapshots.commit_snapshot(batch, path, batch_id + 1)
-            return
-        batch = batch.persist()
-        current = snapshots.read_snapshot(spark, path, batch.schema, version)
-        cond = [current[k].eqNullSafe(batch[k]) for k in key]
-        merged = current.join(batch, cond, "left_anti").unionByName(batch)
-        snapshots.commit_snapshot(merged, path, batch_id + 1)
-        batch.unpersist()
-    return write
-
-
-def _snapshot_query(df: DataFrame, path: str, key: list[str], checkpoint_dir: str, mode: str,
-                    available_now: bool) -> StreamingQuery:
-    w = (df.writeStream.outputMode(mode).foreachBatch(snapshot_sink(path, key, complete=mode == "complete"))
-         .option("checkpointLocation", checkpoint_dir))
-    return _run(w, available_now)
+
+def latest_results(spark: SparkSession, path: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The last row written for each ``key`` (NULLs are values) of a running aggregate."""
+    batches = read_batches(spark, path, T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+    return latest_per_key(batches, key, F.col(BATCH), schema.fieldNames())
+
+
+def _running_query(df: DataFrame, path: str, checkpoint_dir: str, mode: str, available_now: bool) -> StreamingQuery:
+    return _run(df.writeStream.outputMode(mode).foreachBatch(batch_sink(path)).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def arm_kpis_stream(orders: DataFrame, assignments: DataFrame, out_dir: str, checkpoint_dir: str,
@@ -162,15 +157,15 @@ def arm_kpis_stream(orders: DataFrame, assignments: DataFrame, out_dir: str, che
     customers = joined.dropDuplicates([ARM, "customer_id"]).groupBy(ARM).agg(
         F.count("customer_id").alias("customers"))
     return [
-        _snapshot_query(totals, f"{out_dir}/totals", [ARM], f"{checkpoint_dir}/totals", "complete", available_now),
-        _snapshot_query(customers, f"{out_dir}/customers", [ARM], f"{checkpoint_dir}/customers", "complete",
+        _running_query(totals, f"{out_dir}/totals", f"{checkpoint_dir}/totals", "complete", available_now),
+        _running_query(customers, f"{out_dir}/customers", f"{checkpoint_dir}/customers", "complete",
                         available_now),
     ]
 
 
 def arm_kpis_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current per-label orders, distinct customers and revenue from :func:`arm_kpis_stream`'s tables."""
-    totals, customers = (snapshots.latest_snapshot(spark, f"{out_dir}/{name}") for name in ("totals", "customers"))
+    totals, customers = (latest_results(spark, f"{out_dir}/{name}", schema, [ARM]) for name, schema in (("totals", ARM_TOTALS), ("customers", ARM_CUSTOMERS)))
     joined = totals.join(customers, totals[ARM].eqNullSafe(customers[ARM]), "left")
     return joined.select(
         totals[ARM], totals["orders"].cast("long").alias("orders"),
@@ -185,7 +180,7 @@ def hourly_arm_orders_stream(orders: DataFrame, assignments: DataFrame, table_pa
     hourly = joined.groupBy(F.window("order_created_at", "1 hour").alias("w"), ARM).agg(
         F.count("*").alias("orders"), F.sum(AMOUNT).alias("revenue"),
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), ARM, "orders", "revenue")
-    return _snapshot_query(hourly, table_path, ["window_start", ARM], checkpoint_dir, "update", available_now)
+    return _running_query(hourly, table_path, checkpoint_dir, "update", available_now)
 
 
 def watermarked_hourly_orders_stream(orders: DataFrame, assignments: DataFrame, out_path: str,
@@ -213,7 +208,7 @@ def conversion_stream(orders: DataFrame, assignments: DataFrame, table_path: str
     pairs = enrich.join_assignments(orders.select("customer_id"), assignments) \
         .where(F.col(ARM).isNotNull()).dropDuplicates(["customer_id", ARM])
     counts = pairs.groupBy(ARM).agg(F.count("*").alias("ordering_customers"))
-    return _snapshot_query(counts, table_path, [ARM], checkpoint_dir, "complete", available_now)
+    return _running_query(counts, table_path, checkpoint_dir, "complete", available_now)
 
 
 def conversion_from_counts(counts: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -236,14 +231,14 @@ def upsert_orders_stream(orders: DataFrame, log_path: str, checkpoint_dir: str,
     partitioned by micro-batch id, so a micro-batch costs what it brings, not
     the size of the table. :func:`latest_orders` takes each order's last row
     over the log by arrival position, so the result does not depend on the
-    order in which files were picked up. Replaying a micro-batch finds its
-    partition committed and writes nothing.
+    order in which files were picked up. Replaying a micro-batch replaces its
+    partition.
     """
     cols = [f.name for f in schemas.ORDERS.fields]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch, ["order_id"], F.col(ARRIVAL), cols + [ARRIVAL])
-        snapshots.append_batch_once(latest, log_path, batch_id)
+        write_batch(latest, log_path, BATCH, batch_id)
 
     w = orders.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _run(w, available_now)
@@ -251,9 +246,8 @@ def upsert_orders_stream(orders: DataFrame, log_path: str, checkpoint_dir: str,
 
 def latest_orders(spark: SparkSession, log_path: str) -> DataFrame:
     """The keyed orders table of :func:`upsert_orders_stream`: each order's last row by arrival position."""
-    cols = [f.name for f in schemas.ORDERS.fields]
-    latest = latest_per_key(spark.read.parquet(*snapshots.committed_folders(spark, log_path)), ["order_id"], F.col(ARRIVAL), cols)
-    return latest.select(*(F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields))
+    log = read_batches(spark, log_path, T.StructType([*schemas.ORDERS.fields, T.StructField(ARRIVAL, ARRIVAL_TYPE), T.StructField(BATCH, T.LongType())]))
+    return latest_per_key(log, ["order_id"], F.col(ARRIVAL), schemas.ORDERS.fieldNames())
 
 
 def segment_moments_stream(orders: DataFrame, assignments: DataFrame, merchants: DataFrame,
@@ -264,5 +258,5 @@ def segment_moments_stream(orders: DataFrame, assignments: DataFrame, merchants:
     customers = _static_customers(assignments, consumers, dimension_dir)
     fact = enrich.enrich_orders(orders.select(*cols), assignments, merchants, consumers, customers)
     moments = segments.segment_arm_moments(segments.segment_labels(fact))
-    return _snapshot_query(moments, table_path, segments.SEGMENT_KEYS + [ARM], checkpoint_dir,
+    return _running_query(moments, table_path, checkpoint_dir,
                            "update", available_now)

@@ -118,6 +118,9 @@ def test_name_mismatch_ignores_case_padding_and_accent_form(spark):
     ("  [ ]\n", True),
     ('"[{\\"name\\": \\"x\\"}]"', True),    # a string holding an array
     ('[{"name": "x"}] trailing', False),
+    ('[1], "x":[2]', False),
+    ("[1]] , [[2]", False),
+    ('[1]} , {"v":[2]', False),
     ('"just text"', False),
     ("null", False),
 ])

@@ -2,12 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from armlytics import schemas
 from armlytics.operators import metrics, upsert
 from armlytics.operators.common import utc
-from armlytics.sources import snapshots
+from armlytics.sources.batches import write_batch
 from helpers import assert_same_rows, frame
 
 
@@ -24,9 +22,9 @@ def test_upsert_orders_latest(spark, scratch):
     table = f"{scratch}/table"
     got = {r.order_id: r.order_total_amount for r in upsert.upsert_orders_latest(spark, first, table).collect()}
     assert got == {"o1": 1.5, "o2": 2.0}
-    v1 = snapshots.current_version(spark, table)
+    merged = spark.read.parquet(table).count()
     upsert.upsert_orders_latest(spark, first, table)            # same input again
-    assert snapshots.current_version(spark, table) == v1
+    assert spark.read.parquet(table).count() == merged
     second = _orders_file(spark, f"{scratch}/b", [
         {"order_id": "o2", "order_total_amount": 2.5}, {"order_id": "o3", "order_total_amount": 3.0}])
     got = {r.order_id: r.order_total_amount for r in upsert.upsert_orders_latest(spark, second, table).collect()}
@@ -45,9 +43,9 @@ def test_upsert_consumers_keeps_newest_profile(spark, scratch):
     table = f"{scratch}/table"
     got = {r.customer_id: r.active for r in upsert.upsert_consumers_latest(spark, rows, table).collect()}
     assert got == {"a": True, "b": None}
-    v = snapshots.current_version(spark, table)
+    merged = spark.read.parquet(table).count()
     upsert.upsert_consumers_latest(spark, rows, table)
-    assert snapshots.current_version(spark, table) == v
+    assert spark.read.parquet(table).count() == merged
 
 
 def test_incremental_metrics_equal_batch_and_resume(spark, scratch):
@@ -64,10 +62,10 @@ def test_incremental_metrics_equal_batch_and_resume(spark, scratch):
         "customer_id", "is_target", "n_orders", "total_spend", "avg_ticket")
     assert_same_rows(out.select("customer_id", "is_target", "n_orders", "total_spend", "avg_ticket").collect(),
                      expected.collect())
-    v = snapshots.current_version(spark, table)
+    before = out.collect()
     upsert.merge_customer_metrics_day(spark, fact, date(2019, 1, 1), table)       # a processed date again
-    assert snapshots.current_version(spark, table) == v
-    c1 = out.where(F.col("customer_id") == "c1").collect()[0]
+    assert_same_rows(upsert.running_customer_metrics(spark, table).collect(), before)
+    c1 = next(r for r in before if r.customer_id == "c1")
     assert (c1.n_orders, c1.n_amounts) == (3, 2)
 
 
@@ -86,9 +84,15 @@ def test_merging_old_rows_again_keeps_the_newer_ones(spark, scratch):
     assert [r.active for r in got] == [False]
 
 
-def test_a_half_written_batch_is_replayed_in_full(spark, scratch):
-    left_behind = f"{scratch}/log/batch_id=0/run=stopped"
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(left_behind)
-    assert snapshots.append_batch_once(spark.range(3), f"{scratch}/log", 0)
-    assert not snapshots.append_batch_once(spark.range(3), f"{scratch}/log", 0)
-    assert spark.read.parquet(*snapshots.committed_folders(spark, f"{scratch}/log")).count() == 3
+def test_a_later_run_wins_whatever_its_files_are_called(spark, scratch):
+    for name, amount in (("m_first", 1.0), ("a_second", 2.0)):
+        rows = _orders_file(spark, f"{scratch}/{name}", [{"order_id": "o", "order_total_amount": amount}])
+        got = upsert.upsert_orders_latest(spark, rows, f"{scratch}/orders").collect()
+        assert [r.order_total_amount for r in got] == [amount]
+
+
+def test_a_batch_written_again_replaces_itself(spark, scratch):
+    for rows in (5, 3):
+        write_batch(spark.range(rows), f"{scratch}/t", "part", 0)
+        write_batch(spark.range(2), f"{scratch}/t", "part", 1)
+    assert spark.read.parquet(f"{scratch}/t").count() == 5
