@@ -26,10 +26,9 @@ def order_problems(orders: DataFrame, merchants: DataFrame,
 
     Rules: bad_items, no_amount, no_customer, nonpositive_amount, outside_span,
     repeated_order_id, schedule_mismatch, unknown_merchant. Repeated ids are
-    found by counting the ``order_id`` column alone (combined map-side); the
-    few repeated ids and the merchant ids are broadcast after a row-count
-    check, so full order rows are never shuffled. Past the bound the joins
-    fall back to shuffle joins.
+    found by counting the ``order_id`` column alone (combined map-side). Spark
+    broadcasts the few repeated ids and the merchant ids while their size allows
+    it, so that full order rows are not shuffled.
     """
     known = (
         merchants.select(F.col("id").alias("merchant_id")).where(F.col("merchant_id").isNotNull())

@@ -26,6 +26,7 @@ from armlytics.functions.stats import welch_interval
 from armlytics.operators.common import (
     AMOUNT, ARM, WELCH_COLUMNS, arm_moments, is_arm, with_welch,
 )
+from armlytics.session import stored
 
 # Fan-out weights grow with the cube of a customer's orders, past what BIGINT holds.
 WEIGHT = "decimal(18,0)"
@@ -46,21 +47,24 @@ def segment_labels(fact: DataFrame, cuts=TIER_CUTS, location: str = "merchant_st
     )
 
 
-def _fine_groups(labels: DataFrame) -> DataFrame:
-    """Per (customer, arm, activity, own tier, own location): rows, amount count, sum, mean and M2.
-
-    The only pass over the fact: the table is persisted (memory, spilling to
-    disk; lineage kept, so a lost executor recomputes its blocks), and every
-    other step of the fan-out reads it. Its size is bounded by each
-    customer's label combinations, not by their orders.
-    """
+def customer_groups(labels: DataFrame) -> DataFrame:
+    """Per (customer, arm, activity, own tier, own location): rows, amount count, sum, mean and M2."""
     return labels.groupBy("customer_id", ARM, "activity", "tier", "location").agg(
         F.count("*").alias("_r"),
         F.count(AMOUNT).alias("_n"),
         F.sum(AMOUNT).alias("_s"),
         F.avg(AMOUNT).alias("_mean"),
         (F.var_pop(AMOUNT) * F.count(AMOUNT)).alias("_m2"),
-    ).persist()
+    )
+
+
+def _fine_groups(labels: DataFrame) -> DataFrame:
+    """The customer groups, stored in the shared folder: the only pass over the fact.
+
+    Every other step of the fan-out reads this table. Its size is bounded by
+    each customer's label combinations, not by their orders.
+    """
+    return stored(customer_groups(labels), "customer-groups")
 
 
 def _fanout_multipliers(fine: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -166,7 +170,7 @@ def _fanout_cell_moments(labels: DataFrame) -> DataFrame:
     """Per (segment, arm) count, mean and sample variance over the fan-out rows.
 
     Two passes over the weighted per-customer groups (built from the
-    persisted fine groups, so the fact is read once): cell means first, then
+    stored fine groups, so the fact is read once): cell means first, then
     within-group and between-group squared deviations, which is exact where a
     sum-of-squares shortcut would cancel. The cell table holds one row per
     label combination; adaptive execution sees its real size at run time and
@@ -293,16 +297,16 @@ def export_arm_samples(labels: DataFrame, out_dir: str | None = None) -> DataFra
     being the number of fan-out rows carrying it. When ``out_dir`` is given,
     each arm's rows are written to ``{out_dir}/{arm}``.
 
-    Literal rows of a group repeat each of its amounts b x c times, so the
+    Literal rows of a group repeat each of its amounts b x c times. The fact is
+    read once, to count the rows of each customer, label and amount; the
     weights come from the per-customer tier and location counts joined to the
     amounts (per customer, so no join multiplies rows beyond the labels).
     """
-    keyed = labels.where(F.col(ARM).isin(TARGET, CONTROL))
-    tiers = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "tier") \
-        .agg(F.count("*").cast(WEIGHT).alias("_b"))
-    locs = labels.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "location") \
-        .agg(F.count("*").cast(WEIGHT).alias("_c"))
-    amounts = keyed.groupBy("customer_id", ARM, "activity", AMOUNT).agg(F.count("*").alias("_r"))
+    counted = stored(labels.groupBy("customer_id", ARM, "activity", "tier", "location", AMOUNT).agg(F.count("*").alias("_r")), "customer-amounts")
+    known = counted.where(F.col("customer_id").isNotNull())
+    tiers = known.groupBy("customer_id", "tier").agg(F.sum("_r").cast(WEIGHT).alias("_b"))
+    locs = known.groupBy("customer_id", "location").agg(F.sum("_r").cast(WEIGHT).alias("_c"))
+    amounts = counted.where(F.col(ARM).isin(TARGET, CONTROL)).groupBy("customer_id", ARM, "activity", AMOUNT).agg(F.sum("_r").alias("_r"))
     rows = amounts.join(tiers, "customer_id", "left").join(locs, "customer_id", "left")
     out = rows.groupBy(ARM, "activity", "tier", "location", AMOUNT).agg(
         F.sum(F.col("_r") * F.coalesce(F.col("_b"), F.lit(1)) * F.coalesce(F.col("_c"), F.lit(1)))

@@ -300,3 +300,24 @@ SEGMENT_LOCATION_SQL = f"WITH {_sql.LABELS_CTE} SELECT order_id, location FROM l
 SEGMENT_DELIVERY_LOCATION_SQL = f"WITH {_sql.FACT_CTE} SELECT order_id, delivery_address_state AS location FROM fact"
 
 STRUCT_FIELDS_SQL = f"""SELECT activity, tier, location, t_stat, p_value FROM ({segments.SEGMENT_WELCH_TEST_SQL})"""
+
+_MERCHANT_VALUES = """m.enabled, m.price_range, m.average_ticket, m.delivery_time, m.minimum_order_value, m.merchant_zip_code,
+       m.merchant_city, m.merchant_state, m.merchant_country"""
+
+DROP_QUALIFIED_COLUMN_SQL = f"""SELECT o.*, m.created_at, {_MERCHANT_VALUES}
+FROM delivery_orders o LEFT JOIN merchants m ON o.merchant_id = m.id"""
+
+JOIN_MERCHANTS_SQL = f"""SELECT o.*, m.created_at AS merchant_created_at, {_MERCHANT_VALUES}
+FROM delivery_orders o LEFT JOIN merchants m ON o.merchant_id = m.id"""
+
+JOIN_ASSIGNMENTS_SQL = """SELECT o.customer_id, o.* EXCLUDE (customer_id), a.is_target
+FROM delivery_orders o LEFT JOIN ab_test_ref a ON o.customer_id = a.customer_id"""
+
+JOIN_CONSUMERS_SQL = """SELECT o.customer_id, o.* EXCLUDE (customer_id), c.language, c.created_at AS consumer_created_at, c.active,
+       c.customer_name AS consumer_customer_name, c.customer_phone_area, c.customer_phone_number
+FROM delivery_orders o LEFT JOIN consumers c ON o.customer_id = c.customer_id"""
+
+MATH_FUNCTIONS_SQL = f"""WITH {_sql.LABELS_CTE}, m AS (
+  SELECT activity, tier, location, {_sql.arm_moments("order_total_amount")} FROM labels GROUP BY ALL
+), e AS (SELECT *, CASE WHEN n1 >= 2 AND n2 >= 2 THEN v1 / n1 + v2 / n2 END AS s FROM m)
+SELECT activity, tier, location, sqrt(s) AS se, s * s AS var_sum_squared, CASE WHEN s > 0 THEN abs(m1 - m2) / sqrt(s) END AS abs_t FROM e"""

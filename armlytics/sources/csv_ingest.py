@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from armlytics import schemas
+from armlytics.session import stored
 
 # The archive reader runs in Python workers; shipping this module's functions
 # by value means executors need no installed copy of the package.
@@ -55,13 +56,13 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
     """Read CSV files (plain or gzip) with a header and a declared schema.
 
     Returns the rows that fit the schema. Lines that do not fit are written,
-    as raw text, to ``quarantine_path`` when given. The parsed rows are
-    persisted (Spark requires it before filtering on the corrupt-record
-    column) so that both outputs come from a single read.
+    as raw text, to ``quarantine_path`` when given. The parsed rows are stored
+    in the shared folder first (Spark can't filter on the corrupt-record column
+    while it reads), so both outputs come from a single read.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     raw = spark.read.schema(with_corrupt).options(**CSV_OPTIONS).csv(path)
-    parsed = raw.persist()
+    parsed = stored(raw, "csv-rows")
     if quarantine_path:
         parsed.where(F.col(CORRUPT).isNotNull()).select(CORRUPT) \
             .write.mode("errorifexists").parquet(quarantine_path)

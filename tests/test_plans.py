@@ -50,7 +50,7 @@ def test_scans_read_only_needed_columns(spark):
     lambda fact: metrics.customer_metrics(fact),
     lambda fact: fact.select("customer_id", "is_target").distinct(),
     lambda fact: segments.segment_kpis(segments.segment_labels(fact)),
-    lambda fact: segments.segment_kpis(segments.segment_labels(fact), "fanout"),
+    lambda fact: segments.customer_groups(segments.segment_labels(fact)),
     lambda fact: fact.agg(F.count("*")),
 ])
 def test_hot_customer_is_split_across_tasks(spark, analysis):
