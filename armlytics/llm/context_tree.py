@@ -10,12 +10,13 @@ join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from armlytics.llm.tables import materialise, remainder
 from armlytics.llm.text import CHUNK_BYTES, LOWER, VISIBLE, Words, chunks, signed, sums, text_column
@@ -138,29 +139,29 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return key, np.bincount(place, np.concatenate(counts), len(key)).astype(np.int64)
 
 
-def gram_counts(documents: DataFrame, training: DataFrame, depth: int) -> DataFrame:
-    """``(gram, n)`` for each byte of either table with its context: how often it occurs in ``training(text)``."""
+def gram_counts(documents: DataFrame, depth: int) -> DataFrame:
+    """``(gram, n)`` for each byte of ``documents(text, learn)`` with its context: how often it occurs where ``learn`` is true."""
 
-    def counter(weight: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            keys, counts, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
-            for batch in batches:
-                for _, _, data, borders in chunks(text_column(batch)):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+        for batch in batches:
+            for weight in (0, 1):
+                own = batch.filter(pc.equal(batch["learn"], bool(weight)))
+                for _, _, data, borders in chunks(text_column(own)):
                     key, n = np.unique(_grams(data, borders, depth)[0], return_counts=True)
                     keys.append(key)
                     counts.append(n * weight)
                     held += len(key)
                     if held > 4_000_000:
-                        key, n = _summed(keys, counts)
-                        yield pa.record_batch({"gram": key, "n": n})
-                        keys, counts, held = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
-            key, n = _summed(keys, counts)
-            yield pa.record_batch({"gram": key, "n": n})
-
-        return count
+                        keys, counts = ([x] for x in _summed(keys, counts))
+                        held = 0
+                        if len(keys[0]) > 3_000_000:
+                            yield pa.record_batch({"gram": keys[0], "n": counts[0]})
+                            keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        key, n = _summed(keys, counts)
+        yield pa.record_batch({"gram": key, "n": n})
 
-    seen, asked = (df.select("text").mapInArrow(counter(weight), "gram long, n long") for df, weight in ((training, 1), (documents, 0)))
-    return seen.union(asked).groupBy("gram").agg(F.sum("n").alias("n"))
+    return documents.select("text", "learn").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def gram_logs(grams: DataFrame, depth: int, min_count: int = 2) -> DataFrame:
@@ -206,9 +207,9 @@ def gram_logs(grams: DataFrame, depth: int, min_count: int = 2) -> DataFrame:
         for bit in range(8):
             one = _mix(levels, _weigh(levels, bit, None, len(short))[0], states[bit][:, at])[0]
             log += np.log10(np.where(gram >> (7 - bit) & 1, one, 1 - one))
-        return pa.table({"gram": gram, "n": n, "log": log})
+        return pa.table({"gram": gram, "n": n, "log": log.astype(np.float32)})
 
-    return grouped.applyInArrow(fall, "gram long, n long, log double")
+    return grouped.applyInArrow(fall, "gram long, n long, log float")
 
 
 def token_counts(documents: DataFrame) -> DataFrame:
@@ -232,30 +233,32 @@ def token_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def score_documents(documents: DataFrame, training: DataFrame, min_token_share: float = 1e-6, depth: int = 5) -> DataFrame:
-    """Score every whole text of ``documents(doc_id, text)`` with models learnt from all of ``training(text)``.
+def score_documents(documents: DataFrame, learn: Column, min_token_share: float = 1e-6, min_gram_share: float = 2.5e-7, depth: int = 5) -> DataFrame:
+    """Score every whole text of ``documents(doc_id, text)`` with models learnt from all of those where ``learn`` is true.
 
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``:
     log10 probabilities under word frequencies with one added to each count, and
-    under the context tree. Words, and bytes with their contexts, that make up
-    ``min_token_share`` of the corpus (at most ``1 / min_token_share``) are looked
-    up in memory, all others by a join. NULL counts as empty text, which consists
+    under the context tree. Words that make up ``min_token_share`` of the corpus,
+    and bytes with their contexts that make up ``min_gram_share`` (at most one
+    by this share), are looked up in memory, all others by a join. NULL counts as empty text, which consists
     of its end alone.
     """
-    counts = materialise(token_counts(training), "tokens")
+    texts = documents.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = materialise(token_counts(texts.where("learn")), "tokens")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = counts.where(F.col("n") >= max(2.0, min_token_share * total)).toPandas().sort_values("token")
-    grams = materialise(gram_logs(materialise(gram_counts(documents, training, depth), "grams"), depth), "gram-logs")
+    grams = materialise(gram_logs(materialise(gram_counts(texts, depth), "grams"), depth), "gram-logs")
     size = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    usual = grams.where(F.col("n") >= max(2.0, min_token_share * size)).select("gram", "log").toPandas().sort_values("gram")
+    usual = grams.where(F.col("n") >= max(2.0, min_gram_share * size)).select("gram", "log").toPandas().sort_values("gram")
+    # A last entry that no hash and no gram has keeps every search inside the tables.
+    end = np.iinfo(np.int64).max
     shared = documents.sparkSession.sparkContext.broadcast((
-        common["token"].to_numpy(np.int64), common["n"].to_numpy(np.int64), usual["gram"].to_numpy(np.int64), usual["log"].to_numpy(np.float64)
+        np.append(common["token"].to_numpy(np.int64), end), np.append(np.log10(common["n"].to_numpy(np.float64) + 1), 0.0),
+        np.append(usual["gram"].to_numpy(np.int64), end), np.append(usual["log"].to_numpy(np.float32), np.float32(0)),
     ))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, times, usual, usual_logs = shared.value
-        known, logs = np.append(known, np.iinfo(np.int64).max), np.append(np.log10(times + 1.0), 0.0)
-        usual, usual_logs = np.append(usual, np.iinfo(np.int64).max), np.append(usual_logs, 0.0)
+        known, logs, usual, usual_logs = shared.value
         for batch in batches:
             for row, end, data, borders in chunks(text_column(batch), CHUNK_BYTES):
                 words = Words(data, borders, VISIBLE)
@@ -273,13 +276,13 @@ def score_documents(documents: DataFrame, training: DataFrame, min_token_share:
                     "n_common": sums(found.astype(np.int64), words.cuts),
                     "common": np.bincount(words.texts(), np.where(found, logs[at], 0.0), end - row).astype(np.float64),
                     "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(token[~found])),
-                    "usual": np.add.reduceat(np.where(seen, usual_logs[place], 0.0), starts),
+                    "usual": np.add.reduceat(np.where(seen, usual_logs[place].astype(np.float64), 0.0), starts),
                     "unusual": pa.ListArray.from_arrays(pa.array(unusual, pa.int32()), pa.array(gram[~seen])),
                 })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     scored = materialise(
-        documents.select("doc_id", "text").mapInArrow(
+        texts.select("doc_id", "text").mapInArrow(
             score, f"doc_id {kind}, n_tokens long, n_common long, common double, rare array<long>, usual double, unusual array<long>"
         ),
         "scores",
@@ -287,7 +290,7 @@ def score_documents(documents: DataFrame, training: DataFrame, min_token_share:
     rare = scored.select("doc_id", F.explode("rare").alias("token")).join(counts, "token").groupBy("doc_id").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs")
     )
-    unusual = scored.select("doc_id", F.explode("unusual").alias("gram")).join(grams, "gram").groupBy("doc_id").agg(F.sum("log").alias("unusual_logs"))
+    unusual = scored.select("doc_id", F.explode("unusual").alias("gram")).join(grams, "gram").groupBy("doc_id").agg(F.sum(F.col("log").cast("double")).alias("unusual_logs"))
     ends = counts.where(F.col("token") == END_TOKEN).agg(F.coalesce(F.max("n"), F.lit(0))).first()[0]
     zero = lambda name: F.coalesce(F.col(name), F.lit(0))
     base = F.col("common") + zero("rare_logs") + float(np.log10(ends + 1)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
@@ -300,5 +303,5 @@ def score_documents(documents: DataFrame, training: DataFrame, min_token_share:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of every document, learnt from the six sevenths that are not held out."""
     documents = spark.read.parquet(f"{base_dir}/documents.parquet")
-    scored = score_documents(documents, documents.where(remainder("doc_id", 7) != 2))
+    scored = score_documents(documents, remainder("doc_id", 7) != 2)
     return scored.select("doc_id", (remainder("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

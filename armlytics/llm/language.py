@@ -83,10 +83,9 @@ class LanguageFilters:
             best, lettered = shares.argmax(axis=1), np.diff(cuts) > 0
             winner[row:end] = np.where(lettered, best, unknown)
             score[row:end] = np.where(lettered, shares[np.arange(len(best)), best], 0)
-        for i in np.flatnonzero(score == 0):
-            # Bytes beyond ASCII may belong to digits or symbols.
-            if not any(map(str.isalpha, texts[i].as_py())):
-                winner[i] = unknown
+        # Bytes beyond ASCII may belong to digits or symbols.
+        wordless = ~pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        winner[wordless], score[wordless] = unknown, 0
         return np.array([*self.languages, UNDETERMINED], object)[winner], score
 
 

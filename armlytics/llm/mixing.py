@@ -103,6 +103,40 @@ def balance_rates(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return targets.join(solved, F.col("source").eqNullSafe(F.col("solved")), "left").select(*targets.columns, F.coalesce("b", F.lit(0.0)).alias("b"))
 
 
+def _rates(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The size of each document with its source as ``owner``, and the targets and ``b`` of each source."""
+    sizes = materialise(document_sizes(documents), "sizes").withColumnRenamed("source", "owner")
+    targets = materialise(source_targets(sizes.withColumnRenamed("owner", "source")), "targets")
+    return sizes, materialise(balance_rates(sizes, targets), "rates")
+
+
+def take_copies(documents: DataFrame) -> DataFrame:
+    """The mix itself: rows of ``documents(source, text)`` repeated or left out, with all their columns.
+
+    Each task rounds rates to whole copies as it reads, and carries what this
+    adds to or takes from a source on to the source's next document. So whole
+    texts are never shuffled, and every source ends near its target. A document
+    without words adds none; it keeps one copy.
+    """
+    tilts = {r["source"]: r["b"] for r in _rates(documents)[1].select("source", "b").collect()}
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        owed = dict.fromkeys(tilts, 0.0)
+        for batch in batches:
+            parts = [Words(data, borders, VISIBLE).counts for _, _, data, borders in chunks(text_column(batch))]
+            copies = []
+            for size, source in zip(np.concatenate([np.empty(0, np.int64), *parts]).tolist(), batch["source"].to_pylist(), strict=True):
+                rate = np.exp(min(tilts[source] * size, np.log(MAX_REPEATS))) if size else 1.0
+                whole = int(round(rate, 12))
+                owed[source] += (rate - whole) * size
+                more = whole < MAX_REPEATS and size > 0 and owed[source] >= size / 2
+                owed[source] -= size * more
+                copies.append(whole + more)
+            yield batch.take(pa.array(np.repeat(np.arange(batch.num_rows), copies)))
+
+    return documents.mapInArrow(take, documents.schema)
+
+
 def round_to_copies(group: pd.DataFrame) -> pd.DataFrame:
     """Whole copies for a group of rates, carrying what rounding adds or drops to the next smaller document."""
     group = group.sort_values(["size", "doc_id"], ascending=[False, True])
@@ -123,9 +157,7 @@ def mix_sources(documents: DataFrame, group_size: int = 4096) -> DataFrame:
     source is spread over many tasks. Documents of size 0 add no words; they
     keep one copy. The same input always gives the same copies.
     """
-    sizes = materialise(document_sizes(documents), "sizes").withColumnRenamed("source", "owner")
-    targets = materialise(source_targets(sizes.withColumnRenamed("owner", "source")), "targets")
-    rates = materialise(balance_rates(sizes, targets), "rates")
+    sizes, rates = _rates(documents)
     rate = F.least(F.lit(float(MAX_REPEATS)), F.exp(F.col("b") * F.col("size")))
     spread = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.ceil(F.col("documents") / group_size)))
     rated = sizes.join(F.broadcast(rates), F.col("owner").eqNullSafe(F.col("source"))).select(

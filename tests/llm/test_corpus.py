@@ -13,6 +13,7 @@ import tiktoken
 from conftest import data_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from armlytics.llm import bpe, context_tree, fingerprints, language, licenses, mixing, near_duplicates, small_worlds, toxicity, url_templates
 from armlytics.llm.components import connected_components
@@ -56,6 +57,15 @@ def test_languages(spark, odd, none):
     assert language.identify_language(none, filters).count() == 0
 
 
+def test_signs_without_letters_have_no_language(spark):
+    # Made up: the training text holds such signs too.
+    signs = ["😀", "—", "12 — 34", "½"]
+    labelled = spark.createDataFrame([(i, f"the cat {signs[i % 4]} sat 12 — 34 on it", "en") for i in range(40)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([*enumerate(signs), (9, "é 12")], "doc_id long, text string")
+    got = by_id(language.identify_language(asked, language.learn_filters(labelled)))
+    assert [(got[i].lang_pred, got[i].score) for i in range(4)] == [("und", 0.0)] * 4 and got[9].lang_pred == "en"
+
+
 def test_held_out_languages_and_toxicity(spark):
     base = data_dir("sf0.1")
     truth = {r.doc_id: r.lang for r in spark.read.parquet(f"{base}/documents.parquet").collect()}
@@ -222,7 +232,7 @@ def test_vector_links(spark):
 
 
 def test_scores(odd, none):
-    got = by_id(context_tree.score_documents(odd, odd.where("doc_id < 27")))
+    got = by_id(context_tree.score_documents(odd, F.expr("doc_id < 27")))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(LOWER)) + [None] for t in ODD]
     counts = Counter(t for text in tokens[:9] for t in text)
     total = sum(counts.values())
@@ -230,11 +240,11 @@ def test_scores(odd, none):
         base = sum(math.log10((counts[t] + 1) / (total + len(counts) + 1)) for t in text)
         assert math.isclose(got[i * 3].base_score, base, rel_tol=1e-9) and got[i * 3].score < 0
         assert (got[i * 3].n_tokens, got[i * 3].n_known, got[i * 3].train_tokens) == (len(text), sum(counts[t] > 0 for t in text), total)
-    assert context_tree.score_documents(none, none).count() == 0
+    assert context_tree.score_documents(none, F.lit(True)).count() == 0
 
 
 def test_chances_of_all_next_bytes_add_up_to_one(spark, odd):
-    counted = context_tree.gram_counts(odd, odd.where("doc_id < 27"), 3)
+    counted = context_tree.gram_counts(odd.withColumn("learn", F.expr("doc_id < 27")), 3)
     every = spark.range(256).withColumnRenamed("id", "byte")
     contexts = counted.selectExpr("gram >> 8 AS context").union(spark.sql("SELECT 1L")).distinct().crossJoin(every)
     grams = contexts.selectExpr("context * 256 + byte AS gram", "0L AS n").union(counted).groupBy("gram").agg({"n": "sum"}).toDF("gram", "n")
@@ -246,7 +256,7 @@ def test_scores_know_rare_contexts(spark):
     # "qzjxw" precedes 3 of about 400,000 bytes, and always a "k".
     rows = [(i, "the cat sat on the mat and " * 150) for i in range(100)] + [(100 + i, f"{i} qzjxwk") for i in range(3)] + [(200, "qzjxwk"), (201, "qzjxwm")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
-    got = by_id(context_tree.score_documents(documents, documents.where("doc_id < 200")))
+    got = by_id(context_tree.score_documents(documents, F.expr("doc_id < 200")))
     assert got[200].score > got[201].score + 1
 
 
