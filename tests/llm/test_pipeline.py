@@ -22,3 +22,18 @@ def test_empty_corpus(spark, scratch):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, base)
         assert docs.count() == 0
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    # Made up: names that the mix itself could use, a NULL source, and empty texts.
+    rows = [(i, "w " * (i % 9), None if i % 3 else "a", i, -i, "x") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies long, size long, owner string").repartition(4)
+    mixed = corpus_pipeline.mixed_sources(spark, docs, "").collect()
+    size, taken = {"a": 0, None: 0}, {"a": 0, None: 0}
+    for i, text, source, *_ in rows:
+        size[source] += i % 9
+    for r in mixed:
+        assert tuple(r) == rows[r.doc_id]
+        taken[r.source] += r.doc_id % 9
+    total = sum(size.values())
+    assert abs(taken["a"] - min(3 * size["a"], total / 3)) < 20 and abs(sum(taken.values()) - total) < 40
