@@ -68,7 +68,12 @@ def customer_value_clusters(orders: DataFrame, k: int = 4, seed: int = 11) -> Da
     vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(feats)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=100, tol=0.0).fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
+    seen = set()
     while True:
+        # Rounding could make a customer swing between two centres for ever.
+        if (state := tuple(map(tuple, centers))) in seen:
+            raise ArithmeticError("the clusters return to an earlier state instead of settling")
+        seen.add(state)
         assigned = feats.withColumn("_cl", _nearest(centers))
         means = assigned.groupBy("_cl").agg(*(F.avg(z).alias(z) for z in zcols)).collect()
         new = [list(c) for c in centers]

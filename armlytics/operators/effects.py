@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from armlytics import CONTROL, TARGET
 from armlytics.functions import sql_snippets as _sql
-from armlytics.functions.stats import welch
+from armlytics.functions.stats import pooled_ztest, welch
 from armlytics.operators.common import AMOUNT, ARM, apart, arm_moments, days_between, distinct_orders, is_arm, utc, with_welch
 from armlytics.operators.quality import VALIDATE_ASSIGNMENTS_SQL, assignment_status, plain_name
 from armlytics.session import stored
@@ -24,6 +24,15 @@ def arm_of_customer(assignments: DataFrame) -> DataFrame:
     return assignment_status(assignments).where(F.col("status") == "ok").select("customer_id", F.col("arm").alias(ARM))
 
 
+def customer_starts(coupons: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``(customer_id, start, is_target)``: the earliest assignment of each customer with one valid arm.
+
+    Stored, so that orders meet a plain table, which lets Spark split the join of a hot customer.
+    """
+    starts = coupons.groupBy("customer_id").agg(F.min("assigned_at").alias("start"))
+    return stored(starts.join(arm_of_customer(assignments), "customer_id"), "customer-starts")
+
+
 def adjusted_spend_effect(coupons: DataFrame, orders: DataFrame, assignments: DataFrame, days: int = 14) -> DataFrame:
     """Effect on spend in the ``days`` after each customer's start, adjusted for spend in as many days before.
 
@@ -32,8 +41,7 @@ def adjusted_spend_effect(coupons: DataFrame, orders: DataFrame, assignments: Da
     both arms. It needs only means, variances and covariances, which tasks
     compute apart and merge.
     """
-    # Stored, so that the orders meet a plain table, which lets Spark split the join of a hot customer.
-    starts = stored(coupons.groupBy("customer_id").agg(F.min("assigned_at").alias("start")).join(arm_of_customer(assignments), "customer_id"), "customer-starts")
+    starts = customer_starts(coupons, assignments)
     elapsed = days_between("start", "order_created_at")
     near = distinct_orders(orders).join(starts, "customer_id").where((elapsed >= -days) & (elapsed < days))
     spend = near.select(apart("customer_id"), F.when(elapsed < 0, F.col(AMOUNT)).alias("x"), F.when(elapsed >= 0, F.col(AMOUNT)).alias("y")) \
@@ -60,6 +68,34 @@ def adjusted_spend_effect(coupons: DataFrame, orders: DataFrame, assignments: Da
     return m.select("target_n", "control_n", *(F.when(known, value).alias(name) for name, value in results.items()))
 
 
+def weekly_retention_curve(coupons: DataFrame, orders: DataFrame, assignments: DataFrame, weeks: tuple[int, int] = (-4, 3),
+                           span: tuple[datetime, datetime] = (utc(2018, 12, 1), utc(2019, 2, 1))) -> DataFrame:
+    """Share of customers who order, and mean spend, in each week around their own start, per arm.
+
+    Week 0 begins at a customer's start. Customers count in the weeks that lie
+    wholly within ``span``, the time that the orders cover. The last columns test
+    the difference in shares. Every week has a row.
+    """
+    starts = customer_starts(coupons, assignments)
+    week = F.unix_micros("start") + F.col("week") * F.lit(7 * 86_400_000_000)
+    covered = (week >= F.unix_micros(F.lit(span[0]))) & (week + F.lit(7 * 86_400_000_000) <= F.unix_micros(F.lit(span[1])))
+    calendar = F.sequence(*map(F.lit, weeks))
+    customers = starts.select(ARM, "start", F.explode(calendar).alias("week")).where(covered)
+    dated = distinct_orders(orders).join(starts, "customer_id").withColumn("week", F.floor(days_between("start", "order_created_at") / 7).cast("int"))
+    spend = dated.where(F.col("week").between(*weeks) & covered).select(apart("customer_id"), ARM, "week", AMOUNT) \
+        .groupBy("customer_id", ARM, "week").agg(F.coalesce(F.sum(AMOUNT), F.lit(0.0)).alias("spend"))
+    every_week = starts.sparkSession.range(1).select(F.explode(calendar).alias("week"), F.lit(None).cast("string"), F.lit(0), F.lit(0), F.lit(0.0))
+    rows = every_week.toDF("week", ARM, "n", "active", "spend").union(customers.select("week", ARM, F.lit(1), F.lit(0), F.lit(0.0))) \
+        .union(spend.select("week", ARM, F.lit(0), F.lit(1), "spend"))
+    totals = rows.groupBy("week").agg(*(
+        F.coalesce(F.sum(F.when(is_arm(arm), F.col(c))), F.lit(0)).alias(f"{arm}_{c}") for arm in (TARGET, CONTROL) for c in ("n", "active", "spend")
+    ))
+    test = pooled_ztest("target_active", "target_n", "control_active", "control_n")
+    mean = lambda arm: F.when(F.col(f"{arm}_n") > 0, F.col(f"{arm}_spend") / F.col(f"{arm}_n")).alias(f"{arm}_avg_spend")
+    return totals.select("week", "target_n", "control_n", test["target_rate"].alias("target_active_share"), test["control_rate"].alias("control_active_share"),
+                         mean(TARGET), mean(CONTROL), test["z_stat"].alias("z_stat"), test["p_value"].alias("p_value"))
+
+
 def _spend_model(sums: Row, arm: str) -> tuple[float, float, float] | None:
     """Intercept and slopes of the least squares fit of ``y`` on ``a`` and ``b``; None if it is not unique."""
     aa, bb, ab, ay, by = (sums[f"{arm}_{c}"] for c in ("aa", "bb", "ab", "ay", "by"))
@@ -167,6 +203,24 @@ SELECT target_n, control_n, theta, r.m1 - r.m2 AS raw_effect, sqrt(r.v1 / r.n1 +
        a.m1 - a.m2 AS effect, sqrt(a.v1 / a.n1 + a.v2 / a.n2) AS se, p_value
 FROM w, r, a, t"""
 
+WEEKLY_RETENTION_CURVE_SQL = f"""WITH {_CUSTOMERS},
+s AS (SELECT customer_id, is_target, min(assigned_at) AS s FROM c JOIN coupon_assignments USING (customer_id) GROUP BY ALL),
+w AS (
+  SELECT customer_id, is_target, CAST(week AS INTEGER) AS week, s + to_hours(168 * week) AS a, s + to_hours(168 * (week + 1)) AS b FROM s, range(-4, 4) t(week)
+), v AS (
+  SELECT w.customer_id, is_target, week, count(order_id) > 0 AS active, coalesce(sum(order_total_amount), 0) AS spend
+  FROM w LEFT JOIN o ON o.customer_id = w.customer_id AND order_created_at >= a AND order_created_at < b
+  WHERE a >= TIMESTAMPTZ '2018-12-01 00:00:00+00' AND b <= TIMESTAMPTZ '2019-02-01 00:00:00+00' GROUP BY ALL
+), m AS (
+  SELECT CAST(x.week AS INTEGER) AS week, count(*) FILTER (WHERE is_target = 'target') AS n1, count(*) FILTER (WHERE is_target = 'control') AS n2,
+         count(*) FILTER (WHERE is_target = 'target' AND active) AS x1, count(*) FILTER (WHERE is_target = 'control' AND active) AS x2,
+         avg(spend) FILTER (WHERE is_target = 'target') AS s1, avg(spend) FILTER (WHERE is_target = 'control') AS s2
+  FROM range(-4, 4) x(week) LEFT JOIN v ON v.week = x.week GROUP BY x.week
+)
+SELECT week, m.n1 AS target_n, m.n2 AS control_n, target_rate AS target_active_share, control_rate AS control_active_share,
+       s1 AS target_avg_spend, s2 AS control_avg_spend, z_stat, p_value
+FROM m JOIN ({_sql.ztest_over("SELECT week, x1, n1, x2, n2 FROM m", "week, ")}) USING (week)"""
+
 COUPON_UPLIFT_SCORES_SQL = f"""WITH {_CUSTOMERS}, v AS (
   SELECT c.customer_id, is_target, count(DISTINCT order_id) FILTER (WHERE order_created_at < TIMESTAMPTZ '2019-01-01 00:00:00+00') AS a,
          coalesce(sum(order_total_amount) FILTER (WHERE order_created_at < TIMESTAMPTZ '2019-01-01 00:00:00+00'), 0) AS b,

@@ -41,6 +41,11 @@ def adjusted_spend_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     return effects.adjusted_spend_effect(*_tables(spark, base_dir, "coupon_assignments", "delivery_orders", "ab_test_ref"))
 
 
+def weekly_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do customers keep ordering in the weeks after they got a coupon?"""
+    return effects.weekly_retention_curve(*_tables(spark, base_dir, "coupon_assignments", "delivery_orders", "ab_test_ref"))
+
+
 def coupon_uplift_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Extra spend to expect from each customer with a coupon."""
     return effects.coupon_uplift_scores(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref"))
