@@ -29,6 +29,11 @@ def coupon_response_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return coupons.coupon_response_curve(*_tables(spark, base_dir, "coupon_assignments", "coupon_redemptions"))
 
 
+def coupon_use_barriers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why were coupons not used: their value, their deadline or the ordering channel?"""
+    return coupons.coupon_use_barriers(*_tables(spark, base_dir, "coupon_assignments", "coupon_redemptions", "delivery_orders"))
+
+
 def coupon_redemption_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Misused and faulty coupon uses; sound and quarantined ones are written."""
     out_dir = out_dir or run_folder(spark, "redemption_audit")
