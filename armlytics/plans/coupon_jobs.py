@@ -24,6 +24,11 @@ def coupon_variant_profit(spark: SparkSession, base_dir: str) -> DataFrame:
     return coupons.coupon_variant_profit(*_tables(spark, base_dir, "coupon_assignments", "coupon_redemptions", "delivery_orders"))
 
 
+def campaign_incremental_profit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Did the coupons earn more than they cost, compared with the control arm?"""
+    return coupons.campaign_incremental_profit(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref", "coupon_assignments", "coupon_redemptions"))
+
+
 def coupon_response_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """How fast are coupons of each kind and value used?"""
     return coupons.coupon_response_curve(*_tables(spark, base_dir, "coupon_assignments", "coupon_redemptions"))
