@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from armlytics import CONTROL, TARGET
 from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.stats import pooled_ztest, welch
-from armlytics.operators.common import AMOUNT, ARM, apart, arm_moments, days_between, distinct_orders, is_arm, utc, with_welch
-from armlytics.operators.quality import VALIDATE_ASSIGNMENTS_SQL, assignment_status, plain_name
+from armlytics.operators.common import AMOUNT, ARM, apart, arm_moments, days_between, distinct_orders, in_window, is_arm, utc, with_welch
+from armlytics.operators.quality import VALIDATE_ASSIGNMENTS_SQL, assignment_status, plain_name, upper_label
 from armlytics.session import stored
 
 CAMPAIGN = (utc(2019, 1, 1), utc(2019, 2, 1))
@@ -24,6 +24,17 @@ def arm_of_customer(assignments: DataFrame) -> DataFrame:
     return assignment_status(assignments).where(F.col("status") == "ok").select("customer_id", F.col("arm").alias(ARM))
 
 
+def campaign_spend(orders: DataFrame, start: datetime = CAMPAIGN[0], end: datetime = CAMPAIGN[1]) -> DataFrame:
+    """``(customer_id, orders, amounts, revenue)`` of each customer with an order in the campaign.
+
+    Orders are counted by distinct id and amounts by distinct row. Both steps
+    combine before the shuffle, so a customer with very many orders stays spread.
+    """
+    rows = distinct_orders(orders).where(in_window("order_created_at", start, end) & F.col("customer_id").isNotNull())
+    per_order = rows.groupBy("customer_id", "order_id").agg(F.count(AMOUNT).alias("amounts"), F.sum(AMOUNT).alias("revenue"))
+    return per_order.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("amounts").alias("amounts"), F.sum("revenue").alias("revenue"))
+
+
 def customer_starts(coupons: DataFrame, assignments: DataFrame) -> DataFrame:
     """``(customer_id, start, is_target)``: the earliest assignment of each customer with one valid arm.
 
@@ -183,6 +194,38 @@ def delivery_city_effects(orders: DataFrame, assignments: DataFrame) -> DataFram
         *city, "target_n", "control_n", "target_mean", "control_mean", "t_stat", "p_value", "q_value")
 
 
+def customer_behaviour(orders: DataFrame, start: datetime = CAMPAIGN[0]) -> DataFrame:
+    """``(customer_id, frequency, recency, channel)`` of each customer who ordered before ``start``.
+
+    ``frequency`` tells whether there was one order or more, ``recency`` counts
+    the full weeks since the last one, and ``channel`` is the platform of most
+    of the orders, or NULL; ties go by name.
+    """
+    before = orders.where((F.col("order_created_at") < F.lit(start)) & F.col("customer_id").isNotNull())
+    once = before.groupBy("customer_id", upper_label("origin_platform").alias("channel"), "order_id").agg(F.max("order_created_at").alias("last"))
+    per_channel = once.groupBy("customer_id", "channel").agg(
+        F.count("*").alias("n"), F.min("order_id").alias("low"), F.max("order_id").alias("high"), F.max("last").alias("last"))
+    usual = F.min(F.when(F.col("channel").isNotNull(), F.struct((-F.col("n")).alias("rank"), "channel")))
+    weeks = F.floor(days_between(F.max("last"), F.lit(start)) / 7).cast("string")
+    # A customer has a second order if their smallest and greatest order ids differ.
+    return per_channel.groupBy("customer_id").agg(
+        F.when(F.min("low") == F.max("high"), "once").otherwise("repeat").alias("frequency"), weeks.alias("recency"), usual["channel"].alias("channel"))
+
+
+def behaviour_segment_effects(orders: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Welch test of campaign spend by earlier purchase frequency, recency and channel, alone and combined.
+
+    A column reads 'all' where the row doesn't split by it. The p-values are
+    adjusted for the number of rows.
+    """
+    traits = {"frequency": "none", "recency": "never", "channel": "unknown"}
+    customers = arm_of_customer(assignments).join(campaign_spend(orders), "customer_id", "left").join(customer_behaviour(orders), "customer_id", "left")
+    values = customers.select(ARM, F.coalesce("revenue", F.lit(0.0)).alias("spend"), *(F.coalesce(c, F.lit(none)).alias(c) for c, none in traits.items()))
+    tests = with_welch(values.cube(*traits).agg(*arm_moments("spend"))).drop("df")
+    return adjusted_p_values(stored(tests.withColumns({c: F.coalesce(c, F.lit("all")) for c in traits}), "behaviour-tests"), [*traits]).select(
+        *traits, "target_n", "control_n", "target_mean", "control_mean", "t_stat", "p_value", "q_value")
+
+
 # -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
 
 _CUSTOMERS = f"""c AS (SELECT customer_id, arm AS is_target FROM ({VALIDATE_ASSIGNMENTS_SQL}) WHERE status = 'ok'),
@@ -251,3 +294,25 @@ r AS (SELECT *, count(p_value) OVER () AS m, rank() OVER (ORDER BY p_value DESC
 SELECT state, city, target_n, control_n, target_mean, control_mean, t_stat, p_value,
        CASE WHEN p_value IS NOT NULL THEN least(1.0, min(p_value * m / (m - above + 1)) OVER (ORDER BY p_value DESC NULLS LAST)) END AS q_value
 FROM r"""
+
+BEHAVIOUR_SEGMENT_EFFECTS_SQL = f"""WITH {_CUSTOMERS}, b AS (
+  SELECT customer_id, order_id, order_created_at, upper(regexp_replace(origin_platform, '^\\s+|\\s+$', '', 'g')) AS platform
+  FROM delivery_orders WHERE order_created_at < TIMESTAMPTZ '2019-01-01 00:00:00+00'
+), h AS (
+  SELECT customer_id, count(DISTINCT order_id) AS n, (epoch_us(TIMESTAMPTZ '2019-01-01 00:00:00+00') - epoch_us(max(order_created_at))) // 604800000000 AS weeks
+  FROM b GROUP BY ALL
+), p AS (SELECT customer_id, platform, count(DISTINCT order_id) AS n FROM b WHERE platform IS NOT NULL GROUP BY ALL),
+u AS (SELECT customer_id, platform FROM p QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, platform) = 1),
+y AS (
+  SELECT customer_id, sum(order_total_amount) AS y FROM o
+  WHERE order_created_at >= TIMESTAMPTZ '2019-01-01 00:00:00+00' AND order_created_at < TIMESTAMPTZ '2019-02-01 00:00:00+00' GROUP BY ALL
+), v AS (
+  SELECT is_target, coalesce(y, 0) AS y, CASE WHEN n > 1 THEN 'repeat' WHEN n = 1 THEN 'once' ELSE 'none' END AS f,
+         coalesce(CAST(weeks AS VARCHAR), 'never') AS r, coalesce(platform, 'unknown') AS k
+  FROM c LEFT JOIN h USING (customer_id) LEFT JOIN u USING (customer_id) LEFT JOIN y USING (customer_id)
+), w AS ({_sql.welch_over("SELECT coalesce(f, 'all') AS frequency, coalesce(r, 'all') AS recency, coalesce(k, 'all') AS channel, "
+                          + _sql.arm_moments("y") + " FROM v GROUP BY CUBE (f, r, k)", "frequency, recency, channel")}),
+q AS (SELECT *, count(p_value) OVER () AS m, rank() OVER (ORDER BY p_value DESC NULLS LAST) AS above FROM w)
+SELECT frequency, recency, channel, target_n, control_n, target_mean, control_mean, t_stat, p_value,
+       CASE WHEN p_value IS NOT NULL THEN least(1.0, min(p_value * m / (m - above + 1)) OVER (ORDER BY p_value DESC NULLS LAST)) END AS q_value
+FROM q"""

@@ -84,6 +84,11 @@ def normalized_label(label="is_target") -> Column:
     return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
+def upper_label(name: str) -> Column:
+    """A code column, such as a state or platform, without surrounding white space and in upper case."""
+    return F.upper(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
+
+
 def assignment_status(assignments: DataFrame) -> DataFrame:
     """One row per customer: n_rows, status (ok, conflict, missing) and the arm when ok."""
     lab = normalized_label(ARM)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from armlytics import CONTROL, TARGET
 from armlytics.functions import sql_snippets as _sql
 from armlytics.functions.labels import TIER_CUTS, activity_from_flag, ticket_tier
-from armlytics.functions.stats import welch_interval
+from armlytics.functions.stats import pooled_ztest, welch_interval
 from armlytics.operators.common import (
     AMOUNT, ARM, WELCH_COLUMNS, arm_moments, is_arm, with_welch,
 )
@@ -318,6 +318,25 @@ def export_arm_samples(labels: DataFrame, out_dir: str | None = None) -> DataFra
     return out
 
 
+def segment_conversion_order_grain(labels: DataFrame, assignments: DataFrame, consumers: DataFrame) -> DataFrame:
+    """Conversion z-test per segment, counting customers: those who ordered among all of the arm and activity.
+
+    Tier and location exist only for orders, so the denominator is the arm's
+    customers with the segment's activity, ordering or not. A customer whose
+    profiles disagree counts in both activities. Segments without a converted
+    customer have no row.
+    """
+    counts = lambda name: [F.count_if(is_arm(arm)).alias(f"{arm}_{name}") for arm in (TARGET, CONTROL)]
+    profiles = consumers.select("customer_id", activity_from_flag("active").alias("activity")).distinct()
+    members = assignments.where(F.col(ARM).isin(TARGET, CONTROL)).select("customer_id", ARM).distinct().join(profiles, "customer_id", "left")
+    sizes = members.groupBy(F.coalesce("activity", F.lit("inactive")).alias("activity")).agg(*counts("customers"))
+    buyers = labels.where(F.col(AMOUNT).isNotNull() & F.col("customer_id").isNotNull() & F.col(ARM).isin(TARGET, CONTROL))
+    converted = buyers.select(*SEGMENT_KEYS, ARM, "customer_id").distinct().groupBy(*SEGMENT_KEYS).agg(*counts("converted"))
+    test = pooled_ztest("target_converted", "target_customers", "control_converted", "control_customers")
+    per_arm = [c for arm in (TARGET, CONTROL) for c in (f"{arm}_customers", f"{arm}_converted", (100 * test[f"{arm}_rate"]).alias(f"{arm}_rate"))]
+    return converted.join(sizes, "activity").select(*SEGMENT_KEYS, *per_arm, test["z_stat"].alias("z_stat"), test["p_value"].alias("p_value"))
+
+
 # -- independent SQL statements of the same results (DuckDB, over views named like the inputs) --
 # The fan-out statements run the literal many-to-many self-join.
 
@@ -385,3 +404,16 @@ DELIVERY_STATE_WELCH_TEST_SQL = f"""WITH {_sql.FACT_CTE}
 EXPORT_ARM_SAMPLES_SQL = f"""WITH {_sql.FANOUT_CTE}
 SELECT is_target, activity, tier, location, order_total_amount, count(*) AS weight
 FROM lit WHERE is_target IN ('target', 'control') GROUP BY ALL"""
+
+SEGMENT_CONVERSION_ORDER_GRAIN_SQL = f"""WITH {_sql.LABELS_CTE}, x AS (
+  SELECT activity, tier, location, count(DISTINCT customer_id) FILTER (WHERE is_target = 'target') AS x1,
+         count(DISTINCT customer_id) FILTER (WHERE is_target = 'control') AS x2
+  FROM labels WHERE order_total_amount IS NOT NULL GROUP BY ALL
+), n AS (
+  SELECT CASE WHEN active THEN 'active' ELSE 'inactive' END AS activity, count(DISTINCT a.customer_id) FILTER (WHERE is_target = 'target') AS n1,
+         count(DISTINCT a.customer_id) FILTER (WHERE is_target = 'control') AS n2
+  FROM ab_test_ref a LEFT JOIN consumers c ON a.customer_id = c.customer_id GROUP BY ALL
+), z AS ({_sql.ztest_over("SELECT * FROM x JOIN n USING (activity) WHERE x1 + x2 > 0", "activity, tier, location, x1, n1, x2, n2, ")})
+SELECT activity, tier, location, CAST(n1 AS BIGINT) AS target_customers, CAST(x1 AS BIGINT) AS target_converted, 100 * target_rate AS target_rate,
+       CAST(n2 AS BIGINT) AS control_customers, CAST(x2 AS BIGINT) AS control_converted, 100 * control_rate AS control_rate, z_stat, p_value
+FROM z"""

@@ -7,11 +7,14 @@ they use a fresh folder below the session's shared checkpoint root.
 
 from __future__ import annotations
 
+import secrets
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from armlytics.operators import coupons, effects, experiment_design
+from armlytics.operators import accounts, coupons, effects, experiment_design, planning
 from armlytics.session import run_folder
-from armlytics.sources.tables import read_table
+from armlytics.sources.tables import read_table, register_table
 from armlytics.streaming import redemptions
 
 
@@ -66,6 +69,51 @@ def delivery_city_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     return effects.delivery_city_effects(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref"))
 
 
+def behaviour_segment_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does the coupon work better for frequent, recent or app customers?"""
+    return effects.behaviour_segment_effects(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref"))
+
+
+def scorecard_table(spark: SparkSession, orders: str, assignments: str, name: str, path: str) -> DataFrame:
+    """The campaign's scorecard from catalog tables, saved at ``path`` as the catalog table ``name``."""
+    return register_table(planning.campaign_scorecard(spark.table(orders), spark.table(assignments)), name, path)
+
+
+def campaign_scorecard(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Did the campaign move conversion, retention, ticket or revenue per customer?"""
+    run = uuid.uuid4().hex[:12]
+    names = [f"{name}_{run}" for name in ("delivery_orders", "ab_test_ref")]
+    for table, name in zip(_tables(spark, base_dir, "delivery_orders", "ab_test_ref"), names, strict=True):
+        table.createOrReplaceTempView(name)
+    return scorecard_table(spark, *names, f"campaign_scorecard_{run}", f"{out_dir or run_folder(spark, 'scorecard')}/campaign_scorecard")
+
+
+def segment_rollout_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which customer segments should get the coupon, and what would it earn?"""
+    return planning.segment_rollout_forecast(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref"))
+
+
+def next_campaign_plan(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which coupon does each customer get next? Those who get one are written."""
+    tables = _tables(spark, base_dir, "coupon_assignments", "coupon_redemptions", "delivery_orders", "ab_test_ref")
+    return planning.next_campaign_plan(*tables, f"{out_dir or run_folder(spark, 'next_campaign')}/coupons")
+
+
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Who has several accounts, and are they in both arms?"""
+    return accounts.linked_accounts(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref", "coupon_assignments"))
+
+
+def anonymous_orders_export(spark: SparkSession, base_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The experiment's orders for publication, written without personal data.
+
+    Without a ``secret`` a random one is used and forgotten, so that nobody can
+    tie the codes to customers later.
+    """
+    out_path = f"{out_dir or run_folder(spark, 'anonymous_orders')}/orders"
+    return accounts.anonymous_orders(*_tables(spark, base_dir, "delivery_orders", "ab_test_ref"), secret or secrets.token_hex(32), out_path)
+
+
 def next_experiment_assignment(spark: SparkSession, base_dir: str, seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """Random, balanced arms for the next experiment, written as a table."""
     out_dir = out_dir or run_folder(spark, "next_experiment")

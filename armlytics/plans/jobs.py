@@ -178,6 +178,12 @@ def segment_kpis_target(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_kpis(spark, base_dir).where(F.col("is_target") == "target")
 
 
+def segment_conversion_ztest_order_grain(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conversion z-test per segment with customers, not rows, on both sides of the rate."""
+    i = read_inputs(spark, base_dir)
+    return segments.segment_conversion_order_grain(_labels(spark, base_dir), i.assignments, i.consumers)
+
+
 def segment_arm_moments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean and variance of order amount per segment and arm."""
     return segments.segment_arm_moments(_labels(spark, base_dir))
