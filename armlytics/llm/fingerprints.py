@@ -16,6 +16,8 @@ from armlytics.llm.tables import materialise
 
 #: Documents in a group of neighbouring ids.
 GROUP = 2000
+#: Stretches with about equally many ids, however uneven these are.
+STRETCHES = 1000
 
 
 def with_syncmers(documents: DataFrame, text: str, name: str) -> DataFrame:
@@ -52,18 +54,29 @@ def printed(anchors: str) -> Column:
     return F.array_join(F.transform(anchors, lambda x: F.concat(F.lpad(F.hex(x["place"]), 8, "0"), F.lpad(F.hex(x["hash"]), 16, "0"))), "")
 
 
+def _group_of(documents: DataFrame, low: int, high: int, n: int) -> Column:
+    """The number of a document's group; it rises with ``doc_id``."""
+    stretches = min(STRETCHES, -(-n // GROUP))
+    parts = -(-n // (stretches * GROUP))
+    quantiles = documents.agg(F.percentile_approx("doc_id", [i / stretches for i in range(stretches)])).first()[0]
+    borders = [*sorted({low, *quantiles}), high + 1]
+    stretch = F.size(F.filter(F.lit(borders), lambda border: border <= F.col("doc_id")))
+    start, end = F.get(F.lit(borders), stretch - 1), F.get(F.lit(borders), stretch)
+    return stretch * parts + F.least(F.floor((F.col("doc_id") - start) / (end - start) * parts), F.lit(parts - 1))
+
+
 def with_next(documents: DataFrame, columns: list[str]) -> DataFrame:
     """Add ``next_<column>`` from the document with the next smaller ``doc_id``; the last is followed by the first.
 
     Documents are dealt by id into groups of about ``GROUP``, and the first
     document of each group is also sent to the group before it. So no task needs
-    more than a group, except for one that sees a row for each group.
+    more than a group, except for one that sees a row for each group. Uneven ids
+    make uneven groups only within a stretch between two quantiles.
     """
     low, high, n = documents.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
     if not n:
         return documents.select("*", *(F.col(c).alias(f"next_{c}") for c in columns))
-    width = max(1, -(-(high - low + 1) // -(-n // GROUP)))
-    group = F.floor((F.col("doc_id") - low) / width)
+    group = _group_of(documents, low, high, n)
     heads = documents.groupBy(group.alias("of")).agg(F.max("doc_id").alias("head"))
     above = Window.orderBy("of")
     guests = materialise(heads.select("head", F.coalesce(F.lead("of").over(above), F.min("of").over(Window.partitionBy())).alias("visits")), "heads")

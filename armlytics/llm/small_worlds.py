@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from armlytics.llm.components import connected_components
+from armlytics.operators.components import connected_components
 from armlytics.llm.tables import materialise
 from armlytics.llm.text import mix64
 
@@ -149,9 +149,14 @@ class SmallWorld:
 
     def _audit(self) -> None:
         """Widen the beam until searches for a sample of the nodes find what comparing all nodes finds."""
-        sample = self.points[:: max(1, len(self.points) // BATCH)][:BATCH]
-        true = (sample @ self.points.T >= MIN_COSINE).sum()
-        while self.width < len(self.points) and len(self.within(sample, MIN_COSINE)[0]) < MIN_RECALL * true:
+        step = max(1, len(self.points) // BATCH)
+        sample = self.points[::step][:BATCH]
+        # Every node finds itself, so that says nothing about the search.
+        true = (sample @ self.points.T >= MIN_COSINE).sum() - len(sample)
+        while self.width < len(self.points):
+            query, node = self.within(sample, MIN_COSINE)
+            if (node != query * step).sum() >= MIN_RECALL * true:
+                break
             self.width *= 2
 
 
@@ -183,14 +188,14 @@ def _roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
             return root
 
 
-def look_up(least: float, parts: int):
+def look_up(least: float):
     """Search a part of one shard's vectors in another shard: links per vector, and enough pairs to connect them."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                ids, other = np.frombuffer(row.ids, np.int64)[row.part :: parts], np.frombuffer(row.other_ids, np.int64)
-                mine = _unit(np.frombuffer(row.vectors).reshape(-1, row.dimensions)[row.part :: parts])
+                ids, other = np.frombuffer(row.ids, np.int64), np.frombuffer(row.other_ids, np.int64)
+                mine = _unit(np.frombuffer(row.vectors).reshape(-1, row.dimensions))
                 theirs = _unit(np.frombuffer(row.other_vectors).reshape(-1, row.dimensions))
                 levels = [np.frombuffer(x, np.int32).reshape(-1, DEGREE).astype(np.int64) for x in row.other_links]
                 query, node = SmallWorld(theirs.astype(np.float32), levels, row.other_width).within(mine.astype(np.float32), least - 1e-5)
@@ -233,9 +238,13 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, shard_size:
         ), "shards",
     )
     other = shards.select("label", "dimensions", *(F.col(c).alias(f"other_{c}") for c in ("ids", "copies", "vectors", "links", "width")))
-    tasks = shards.select("label", "dimensions", "ids", "vectors", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")).join(other, ["label", "dimensions"])
+    # Each task gets only the vectors that it looks up; ids and components are eight bytes long.
+    size = F.ceil(F.octet_length("ids") / 8 / parts).cast("int") * 8
+    piece = lambda column, part, width: F.substr(column, part * size * width + 1, size * width)
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda part: F.struct(piece("ids", part, F.lit(1)).alias("ids"), piece("vectors", part, F.col("dimensions")).alias("vectors")))
+    tasks = shards.select("label", "dimensions", F.inline(pieces)).where(F.octet_length("ids") > 0).join(other, ["label", "dimensions"])
     found = materialise(
-        tasks.repartition(F.xxhash64("label", "part", "ids", "other_ids")).mapInPandas(look_up(min_cosine, parts), "vec_id long, links long, tied_to long"), "links"
+        tasks.repartition(F.xxhash64("label", "ids", "other_ids")).mapInPandas(look_up(min_cosine), "vec_id long, links long, tied_to long"), "links"
     )
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("tied_to").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))

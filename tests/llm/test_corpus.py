@@ -16,7 +16,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from armlytics.llm import bpe, context_tree, fingerprints, language, licenses, mixing, near_duplicates, small_worlds, toxicity, url_templates
-from armlytics.llm.components import connected_components
 
 LOWER = {c: c + 32 for c in range(65, 91)}
 COLUMNS = "doc_id long, text string, lang string, source string, score double, rare int"
@@ -144,12 +143,6 @@ def test_edited_copies_of_a_very_common_text(spark):
     assert {i: r.class_id for i, r in got.items()} == {i: i if i >= 200 else 0 for i, _ in rows}
 
 
-def test_components_of_a_chain(spark):
-    links = spark.range(1, 60).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 100L, 101L"))
-    got = {r.node: r.component for r in connected_components(links).collect()}
-    assert got == {i: 1 for i in range(1, 61)} | {100: 100, 101: 100}
-
-
 def test_urls(spark):
     urls = [None, "nothing", "http://A.net/x", "https://b.example.net/en/1?q", "http://example.net", "x://notexample.com/de/", "x://a.example.com/de/#f"]
     got = by_id(url_templates.judge_urls(spark.createDataFrame([*enumerate(urls)], "page_id long, url string")))
@@ -164,6 +157,73 @@ def test_a_mostly_blocked_template_is_rejected(spark):
     assert [tuple(r) for r in url_templates.rejected_shapes(judged).collect()] == [("h", "/ads/#")]
 
 
+def plain_templates(shapes, many, min_share):
+    """The template of each shape of one host, from ``{shape: (urls, judged, blocked)}``."""
+    done = {}
+
+    def grow(prefix, endings):
+        if len({tuple(rest) for rest, _ in endings}) <= many:
+            done.update({shape: "/".join([*prefix, *rest]) for rest, shape in endings})
+            return
+        groups = {}
+        for rest, shape in endings:
+            groups.setdefault(rest[0] if rest else None, []).append((rest[1:], shape))
+        sums = {segment: [sum(shapes[shape][i] for _, shape in part) for i in range(3)] for segment, part in groups.items() if segment is not None}
+        urls, judged, blocked = (sum(x[i] for x in sums.values()) for i in range(3))
+        merged = {}
+        for segment, part in groups.items():
+            name = segment
+            if segment is not None and len(sums) > many and sums[segment][0] < min_share * urls:
+                n, share = sums[segment][1], blocked / judged if judged else 0
+                if not n or abs(sums[segment][2] / n - share) <= 1.96 * math.sqrt(share * (1 - share) / n):
+                    name = "*"
+            merged.setdefault(name, []).extend(part)
+        for name, part in merged.items():
+            grow(prefix if name is None else [*prefix, name], part)
+
+    grow([""], [(shape.removeprefix("/").replace("*", "%2A").split("/"), shape) for shape in shapes])
+    return done
+
+
+def test_path_templates(spark):
+    # Made-up hosts: users with pages of their own, a few sections, one deep path that all share, and odd paths.
+    rng = np.random.default_rng(3)
+    rows = [("big", f"/u/{name}/{page}", verdict) for name in map("n{}".format, range(90)) for page in ("home", "ads/x")[: 1 + rng.integers(2)]
+            for verdict in rng.choice(["block", "allow", ""], size=rng.integers(1, 4), p=[0.5, 0.2, 0.3] if name[-1] != "7" else [0, 1, 0])]
+    rows += [("big", path, "") for path in ("", "/", "//", "/u", "/u/*", "/u/*/home", "/about", "/u//home") for _ in range(5)]
+    rows += [("deep", "/a" * 400 + f"/{i}x/end", "block" if i < 20 else "") for i in range(30)] + [("small", f"/{x}/1", "block" if x == "de" else "") for x in ("de", "fr", "es")]
+    judged = spark.createDataFrame(rows, "host string, shape string, verdict string").selectExpr("host", "shape", "nullif(verdict, '') AS verdict")
+    got = {(r.host, r.shape): r.template for r in url_templates.path_templates(judged, 20, 0.05).collect()}
+    expected = {}
+    for host in ("big", "deep", "small"):
+        counts = {}
+        for _, shape, verdict in (r for r in rows if r[0] == host):
+            old = counts.get(shape, (0, 0, 0))
+            counts[shape] = (old[0] + 1, old[1] + (verdict != ""), old[2] + (verdict == "block"))
+        expected |= {(host, shape): t for shape, t in plain_templates(counts, 20, 0.05).items()}
+    assert got == expected
+    assert got["big", "/u/n1/home"] == "/u/*/home" and got["small", "/de/1"] == "/de/1"
+    rejected = {tuple(r) for r in url_templates.rejected_shapes(judged, min_share=0.05).collect()}
+    assert {(h, s) for h, s in rejected if h != "big"} == {("deep", "/a" * 400 + f"/{i}x/end") for i in range(30)}
+
+
+def test_few_pages_are_not_blocked_for_their_neighbours(spark):
+    urls = [f"http://{host}.example.com/{lang}/{i}" for host in ("blog", "www") for lang in ("de", "fr", "es", "en") for i in range(3)] * 2
+    pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate([*urls, "http://blog.example.com/" + "fr/" * 5000])], "page_id long, url string, host string")
+    got = by_id(url_templates.judge_urls(pages))
+    assert all(got[i].verdict == ("block" if "/de/" in u else "allow") for i, u in enumerate(urls)) and got[len(urls)].verdict == "allow"
+    assert url_templates.judge_urls(pages.limit(0)).count() == 0
+
+
+def test_a_far_off_id_fills_no_group(spark):
+    rows = spark.range(20_000).union(spark.sql("SELECT 1L << 60")).withColumnRenamed("id", "doc_id")
+    group = fingerprints._group_of(rows, 0, 1 << 60, 20_001)
+    sizes = [r["count"] for r in rows.groupBy(group.alias("group")).count().collect()]
+    assert max(sizes) <= 2 * fingerprints.GROUP
+    following = {r.doc_id: r.next_doc_id for r in fingerprints.with_next(rows, ["doc_id"]).collect()}
+    assert following == {1 << 60: 19_999, 0: 1 << 60} | {i: i - 1 for i in range(1, 20_000)}
+
+
 def test_license_phrases(spark, odd):
     texts = ["CC-BY cc by, mit license", "GNU General\nPublic license", "", None, "by cc", "cc by cc by",
              "Permission is hereby granted, free of charge, to any person who is obtaining a copy of this software and associated documentation files"]
