@@ -43,10 +43,27 @@ def with_syncmers(documents: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def likeness(a: str, b: str) -> Column:
-    """Jaccard similarity of the kept runs of two texts."""
-    left, right = F.col(a)["hash"], F.col(b)["hash"]
-    return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+def likeness(documents: DataFrame, a: str, b: str, name: str) -> DataFrame:
+    """Add column ``name``: the share of the anchors of ``a`` and ``b`` that line up.
+
+    The first, the middle and the last hash that both hold each give a shift
+    between the texts, by where they first stand. An anchor lines up if the other
+    text has the same hash at its place under one of these shifts. So chance
+    repeats of a phrase hardly count, and a text with a passage put in or taken
+    out still matches on both sides of it.
+    """
+    shared, shifts, lined = (f"{name}_{part}" for part in ("shared", "shifts", "lined"))
+    first_place = lambda anchors, x: F.get(F.col(anchors)["place"], (F.array_position(F.col(anchors)["hash"], x) - 1).cast("int"))
+    moved = lambda anchors, shift: F.transform(anchors, lambda x: F.xxhash64(x["place"] + shift, x["hash"]))
+    at = lambda share: F.get(shared, F.floor((F.size(shared) - 1) * share).cast("int"))
+    matched = F.size(lined)
+    return (
+        documents.withColumn(shared, F.array_intersect(F.col(a)["hash"], F.col(b)["hash"]))
+        .withColumn(shifts, F.when(F.size(shared) > 0, F.array_distinct(F.transform(F.array(at(0.0), at(0.5), at(1.0)), lambda x: first_place(a, x) - first_place(b, x)))))
+        .withColumn(lined, F.array_distinct(F.flatten(F.transform(F.coalesce(shifts, F.array().cast("array<int>")), lambda s: F.array_intersect(moved(a, F.lit(0)), moved(b, s))))))
+        .withColumn(name, matched / (F.size(a) + F.size(b) - matched))
+        .drop(shared, shifts, lined)
+    )
 
 
 def printed(anchors: str) -> Column:
@@ -102,9 +119,10 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
         "doc_id", "hashes", "next_hashes", F.length("text").cast("long").alias("n_chars"),
         F.concat(F.substring("text", F.lit(1), F.length("text") - cut), F.substring("next_text", F.lit(1), cut)).alias("edited"),
     )
-    return with_syncmers(edited, "edited", "edited_hashes").select(
+    compared = likeness(with_syncmers(edited, "edited", "edited_hashes"), "hashes", "edited_hashes", "near_edited")
+    return likeness(compared, "hashes", "next_hashes", "near_next").select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), printed("hashes").alias("fingerprint"),
-        printed("edited_hashes").alias("edited_fingerprint"), likeness("hashes", "edited_hashes").alias("near_edited"), likeness("hashes", "next_hashes").alias("near_next"),
+        printed("edited_hashes").alias("edited_fingerprint"), "near_edited", "near_next",
     )
 
 

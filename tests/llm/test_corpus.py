@@ -264,6 +264,24 @@ def test_long_texts_keep_all_anchors(spark):
     assert a != edited and len(a.keys() ^ edited.keys()) <= 10
 
 
+def test_likeness_lines_anchors_up(spark):
+    # Made up: a text, itself with ten words put in, the same sentences in another order, and another text.
+    rng = np.random.default_rng(2)
+    words = [f"w{i}" for i in rng.integers(0, 5000, 900)]
+    texts = [words, words[:450] + ["new"] * 10 + words[450:], [w for i in rng.permutation(90) for w in words[i * 10 : i * 10 + 10]], [f"v{w}" for w in words]]
+    rows = spark.createDataFrame([(i, " ".join(words), " ".join(t)) for i, t in enumerate(texts)], "doc_id long, a string, b string")
+    anchored = fingerprints.with_syncmers(fingerprints.with_syncmers(rows, "a", "left"), "b", "right")
+    got = fingerprints.likeness(anchored, "left", "right", "near").orderBy("doc_id").collect()
+    for r in got:
+        a, b = ({x["hash"]: x["place"] for x in reversed(side)} for side in (r.left, r.right))
+        both = [h for h in dict.fromkeys(x["hash"] for x in r.left) if h in b]
+        shifts = {a[h] - b[h] for h in (both[0], both[(len(both) - 1) // 2], both[-1])} if both else set()
+        here, there = {(x["place"], x["hash"]) for x in r.left}, [(x["place"], x["hash"]) for x in r.right]
+        lined = here & {(place + shift, h) for place, h in there for shift in shifts}
+        assert r.near == pytest.approx(len(lined) / (len(r.left) + len(r.right) - len(lined)))
+    assert got[0].near == 1 and got[1].near > 0.9 and got[2].near < 0.1 and got[3].near == 0
+
+
 def test_fingerprints(odd, none):
     got = by_id(fingerprints.fingerprint_documents(odd))
     texts = [t or "" for t in ODD][::-1]
