@@ -42,14 +42,19 @@ SEGMENT_MOMENTS = T.StructType([
 ])
 
 
+#: Files of about this many bytes in all make up a micro-batch. Each one reads the static tables and
+#: commits all partitions of the state anew, so a backlog of many files must not become as many micro-batches.
+MICRO_BATCH_SIZE = 16 << 30
+
+
 def order_stream(spark: SparkSession, source: str, base_path: str | None = None,
-                 files_per_trigger: int = 1) -> DataFrame:
+                 batch_size: int = MICRO_BATCH_SIZE) -> DataFrame:
     """Orders read as a stream from Parquet files at ``source`` (a folder or a glob).
 
-    Files are taken oldest first, ``files_per_trigger`` per micro-batch, and
+    Files are taken oldest first, about ``batch_size`` bytes of them per micro-batch, and
     each row carries ``_arrival`` (file path, row index) for ordering.
     """
-    reader = spark.readStream.schema(schemas.ORDERS).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schemas.ORDERS).option("maxBytesPerTrigger", batch_size)
     if base_path:
         reader = reader.option("basePath", base_path)
     df = reader.parquet(source)

@@ -1,7 +1,9 @@
 """Streams end equal to the batch results and survive a restart without double counting."""
 
+import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from armlytics.operators import enrich, metrics, segments, upsert
@@ -25,7 +27,7 @@ def test_stream_kpis_restart_and_match_batch(spark, scratch):
     src = _copy_orders(spark, base, f"{scratch}/src", 3)
     ab = read_table(spark, base, "ab_test_ref")
     for _ in range(2):   # the second run resumes from the checkpoint and must add nothing
-        streams.arm_kpis_stream(streams.order_stream(spark, src), ab, f"{scratch}/kpis", f"{scratch}/ck")
+        streams.arm_kpis_stream(streams.order_stream(spark, src, batch_size=1), ab, f"{scratch}/kpis", f"{scratch}/ck")
     got = streams.arm_kpis_result(spark, f"{scratch}/kpis")
     joined = enrich.join_assignments(read_table(spark, base, "delivery_orders"), ab)
     expected = joined.groupBy("is_target").agg(F.count("*").alias("orders"),
@@ -82,7 +84,8 @@ def test_hourly_streams(spark):
 def test_stream_upsert_over_several_files(spark, scratch):
     base = data_dir("odd")
     src = _copy_orders(spark, base, f"{scratch}/src", 4)
-    streams.upsert_orders_stream(streams.order_stream(spark, src), f"{scratch}/t", f"{scratch}/ck")
+    streams.upsert_orders_stream(streams.order_stream(spark, src, batch_size=1), f"{scratch}/t", f"{scratch}/ck")
+    assert len(glob.glob(f"{scratch}/ck/commits/[0-9]*")) >= 4
     got = streams.latest_orders(spark, f"{scratch}/t")
     files = spark.read.schema(streams.schemas.ORDERS).parquet(src)
     batch = upsert.upsert_orders_latest(spark, files, f"{scratch}/b")
@@ -153,3 +156,20 @@ def test_enrich_stream_appends_each_row_once_across_restarts(spark, scratch):
 def test_orders_a_microsecond_apart_have_different_digests(spark):
     rows = spark.sql("SELECT explode(array(TIMESTAMP'2019-01-01 00:00:00.000001', TIMESTAMP'2019-01-01 00:00:00.000002')) AS at")
     assert rows.select(streams.row_digest(["at"])).distinct().count() == 2
+
+
+def _micro_batches(spark, scratch, query):
+    """The most micro-batches that a stream of ``query`` needs for a backlog of four small files in each streamed table."""
+    for name in ("delivery_orders", "coupon_redemptions", "ab_test_ref", "merchants", "consumers"):
+        table = read_table(spark, data_dir("sf0.001"), name)
+        table.repartition(4 if name in ("delivery_orders", "coupon_redemptions") else 1).write.parquet(f"{scratch}/in/{name}.parquet")
+    query(spark, f"{scratch}/in", f"{scratch}/out").count()
+    commits = glob.glob(f"{scratch}/out/_checkpoint/**/commits", recursive=True)
+    return max(len(glob.glob(f"{c}/[0-9]*")) for c in commits)
+
+
+@pytest.mark.parametrize("query", [
+    jobs.stream_arm_kpis,
+])
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch, query):
+    assert _micro_batches(spark, scratch, query) == 1
