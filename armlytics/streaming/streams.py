@@ -93,15 +93,16 @@ def ingest_orders_stream(orders: DataFrame, valid_path: str, quarantine_path: st
     the row itself (items text included), with no time bound, so late copies
     are still caught and nothing valid is ever dropped. The first copy seen is
     the one written. Each output is its own file-sink query with its own
-    checkpoint.
+    checkpoint, and keeps state for its own rows only: copies are all valid or
+    all invalid.
     """
     cols = [f.name for f in schemas.ORDERS.fields]
-    unique = orders.select(*cols).withColumn("_row_digest", row_digest(cols)) \
-        .dropDuplicates(["_row_digest"]).drop("_row_digest")
     valid = is_valid_order()
     queries = []
     for name, cond, path in (("valid", valid, valid_path), ("quarantine", ~valid, quarantine_path)):
-        w = (unique.where(cond).writeStream.format("parquet").option("path", path)
+        unique = orders.select(*cols).where(cond).withColumn("_row_digest", row_digest(cols)) \
+            .dropDuplicates(["_row_digest"]).drop("_row_digest")
+        w = (unique.writeStream.format("parquet").option("path", path)
              .option("checkpointLocation", f"{checkpoint_dir}/{name}").outputMode("append"))
         queries.append(_run(w, available_now))
     return queries

@@ -132,6 +132,9 @@ def test_ingest_stream_survives_restart_with_repeats(spark, scratch):
     assert_same_rows(spark.read.parquet(out).collect(), expected.collect())
     bad = orders.dropDuplicates().where(~streams.is_valid_order())
     assert spark.read.parquet(q).count() == bad.count()
+    # The state of each output holds its own rows only.
+    for name, rows in (("valid", expected), ("quarantine", bad)):
+        assert spark.read.format("statestore").load(f"{ck}/{name}").count() == rows.count()
 
 
 def test_enrich_stream_appends_each_row_once_across_restarts(spark, scratch):
@@ -168,8 +171,9 @@ def _micro_batches(spark, scratch, query):
     return max(len(glob.glob(f"{c}/[0-9]*")) for c in commits)
 
 
-@pytest.mark.parametrize("query", [
-    jobs.stream_arm_kpis,
+@pytest.mark.parametrize("query, batches", [
+    (jobs.stream_arm_kpis, 1),
+    (jobs.stream_orders_ingest, 1),
 ])
-def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch, query):
-    assert _micro_batches(spark, scratch, query) == 1
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch, query, batches):
+    assert _micro_batches(spark, scratch, query) == batches
