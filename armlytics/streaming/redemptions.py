@@ -8,14 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from armlytics import schemas
 from armlytics.operators.common import AMOUNT
+from armlytics.streaming.streams import MICRO_BATCH_SIZE
 
 #: A coupon use with the customer and amount of its order.
 MATCH = T.StructType([*schemas.COUPON_REDEMPTIONS.fields, schemas.ORDERS["customer_id"], schemas.ORDERS[AMOUNT]])
 
 
-def file_stream(spark: SparkSession, source: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A table's Parquet files at ``source`` (a folder or a glob) as a stream, some files in each micro-batch."""
-    return spark.readStream.schema(schemas.INPUTS[table]).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+def file_stream(spark: SparkSession, source: str, table: str, batch_size: int = MICRO_BATCH_SIZE) -> DataFrame:
+    """A table's Parquet files at ``source`` (a folder or a glob) as a stream, about ``batch_size`` bytes of them in each micro-batch."""
+    return spark.readStream.schema(schemas.INPUTS[table]).option("maxBytesPerTrigger", batch_size).parquet(source)
 
 
 def redeemed_orders_stream(redemptions: DataFrame, orders: DataFrame, table_path: str, checkpoint_dir: str,

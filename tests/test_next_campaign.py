@@ -25,7 +25,7 @@ def test_matches_once_whichever_side_comes_first(spark, scratch, late):
         (first if name == late else df).repartition(3).write.parquet(f"{scratch}/{name}")
 
     def run():
-        streams = (file_stream(spark, f"{scratch}/{name}", name) for name in tables)
+        streams = (file_stream(spark, f"{scratch}/{name}", name, batch_size=1) for name in tables)
         redeemed_orders_stream(*streams, f"{scratch}/matches", f"{scratch}/checkpoint")
         return spark.read.schema(MATCH).parquet(f"{scratch}/matches").collect()
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from armlytics.operators import enrich, metrics, segments, upsert
-from armlytics.plans import jobs
+from armlytics.plans import coupon_jobs, jobs
 from armlytics.sources.tables import read_inputs, read_table
 from armlytics.streaming import streams
 from conftest import data_dir
@@ -174,6 +174,7 @@ def _micro_batches(spark, scratch, query):
 @pytest.mark.parametrize("query, batches", [
     (jobs.stream_arm_kpis, 1),
     (jobs.stream_orders_ingest, 1),
+    (coupon_jobs.stream_redeemed_orders, 1),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch, query, batches):
     assert _micro_batches(spark, scratch, query) == batches
