@@ -176,6 +176,7 @@ def _micro_batches(spark, scratch, query):
     (jobs.stream_orders_ingest, 1),
     (coupon_jobs.stream_redeemed_orders, 1),
     (jobs.stream_segment_moments, 1),
+    (jobs.stream_watermarked_hourly_orders, 2),  # one more without orders writes the hours that are now closed
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch, query, batches):
     assert _micro_batches(spark, scratch, query) == batches
