@@ -180,6 +180,7 @@ def _micro_batches(spark, scratch, query):
     (jobs.stream_hourly_arm_orders, 1),
     (jobs.stream_conversion_by_arm, 1),
     (jobs.stream_enrich_orders, 1),
+    (jobs.stream_upsert_orders, 1),
 ])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch, query, batches):
     assert _micro_batches(spark, scratch, query) == batches
