@@ -42,10 +42,12 @@ class Rarity:
 
     shares: np.ndarray
 
-    def weights(self, shingle: np.ndarray) -> np.ndarray:
+    def share(self, shingle: np.ndarray) -> np.ndarray:
         slots = [(shingle >> np.uint64(16 * row)) & np.uint64((1 << _SKETCH_BITS) - 1) for row in range(len(self.shares))]
-        share = np.minimum.reduce([row[slot] for row, slot in zip(self.shares, slots, strict=True)])
-        return -np.log(np.clip(share, RAREST, 0.5))
+        return np.minimum.reduce([row[slot] for row, slot in zip(self.shares, slots, strict=True)])
+
+    def weights(self, shingle: np.ndarray) -> np.ndarray:
+        return -np.log(np.clip(self.share(shingle), RAREST, 0.5))
 
 
 def _bags(data: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -126,14 +128,19 @@ def plain_bands(text: np.ndarray, shingle: np.ndarray, texts: int) -> np.ndarray
 
 
 def _signatures(documents: DataFrame, rarity: Rarity) -> DataFrame:
-    """``(doc_id, digest, bands)``: a digest of the exact text, NULL for NULL, and its band hashes."""
+    """``(doc_id, digest, bands, kinds, weight)`` of each text.
+
+    That is a digest of the exact text, NULL for NULL, its band hashes, and the
+    number and total weight of its distinct shingles.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(rarity)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, borders in chunks(text_column(batch)):
                 text, grams, count = _bags(data, borders)
-                weighted = sample_bands(text, grams, count * shared.value.weights(grams), end - row)
+                weight = count * shared.value.weights(grams)
+                weighted = sample_bands(text, grams, weight, end - row)
                 bands = np.concatenate((weighted, plain_bands(text, grams, end - row)), axis=1)
                 used = np.append(0, np.cumsum(bands.any(axis=1) * bands.shape[1]))
                 digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(borders[:-1], borders[1:], strict=True)]
@@ -142,10 +149,12 @@ def _signatures(documents: DataFrame, rarity: Rarity) -> DataFrame:
                     "doc_id": batch.column("doc_id").slice(row, end - row),
                     "digest": pa.array(digests, pa.binary(), mask=missing),
                     "bands": pa.ListArray.from_arrays(pa.array(used, pa.int32()), pa.array(signed(bands[bands.any(axis=1)].ravel()))),
+                    "kinds": np.bincount(text, minlength=end - row),
+                    "weight": np.bincount(text, weight, end - row).astype(float),
                 })
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, digest binary, bands array<long>")
+    return documents.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, digest binary, bands array<long>, kinds long, weight double")
 
 
 def _similar(pairs: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
@@ -203,6 +212,64 @@ def _link_to_leaders(open_rows: DataFrame, texts: DataFrame, rarity: Rarity, min
     return links
 
 
+def _telling_shingles(texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
+    """``(doc, shingle)``: the rarest shingles of ``texts(doc, text)``, of which two similar texts share at least one.
+
+    All texts order their shingles alike, rarest first. What two similar texts share
+    makes up at least ``min_similarity`` of each, by number or by weight, so the
+    first shingle they share has at least that much of its text from itself on.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(rarity)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, end, data, borders in chunks(text_column(batch)):
+                text, grams, count = _bags(data, borders)
+                order = np.lexsort((grams, shared.value.share(grams), text))
+                text, grams, weight = text[order], grams[order], (count * shared.value.weights(grams))[order]
+                telling = np.zeros(len(text), bool)
+                for size in (np.ones(len(text)), weight):
+                    total = np.bincount(text, size, end - row)
+                    before = np.cumsum(size) - size - (np.cumsum(total) - total)[text]
+                    # Sums of weights are rounded.
+                    telling |= total[text] - before >= min_similarity * (1 - 1e-6) * total[text]
+                yield pa.record_batch({"doc": batch.column("doc").slice(row, end - row).take(pa.array(text[telling])), "shingle": pa.array(signed(grams[telling]))})
+
+    return texts.select("doc", "text").mapInArrow(select, f"doc {texts.schema['doc'].dataType.simpleString()}, shingle long")
+
+
+def _link_the_rest(members: DataFrame, links: DataFrame | None, texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between all similar documents that share a bucket of ``members`` and that ``links`` leave apart.
+
+    A bucket may hold very many unlike texts with a passage in common, so only
+    those are compared that also share one of their rarest shingles, as all similar texts do.
+    """
+    rows = members.select("bucket", "doc", "kinds", "weight")
+    if links is None:
+        rows = rows.withColumn("part", F.col("doc"))
+    else:
+        groups = materialise(connected_components(links), "groups")
+        rows = rows.join(groups, rows.doc == groups.node, "left").select(*rows.columns, F.coalesce("component", "doc").alias("part"))
+    rows = materialise(rows, "parted-members")
+
+    def apart(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(rows.groupBy(key).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(key), key)
+
+    docs = materialise(apart(rows, "bucket").select("doc", "part", "kinds", "weight").distinct(), "apart")
+    telling = _telling_shingles(texts.select(F.col("doc_id").alias("doc"), "text").join(docs.select("doc"), "doc"), rarity, min_similarity)
+    telling = materialise(apart(materialise(telling.join(docs, "doc"), "telling-shingles"), "shingle"), "shared-shingles")
+    a, b = telling.alias("a"), telling.alias("b")
+    # One text cannot be similar to another with far more shingles, by number and by weight.
+    alike = [F.least(f"a.{size}", f"b.{size}") >= min_similarity * (1 - 1e-6) * F.greatest(f"a.{size}", f"b.{size}") for size in ("kinds", "weight")]
+    pairs = materialise(
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") < F.col("b.part")) & (alike[0] | alike[1]))
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct(), "pairs-apart"
+    )
+    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return materialise(_similar(with_both, rarity, min_similarity), "links")
+
+
 def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``(doc_id, class_id, kept)`` for ``documents(doc_id, text)``: near-duplicates share a class.
 
@@ -210,16 +277,17 @@ def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIM
     Equal texts always share a class, and one of them stands for all from then
     on. The documents that share one of a few bands are compared with a leader
     among them, which links most families. In every band, one document of each
-    group found so far is then compared in the same way. NULL texts are alone in their
+    group found so far is then compared in the same way. In the end all documents that
+    share a band but are still in different classes are compared with each other. NULL texts are alone in their
     class; texts without words match exact copies only.
     """
     rarity = learn_rarity(documents)
     signed_texts = materialise(_signatures(documents, rarity), "signatures")
     originals = materialise(
-        signed_texts.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("original"), F.any_value("bands").alias("bands")), "originals"
+        signed_texts.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("original"), *(F.any_value(c).alias(c) for c in ("bands", "kinds", "weight"))), "originals"
     )
-    banded = originals.select(F.col("original").alias("doc"), F.posexplode("bands").alias("band", "hash")).select(
-        "doc", "band", F.xxhash64("band", "hash").alias("bucket")
+    banded = originals.select(F.col("original").alias("doc"), "kinds", "weight", F.posexplode("bands").alias("band", "hash")).select(
+        "doc", "kinds", "weight", "band", F.xxhash64("band", "hash").alias("bucket")
     )
     shared = materialise(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = materialise(banded.join(shared, "bucket"), "members")
@@ -237,11 +305,9 @@ def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIM
         ).drop("group")
     more = _link_to_leaders(everyone, texts, rarity, min_similarity)
     links = more if links is None else links if more is None else links.union(more)
-    if links is None:
-        classes = originals.select("digest", F.col("original").alias("class_id"))
-    else:
-        groups = materialise(connected_components(links), "classes")
-        classes = originals.join(groups, originals.original == groups.node, "left").select("digest", F.coalesce("component", "original").alias("class_id"))
+    rest = _link_the_rest(members, links, texts, rarity, min_similarity)
+    groups = materialise(connected_components(rest if links is None else links.union(rest)), "classes")
+    classes = originals.join(groups, originals.original == groups.node, "left").select("digest", F.coalesce("component", "original").alias("class_id"))
     return signed_texts.select("doc_id", "digest").join(materialise(classes, "classes"), "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("class_id", "doc_id") == F.col("doc_id")).alias("kept")
     )
