@@ -5,6 +5,7 @@ import datetime as dt
 import decimal
 import io
 import math
+import random
 
 
 def _norm(v):
@@ -89,3 +90,15 @@ def plan_text(df, mode=None):
     with contextlib.redirect_stdout(buf):
         df.explain(mode)
     return buf.getvalue()
+
+
+def edited_versions() -> list[tuple[int, str]]:
+    """``(doc_id, text)`` of 12 made-up texts in 25 versions each, every one with 5 of 300 words changed from the one before."""
+    draw, rows = random.Random(4), []
+    for _ in range(12):
+        words = [f"w{draw.randrange(10**6)}" for _ in range(300)]
+        for _ in range(25):
+            rows.append((len(rows), " ".join(words)))
+            for at in draw.sample(range(300), 5):
+                words[at] = f"w{draw.randrange(10**6)}"
+    return rows

@@ -3,7 +3,6 @@
 import hashlib
 import math
 import os
-import random
 import re
 import struct
 from collections import Counter
@@ -12,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 from conftest import data_dir
+from helpers import edited_versions
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -128,13 +128,7 @@ def test_near_duplicates(odd, none):
 
 def test_no_link_of_a_chain_of_versions_is_lost(spark):
     """Made-up texts, each edited from the one before: most are near their neighbours only, not a common leader."""
-    draw, rows = random.Random(4), []
-    for _ in range(12):
-        words = [f"w{draw.randrange(10**6)}" for _ in range(300)]
-        for _ in range(25):
-            rows.append((len(rows), " ".join(words)))
-            for at in draw.sample(range(300), 5):
-                words[at] = f"w{draw.randrange(10**6)}"
+    rows = edited_versions()
     got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     bags = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in (text.split() for _, text in rows)]
     near = [(a, b) for a, x in enumerate(bags) for b, y in enumerate(bags[:a]) if len(x & y) >= 0.82 * len(x | y)]

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from conftest import data_dir
+from helpers import edited_versions
 
 
 def test_stages(spark, scratch):
@@ -24,6 +25,21 @@ def test_empty_corpus(spark, scratch):
         assert docs.count() == 0
 
 
+def test_one_document_stays_of_each_chain_of_near_duplicates(spark):
+    rows = edited_versions()
+    docs = corpus_pipeline.without_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    kept = {r.doc_id for r in docs.select("doc_id").collect()}
+    bags = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in (text.split() for _, text in rows)]
+    # Each version was made from the one before it; a chain ends where the two are not similar.
+    chain, chains = [0], []
+    for a, b in zip(range(len(rows)), range(1, len(rows)), strict=False):
+        if len(bags[a] & bags[b]) < 0.82 * len(bags[a] | bags[b]):
+            chains.append(chain)
+            chain = []
+        chain.append(b)
+    assert all(len(kept.intersection(c)) <= 1 for c in [*chains, chain])
+
+
 def test_mix_keeps_columns_of_any_name(spark):
     # Made up: names that the mix itself could use, a NULL source, and empty texts.
     rows = [(i, "w " * (i % 9), None if i % 3 else "a", i, -i, "x") for i in range(300)]
