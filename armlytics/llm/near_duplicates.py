@@ -15,7 +15,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from armlytics.llm.tables import materialise
 from armlytics.llm.text import WORD, Words, chunks, mix64, shingles, signed, text_column
@@ -25,8 +25,6 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: A pair of similarity 0.8, weighted or plain, shares one of that kind's 14 bands of 4 samples with a chance of 99.9%.
 BANDS, BAND_SAMPLES = 14, 4
-#: Bands of each kind that are compared first.
-FIRST_BANDS = 2
 #: Shingles in fewer than this share of the documents count as equally rare.
 RAREST = 1e-2
 _SKETCH_BITS = 16
@@ -186,88 +184,84 @@ def _similar(pairs: DataFrame, rarity: Rarity, min_similarity: float) -> DataFra
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(verify, f"a {kind}, b {kind}")
 
 
-def _link_to_leaders(open_rows: DataFrame, texts: DataFrame, rarity: Rarity, min_similarity: float, rounds: int | None = None) -> DataFrame | None:
-    """Links ``(a, b)`` found by comparing the documents of each bucket of ``open_rows(bucket, doc, meets)`` with a leader.
+def _compared(pairs: DataFrame, texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
+    """The similar ones of ``pairs(a, b)``, whose texts are in ``texts(doc_id, text)``."""
+    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+    return materialise(_similar(with_both, rarity, min_similarity), "links")
 
-    The leader is the document that meets most others. Those that it doesn't
-    link are compared with a fresh one, until a round links nothing or ``rounds``
-    are over. None if nothing is linked.
-    """
-    links = None
-    open_rows = materialise(open_rows, "open-members")
-    lead = F.max_by("doc", F.struct("meets", -F.col("doc"))).alias("lead")
-    while rounds != 0:
-        leads = materialise(open_rows.groupBy("bucket").agg(lead, F.count("*").alias("size")).where("size > 1"), "leads")
-        met = materialise(open_rows.join(leads, "bucket").where("doc <> lead").select("bucket", "doc", "lead", "meets"), "met")
-        pairs = met.select(F.col("doc").alias("a"), F.col("lead").alias("b")).distinct()
-        with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        found = materialise(_similar(with_both, rarity, min_similarity), "links")
-        if not found.limit(1).count():
-            break
-        links = found if links is None else links.union(found)
-        linked = found.select(F.col("a").alias("doc"), F.col("b").alias("lead"))
-        open_rows = materialise(met.join(linked, ["doc", "lead"], "left_anti").select("bucket", "doc", "meets"), "open-members")
-        rounds = None if rounds is None else rounds - 1
-    return links
-
-
-def _telling_shingles(texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
-    """``(doc, shingle)``: the rarest shingles of ``texts(doc, text)``, of which two similar texts share at least one.
-
-    All texts order their shingles alike, rarest first. What two similar texts share
-    makes up at least ``min_similarity`` of each, by number or by weight, so the
-    first shingle they share has at least that much of its text from itself on.
+
+def _link_to_leaders(members: DataFrame, texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between the documents of each bucket of ``members(bucket, doc, meets)`` and a leader.
+
+    The leader is the document that meets most others.
     """
+    leads = materialise(members.groupBy("bucket").agg(F.max_by("doc", F.struct("meets", -F.col("doc"))).alias("lead")), "leads")
+    met = members.join(leads, "bucket").where("doc <> lead").select(F.col("doc").alias("a"), F.col("lead").alias("b")).distinct()
+    return _compared(materialise(met, "met"), texts, rarity, min_similarity)
+
+
+def _weighed_shingles(texts: DataFrame, rarity: Rarity) -> DataFrame:
+    """``(doc, part, shingle, weight)``: the distinct shingles of ``texts(doc, part, text)``."""
     shared = texts.sparkSession.sparkContext.broadcast(rarity)
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, borders in chunks(text_column(batch)):
                 text, grams, count = _bags(data, borders)
-                order = np.lexsort((grams, shared.value.share(grams), text))
-                text, grams, weight = text[order], grams[order], (count * shared.value.weights(grams))[order]
-                telling = np.zeros(len(text), bool)
-                for size in (np.ones(len(text)), weight):
-                    total = np.bincount(text, size, end - row)
-                    before = np.cumsum(size) - size - (np.cumsum(total) - total)[text]
-                    # Sums of weights are rounded.
-                    telling |= total[text] - before >= min_similarity * (1 - 1e-6) * total[text]
-                yield pa.record_batch({"doc": batch.column("doc").slice(row, end - row).take(pa.array(text[telling])), "shingle": pa.array(signed(grams[telling]))})
+                owner = batch.select(["doc", "part"]).slice(row, end - row).take(pa.array(text))
+                yield pa.record_batch({"doc": owner.column("doc"), "part": owner.column("part"), "shingle": signed(grams), "weight": (count * shared.value.weights(grams)).astype(float)})
 
-    return texts.select("doc", "text").mapInArrow(select, f"doc {texts.schema['doc'].dataType.simpleString()}, shingle long")
+    kind = texts.schema["doc"].dataType.simpleString()
+    return texts.select("doc", "part", "text").mapInArrow(weigh, f"doc {kind}, part {kind}, shingle long, weight double")
 
 
-def _link_the_rest(members: DataFrame, links: DataFrame | None, texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
-    """Links ``(a, b)`` between all similar documents that share a bucket of ``members`` and that ``links`` leave apart.
+def _leading_shingles(shingles: DataFrame, docs: DataFrame, min_similarity: float) -> DataFrame:
+    """``(measure, shingle, doc, part, size, rest)``: shingles that may be the first ones that a document shares with a similar one.
 
-    A bucket may hold very many unlike texts with a passage in common, so only
-    those are compared that also share one of their rarest shingles, as all similar texts do.
+    All documents order their shingles alike: those of a single part, then those of
+    few documents, then the others. ``size`` is the number or the weight of a document's
+    shingles, and ``rest`` what remains of it from this shingle on. What two similar texts
+    share makes up at least ``min_similarity`` of each and lies in both rests.
     """
-    rows = members.select("bucket", "doc", "kinds", "weight")
-    if links is None:
-        rows = rows.withColumn("part", F.col("doc"))
-    else:
-        groups = materialise(connected_components(links), "groups")
-        rows = rows.join(groups, rows.doc == groups.node, "left").select(*rows.columns, F.coalesce("component", "doc").alias("part"))
-    rows = materialise(rows, "parted-members")
-
-    def apart(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(rows.groupBy(key).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(key), key)
-
-    docs = materialise(apart(rows, "bucket").select("doc", "part", "kinds", "weight").distinct(), "apart")
-    telling = _telling_shingles(texts.select(F.col("doc_id").alias("doc"), "text").join(docs.select("doc"), "doc"), rarity, min_similarity)
-    telling = materialise(apart(materialise(telling.join(docs, "doc"), "telling-shingles"), "shingle"), "shared-shingles")
-    a, b = telling.alias("a"), telling.alias("b")
-    # One text cannot be similar to another with far more shingles, by number and by weight.
-    alike = [F.least(f"a.{size}", f"b.{size}") >= min_similarity * (1 - 1e-6) * F.greatest(f"a.{size}", f"b.{size}") for size in ("kinds", "weight")]
-    pairs = materialise(
-        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") < F.col("b.part")) & (alike[0] | alike[1]))
-        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct(), "pairs-apart"
+    found_in = shingles.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.count("*").alias("docs"))
+    spread = materialise(found_in.where("low < high").select("shingle", "docs"), "spread-shingles")
+    from_here_on = Window.partitionBy("doc").orderBy(F.desc("docs"), F.desc("shingle")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = shingles.select("doc", "shingle", "weight").join(spread, "shingle").select(
+        "doc", "shingle", F.count("*").over(from_here_on).cast("double").alias("kinds_left"), F.sum("weight").over(from_here_on).alias("weight_left")
     )
-    with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return materialise(_similar(with_both, rarity, min_similarity), "links")
+    measures = [F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("size"), F.col(f"{name}_left").alias("rest")) for name in ("kinds", "weight")]
+    return ordered.join(docs, "doc").select("shingle", "doc", "part", F.inline(F.array(*measures))).where(F.col("rest") >= min_similarity * F.col("size"))
+
+
+def _pairs_to_compare(docs: DataFrame, texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
+    """``(a, b)``: all similar documents of different parts of ``docs(doc, part, kinds, weight)``, and few others.
+
+    Many texts may have much in common without being similar. The first shingle that
+    two similar ones share leaves enough of both, which hardly any other pair achieves.
+    """
+    weighed = materialise(_weighed_shingles(texts.withColumnRenamed("doc_id", "doc").join(docs, "doc"), rarity), "shingles-apart")
+    # Sums of weights are rounded.
+    least = min_similarity * (1 - 1e-6)
+    leading = materialise(_leading_shingles(weighed, docs, least), "leading-shingles")
+    # What two texts share is at least this part of both sizes together, so twice this part of the smaller one.
+    part = least / (1 + least)
+    a, b = leading.where(F.col("rest") >= 2 * part * F.col("size")).alias("a"), leading.alias("b")
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.measure") == F.col("b.measure"))
+    enough = (F.col("a.size") <= F.col("b.size")) & (F.least("a.rest", "b.rest") >= part * (F.col("a.size") + F.col("b.size")))
+    met = a.join(b, same & (F.col("a.part") != F.col("b.part")) & enough)
+    return met.select(F.least("a.doc", "b.doc").alias("a"), F.greatest("a.doc", "b.doc").alias("b")).distinct()
+
+
+def _link_the_rest(members: DataFrame, links: DataFrame, texts: DataFrame, rarity: Rarity, min_similarity: float) -> DataFrame:
+    """Links ``(a, b)`` between all similar documents that share a bucket of ``members`` and that ``links`` leave apart."""
+    groups = connected_components(links)
+    rows = members.join(groups, members.doc == groups.node, "left").select("bucket", "doc", "kinds", "weight", F.coalesce("component", "doc").alias("part"))
+    rows = materialise(rows, "parted-members")
+    mixed = materialise(rows.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket"), "mixed-buckets")
+    docs = materialise(rows.join(mixed, "bucket").select("doc", "part", "kinds", "weight").distinct(), "apart")
+    pairs = materialise(_pairs_to_compare(docs, texts, rarity, min_similarity), "pairs-apart")
+    return _compared(pairs, texts, rarity, min_similarity)
 
 
 def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -275,11 +269,10 @@ def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIM
 
     The class is named by its smallest id, whose document is the one to keep.
     Equal texts always share a class, and one of them stands for all from then
-    on. The documents that share one of a few bands are compared with a leader
-    among them, which links most families. In every band, one document of each
-    group found so far is then compared in the same way. In the end all documents that
-    share a band but are still in different classes are compared with each other. NULL texts are alone in their
-    class; texts without words match exact copies only.
+    on. The documents that share a band are compared with a leader among them,
+    which links most families. Then all similar documents that share a band but are
+    still apart are found and linked. NULL texts are alone in their class; texts
+    without words match exact copies only.
     """
     rarity = learn_rarity(documents)
     signed_texts = materialise(_signatures(documents, rarity), "signatures")
@@ -294,19 +287,8 @@ def near_duplicate_classes(documents: DataFrame, min_similarity: float = MIN_SIM
     # The document that meets most others is most likely what the others were made from.
     meets = materialise(members.groupBy("doc").agg(F.sum("size").alias("meets")), "meets")
     texts = materialise(documents.select("doc_id", "text").join(meets.select(F.col("doc").alias("doc_id")), "doc_id"), "texts")
-    # A few bands link most of a family; the others are then needed only where they join what is still apart.
-    few = members.where((F.col("band") % BANDS) < FIRST_BANDS).select("bucket", "doc").join(meets, "doc")
-    links = _link_to_leaders(few, texts, rarity, min_similarity, rounds=1)
-    everyone = members.select("bucket", "doc").join(meets, "doc")
-    if links is not None:
-        groups = materialise(connected_components(links), "groups")
-        everyone = everyone.join(groups, everyone.doc == groups.node, "left").groupBy("bucket", F.coalesce("component", "doc").alias("group")).agg(
-            F.max_by("doc", F.struct("meets", -F.col("doc"))).alias("doc"), F.max("meets").alias("meets")
-        ).drop("group")
-    more = _link_to_leaders(everyone, texts, rarity, min_similarity)
-    links = more if links is None else links if more is None else links.union(more)
-    rest = _link_the_rest(members, links, texts, rarity, min_similarity)
-    groups = materialise(connected_components(rest if links is None else links.union(rest)), "classes")
+    links = _link_to_leaders(members.join(meets, "doc"), texts, rarity, min_similarity)
+    groups = connected_components(links.union(_link_the_rest(members, links, texts, rarity, min_similarity)))
     classes = originals.join(groups, originals.original == groups.node, "left").select("digest", F.coalesce("component", "original").alias("class_id"))
     return signed_texts.select("doc_id", "digest").join(materialise(classes, "classes"), "digest", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), (F.coalesce("class_id", "doc_id") == F.col("doc_id")).alias("kept")

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import struct
 from collections import Counter
@@ -135,6 +136,27 @@ def test_no_link_of_a_chain_of_versions_is_lost(spark):
     assert len(near) > 250 and [pair for pair in near if got[pair[0]] != got[pair[1]]] == []
 
 
+def test_texts_with_much_in_common_are_compared_only_if_they_may_be_similar(spark):
+    # Made up: 150 copies of one text, each with 9 to 12 words of its own, and for every tenth a slightly changed, shortened copy.
+    draw, rows = random.Random(5), []
+    base = [f"w{i}" for i in range(300)]
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(300), draw.randrange(9, 13)):
+            words[at] = f"x{draw.randrange(10**6)}"
+        rows.append((len(rows), " ".join(words)))
+        if i % 10 == 0:
+            words[draw.randrange(300)] = "changed"
+            rows.append((len(rows), " ".join(words[: draw.randrange(260, 300)])))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    bags = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in (text.split() for _, text in rows)]
+    similar = {(a, b) for a in range(len(rows)) for b in range(a + 1, len(rows)) if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])}
+    rarity = near_duplicates.learn_rarity(texts)
+    docs = near_duplicates._signatures(texts, rarity).select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("part"), "kinds", "weight")
+    pairs = {tuple(r) for r in near_duplicates._pairs_to_compare(docs, texts, rarity, 0.8).collect()}
+    assert len(similar) >= 15 and similar <= pairs and len(pairs) < len(rows) * 5
+
+
 def test_near_duplicates_of_near_duplicates(spark):
     # Each text is like the two before and after it, and no text is like all others.
     words = [f"w{i}" for i in range(1000)]
